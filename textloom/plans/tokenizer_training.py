@@ -161,3 +161,33 @@ def encode_with_learned_tokenizer(spark: SparkSession, root: str) -> DataFrame:
     return (docs.select(*DOC_KEYS, F.size("enc.input_ids").alias("n_tokens"),
                         F.col("enc.n_dropped").alias("n_dropped"))
             .dropDuplicates(DOC_KEYS))
+
+
+# DuckDB statements over the same tables that state what the simple jobs
+# above return; the test suite compares the jobs with them.
+
+#: The word rule in RE2 syntax (DuckDB), equal to :data:`WORD_PATTERN`.
+WORD_PATTERN_RE2 = (r"[\p{L}\p{M}\p{Nd}\p{Nl}\p{Pc}]+|[^\p{L}\p{M}\p{Nd}\p{Nl}\p{Pc}"
+                    r"\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
+                    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+")
+
+READ_TEXT_LINES_SQL = "SELECT file, line_no, text FROM corpus_lines"
+
+PRE_TOKENIZE_WORDS_SQL = f"""
+SELECT file, line_no, CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS pos, unnest(w) AS word
+FROM (SELECT file, line_no, regexp_extract_all(text, '{WORD_PATTERN_RE2}') AS w
+      FROM corpus_lines)
+"""
+
+WORD_FREQUENCIES_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS freq
+FROM (SELECT unnest(regexp_extract_all(text, '{WORD_PATTERN_RE2}')) AS word FROM corpus_lines)
+GROUP BY word
+"""
+
+WORD_COUNTS_BY_FILE_SQL = f"""
+SELECT file, word, CAST(count(*) AS BIGINT) AS freq
+FROM (SELECT file, unnest(regexp_extract_all(text, '{WORD_PATTERN_RE2}')) AS word
+      FROM corpus_lines)
+GROUP BY file, word
+"""
