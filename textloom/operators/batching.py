@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textloom.operators.ordering import prefix_sum
+from textloom.operators.ordering import positions
 
 #: Hex digits of the shuffle key that form a position bucket (16**3 buckets).
 BUCKET_HEX_DIGITS = 3
@@ -29,9 +29,8 @@ def shuffle_epochs(df: DataFrame, key: str, epochs: int = 2, seed: int = 42) ->
         "shuffle_key", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("epoch").cast("string"),
                                          F.col(key).cast("string"))))
     bucket = F.substring("shuffle_key", 1, BUCKET_HEX_DIGITS)
-    ranked = prefix_sum(keyed.withColumn("_one", F.lit(1)), "_one",
-                        ["shuffle_key", key], [F.col("epoch"), bucket], "position")
-    return ranked.drop("_one").withColumn("epoch", F.col("epoch").cast("int"))
+    ranked = positions(keyed, ["shuffle_key", key], [bucket], "position", groups=["epoch"])
+    return ranked.withColumn("epoch", F.col("epoch").cast("int"))
 
 
 def assign_batches(df: DataFrame, batch_size: int = 8, position_col: str = "position") -> DataFrame:

@@ -27,30 +27,34 @@ def key_range_bucket(key: Column | str, width: int = BUCKET_ROWS) -> Column:
 
 
 def prefix_sum(df: DataFrame, value_col: str, order_cols: Sequence[str],
-               buckets: Sequence[Column], out_col: str = "start_offset") -> DataFrame:
+               buckets: Sequence[Column], out_col: str = "start_offset",
+               groups: Sequence[str] = ()) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over all rows before each row.
 
-    ``order_cols`` must order the rows uniquely; ``buckets`` must be
-    non-decreasing along that order. The first row gets 0.
+    ``order_cols`` must order the rows uniquely (within each of ``groups``,
+    whose sums start again from 0); ``buckets`` must be non-decreasing along
+    that order. The first row gets 0.
     """
     names = [f"_b{i}" for i in range(len(buckets))]
     with_b = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
-    inside = Window.partitionBy(*names).orderBy(*order_cols).rowsBetween(
+    inside = Window.partitionBy(*groups, *names).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     within = with_b.withColumn(
         "_run", F.sum(F.col(value_col).cast("long")).over(inside))
-    totals = within.groupBy(*names).agg(F.max("_run").alias("_total"))
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select(*names, F.coalesce(F.sum("_total").over(before), F.lit(0))
+    totals = within.groupBy(*groups, *names).agg(F.max("_run").alias("_total"))
+    before = Window.partitionBy(*groups).orderBy(*names).rowsBetween(
+        Window.unboundedPreceding, -1)
+    bases = totals.select(*groups, *names,
+                          F.coalesce(F.sum("_total").over(before), F.lit(0))
                           .cast("long").alias("_base"))
-    return (within.join(bases, names)
+    return (within.join(bases, [*groups, *names])
             .withColumn(out_col, F.col("_base") + F.col("_run")
                         - F.col(value_col).cast("long"))
             .drop(*names, "_run", "_base"))
 
 
 def positions(df: DataFrame, order_cols: Sequence[str], buckets: Sequence[Column],
-              out_col: str = "position") -> DataFrame:
+              out_col: str = "position", groups: Sequence[str] = ()) -> DataFrame:
     """Adds ``out_col``: the 0-based rank of each row in ``order_cols`` order."""
-    return (prefix_sum(df.withColumn("_one", F.lit(1)), "_one", order_cols, buckets, out_col)
-            .drop("_one"))
+    return (prefix_sum(df.withColumn("_one", F.lit(1)), "_one", order_cols, buckets, out_col,
+                       groups).drop("_one"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.operators.encoding import append_eos, eos_terminated
-from textloom.operators.ordering import key_range_bucket, prefix_sum
+from textloom.operators.ordering import key_range_bucket, positions, prefix_sum
 from textloom.operators.sequence_models import (CausalAttention, TransformerStack,
                                                 embed_tokens, run_sequence_model)
 from textloom.plans.documents import EOS_ID, PAD_ID
@@ -164,8 +164,7 @@ def token_sequences_forward(spark: SparkSession, root: str, n_layers: int = 2,
 
 def batch_slots(seqs: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Adds batch_id and slot: consecutive groups of ``batch_size`` in seq_id order."""
-    ranked = prefix_sum(seqs.withColumn("_one", F.lit(1)), "_one", ["seq_id"],
-                        [key_range_bucket("seq_id")], "rank").drop("_one")
+    ranked = positions(seqs, ["seq_id"], [key_range_bucket("seq_id")], "rank")
     return (ranked.withColumn("batch_id", F.floor(F.col("rank") / batch_size).cast("long"))
             .withColumn("slot", (F.col("rank") % batch_size).cast("int")).drop("rank"))
 
