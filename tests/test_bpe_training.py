@@ -78,9 +78,20 @@ def random_words(seed, n=300):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_driver_rounds_equal_brute_force(spark, seed):
+def test_whole_table_training_equals_brute_force(spark, seed):
+    words = random_words(seed + 10)
+    tokens, merges = brute_force_train(words, 150, SPECIALS)
+    model = train_bpe(frame(spark, words), vocab_size=150, special_tokens=SPECIALS)
+    assert model.tokens == tokens
+    assert model.merges == merges
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_driver_rounds_equal_brute_force(spark, seed, monkeypatch):
     words = random_words(seed)
     tokens, merges = brute_force_train(words, 120, SPECIALS)
+    # Train in rounds over the words holding the candidate pairs.
+    monkeypatch.setattr(bpe_training, "MAX_WHOLE_WORDS", 0)
     model = train_bpe(frame(spark, words), vocab_size=120, special_tokens=SPECIALS)
     assert model.tokens == tokens
     assert model.merges == merges
@@ -90,6 +101,7 @@ def test_distributed_rounds_equal_brute_force(spark, monkeypatch):
     words = random_words(3, n=150)
     tokens, merges = brute_force_train(words, 60, SPECIALS)
     # Force every round through the batched, fully distributed path.
+    monkeypatch.setattr(bpe_training, "MAX_WHOLE_WORDS", 0)
     monkeypatch.setattr(bpe_training, "MAX_LOCAL_WORDS", 0)
     model = train_bpe(frame(spark, words), vocab_size=60, special_tokens=SPECIALS)
     assert model.tokens == tokens

@@ -91,6 +91,15 @@ def _train(spark, counts, vocab_size, min_frequency, special_tokens, k,
     words = (encode_symbols(counts, chars, len(special_tokens))
              .select("freq", "syms").where(F.char_length("syms") > 1))
     words = words.persist(StorageLevel.MEMORY_AND_DISK)
+    size = words.agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.char_length("syms")).alias("chars")).first()
+    if size.n <= MAX_WHOLE_WORDS and (size.chars or 0) <= MAX_WHOLE_SYMBOLS:
+        # The whole word table is within the proven bound: merge one pair at
+        # a time over all of it, which needs no further Spark round.
+        rows = [(r.freq, [char_id(c) for c in r.syms]) for r in words.collect()]
+        words.unpersist()
+        _merge_locally(rows, None, state, complete=True)
+        return BpeModel(state.tokens, len(special_tokens), state.merges)
     stale = None
     rounds = 0
     while not state.full():
@@ -141,6 +150,10 @@ LOCAL_TOP_K = 16_384
 #: pairs are at most this many, with at most this many symbols in all.
 MAX_LOCAL_WORDS = 200_000
 MAX_LOCAL_SYMBOLS = 4_000_000
+#: Training runs entirely on the driver, one merge at a time, when the whole
+#: table of distinct words is at most this size.
+MAX_WHOLE_WORDS = MAX_LOCAL_WORDS
+MAX_WHOLE_SYMBOLS = MAX_LOCAL_SYMBOLS
 
 
 class _State:
@@ -233,8 +246,14 @@ def _local_round(spark, words: DataFrame, candidates, k, state: _State):
     return rest.unionByName(spark.createDataFrame(merged, schema)), progressed
 
 
-def _merge_locally(rows, floor, state: _State) -> None:
-    """Sequential BPE merges over ``rows`` ([freq, symbol ids]) while exact."""
+def _merge_locally(rows, floor, state: _State, complete: bool = False) -> None:
+    """Sequential BPE merges over ``rows`` ([freq, symbol ids]) while exact.
+
+    ``complete`` says ``rows`` are all the words, so a merge whose joined
+    string is already a token does not end the run: no other word can hold
+    pairs of that token. A merge only changes the pairs touching its sites,
+    so only those counts are updated.
+    """
     counts: dict[tuple[int, int], int] = {}
     where: dict[tuple[int, int], set[int]] = {}
     for w, (freq, syms) in enumerate(rows):
@@ -255,29 +274,61 @@ def _merge_locally(rows, floor, state: _State) -> None:
         if state.too_rare(current):
             break
         new_id, existed = state.add_merge(a, b, current)
-        for w in list(where.get((a, b), ())):
+        touched: set[tuple[int, int]] = set()
+        for w in where.pop((a, b), ()):
             freq, syms = rows[w]
-            out: list[int] = []
-            i = 0
-            changed = False
-            while i < len(syms):
-                if i + 1 < len(syms) and syms[i] == a and syms[i + 1] == b:
-                    out.append(new_id)
-                    i += 2
-                    changed = True
-                else:
-                    out.append(syms[i])
-                    i += 1
-            if not changed:
+            merged = _merge_word(syms, a, b, new_id)
+            if merged is None:
                 continue
-            for pair in zip(syms, syms[1:]):
-                counts[pair] -= freq
-            for pair in zip(out, out[1:]):
-                counts[pair] = counts.get(pair, 0) + freq
-                where.setdefault(pair, set()).add(w)
-                heapq.heappush(heap, (-counts[pair], pair[0], pair[1]))
+            out, sites = merged
+            n_old, n_new = len(syms), len(out)
+            old_at: set[int] = set()
+            new_at: set[int] = set()
+            for i, j in sites:
+                old_at.update((i - 1, i, i + 1))
+                new_at.update((j - 1, j))
+            for k in old_at:
+                if 0 <= k < n_old - 1:
+                    counts[(syms[k], syms[k + 1])] -= freq
+            for k in new_at:
+                if 0 <= k < n_new - 1:
+                    pair = (out[k], out[k + 1])
+                    counts[pair] = counts.get(pair, 0) + freq
+                    where.setdefault(pair, set()).add(w)
+                    touched.add(pair)
             rows[w] = (freq, out)
         counts.pop((a, b), None)
-        where.pop((a, b), None)
-        if existed:
+        for pair in touched:
+            c = counts.get(pair, 0)
+            if c > 0:
+                heapq.heappush(heap, (-c, pair[0], pair[1]))
+        if existed and not complete:
             break
+
+
+def _merge_word(syms: list[int], a: int, b: int, new_id: int):
+    """``syms`` with each (a, b), left to right without overlap, as ``new_id``,
+    and the (old index, new index) of each merge; None when the pair does not
+    occur."""
+    out: list[int] = []
+    sites: list[tuple[int, int]] = []
+    start = 0
+    i = 0
+    last = len(syms) - 1
+    while True:
+        try:
+            i = syms.index(a, i, last)
+        except ValueError:
+            break
+        if syms[i + 1] == b:
+            out.extend(syms[start:i])
+            sites.append((i, len(out)))
+            out.append(new_id)
+            i += 2
+            start = i
+        else:
+            i += 1
+    if not sites:
+        return None
+    out.extend(syms[start:])
+    return out, sites
