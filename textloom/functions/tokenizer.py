@@ -99,15 +99,16 @@ class Tokenizer:
     def broadcast(self):
         """(key, broadcast) of both tables, size-checked and built once."""
         if self._broadcast is None:
-            n_vocab = self.vocab.count()
-            n_merges = self.merges.count()
-            if max(n_vocab, n_merges) > MAX_TOKENIZER_ENTRIES:
+            # One bounded read per table: a table over the limit is refused
+            # after at most one row more than the limit reached the driver.
+            limit = MAX_TOKENIZER_ENTRIES
+            vocab_rows = self.vocab.limit(limit + 1).collect()
+            merge_rows = self.merges.limit(limit + 1).collect()
+            if max(len(vocab_rows), len(merge_rows)) > limit:
                 raise ValueError(
-                    f"tokenizer too large to broadcast: {n_vocab} tokens, "
-                    f"{n_merges} merges (limit {MAX_TOKENIZER_ENTRIES})")
-            tokens = [(r.token_id, r.token, bool(r.is_special))
-                      for r in self.vocab.orderBy("token_id").collect()]
-            merges = [(r.lhs, r.rhs) for r in self.merges.orderBy("rank").collect()]
+                    f"tokenizer too large to broadcast: over {limit} tokens or merges")
+            tokens = sorted((r.token_id, r.token, bool(r.is_special)) for r in vocab_rows)
+            merges = [(r.lhs, r.rhs) for r in sorted(merge_rows, key=lambda r: r.rank)]
             ship_package(self.spark)
             key = uuid.uuid4().hex
             self._broadcast = (key, self.spark.sparkContext.broadcast((tokens, merges)))

@@ -15,6 +15,7 @@ from textloom.functions.text import (WHITE_SPACE_CHARS, characters, code_points,
                                      normalised_label, words)
 from textloom.plans.documents import (DOC_KEYS, encoded_documents,
                                       pretrained_tokenizer, special_spellings)
+from textloom.session import checkpoint_dir
 from textloom.sources import tables
 
 PERCENTILES = (0.5, 0.9, 0.99)
@@ -41,6 +42,10 @@ def tokens_per_source_host(spark: SparkSession, root: str) -> DataFrame:
     docs = encoded_documents(spark, root, ["source_host"])
     per_host = docs.groupBy("source_host").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("n_tokens").cast("long").alias("tokens"))
+    # The per-host table is stored once, so the total and the result both
+    # read it rather than encoding the corpus twice.
+    checkpoint_dir(spark)
+    per_host = per_host.checkpoint()
     total = per_host.select(F.sum("tokens")).scalar()
     return per_host.withColumn("token_share", F.col("tokens") / total)
 

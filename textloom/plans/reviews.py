@@ -7,6 +7,7 @@ names are compared after trimming white space and lower-casing.
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IDF
@@ -209,9 +210,21 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def fit_classifier(spark: SparkSession, root: str) -> PipelineModel:
+    """Fits the pipeline on the encoded train split.
+
+    The pipeline's stages each pass over the training rows (vocabulary,
+    document frequencies, then the optimizer's iterations), so the encoded
+    rows are kept, spilling to disk, instead of being encoded on every pass.
+    A lost block is recomputed from its lineage.
+    """
     training = usable_training_reviews(spark, root).withColumn("label",
                                                                 F.col("label").cast("double"))
-    return classifier_pipeline().fit(_features(training))
+    features = _features(training).select("label", "tokens").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return classifier_pipeline().fit(features)
+    finally:
+        features.unpersist()
 
 
 def save_classifier(model: PipelineModel, folder: str) -> str:

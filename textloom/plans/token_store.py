@@ -28,7 +28,7 @@ from textloom.functions.tokenizer import Tokenizer
 from textloom.operators.encoding import eos_terminated, require_eos
 from textloom.operators.ordering import key_range_bucket, prefix_sum
 from textloom.plans.documents import DOC_KEYS, EOS_ID, encoded_documents, pretrained_tokenizer
-from textloom.session import job_folder
+from textloom.session import checkpoint_dir, job_folder
 from textloom.sources import tables
 
 #: Shards staged or published per Spark job.
@@ -237,8 +237,12 @@ def write_offset_ordered_files(docs: DataFrame, folder: str,
 
     Range partitioning gives each task a contiguous offset range, rows are
     sorted inside it, and the file limit splits a range into consecutive
-    files, so file order is offset order.
+    files, so file order is offset order. ``docs`` is checkpointed to the
+    shared folder first: the count and the range sampling then read the
+    stored rows instead of encoding the corpus again each.
     """
+    checkpoint_dir(docs.sparkSession)
+    docs = docs.checkpoint()
     n = docs.count()
     parts = max(1, -(-n // rows_per_file))
     (docs.repartitionByRange(parts, "start_offset").sortWithinPartitions("start_offset")

@@ -72,6 +72,16 @@ SCHEMAS = {
 }
 
 
+#: Keys under which rows of a table are re-delivered copies. The readers of
+#: these tables hash-partition by them when a scan is too coarse (see
+#: :func:`spread`), which the de-duplication on the same keys then reuses.
+COPY_KEYS = {
+    "web_docs": ["shard", "row_in_shard"],
+    "reviews": ["review_id"],
+    "encoded_seqs": ["seq_id"],
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -85,8 +95,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df``, hash-partitioned by ``keys`` when its scan yields fewer
+    partitions than the cluster has cores.
+
+    These tables feed Python steps (encoding, inference) that cost far more
+    per row than the scan. A table stored as a few large row groups scans as
+    a few tasks and would leave most cores idle. A large input already scans
+    as many partitions and is returned unchanged, with no shuffle of its
+    text. The partition count is explicit, so adaptive execution does not
+    coalesce the small input back into one task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    wanted = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(wanted, *keys)
+
+
 def web_docs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "web_docs")
+    return spread(read_table(spark, root, "web_docs"), COPY_KEYS["web_docs"])
 
 
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -94,11 +123,11 @@ def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviews(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "reviews")
+    return spread(read_table(spark, root, "reviews"), COPY_KEYS["reviews"])
 
 
 def encoded_seqs(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "encoded_seqs")
+    return spread(read_table(spark, root, "encoded_seqs"), COPY_KEYS["encoded_seqs"])
 
 
 def tok_vocab(spark: SparkSession, root: str) -> DataFrame:
