@@ -73,8 +73,9 @@ SCHEMAS = {
 
 
 #: Keys under which rows of a table are re-delivered copies. The readers of
-#: these tables hash-partition by them when a scan is too coarse (see
-#: :func:`spread`), which the de-duplication on the same keys then reuses.
+#: the tables behind costly Python steps hash-partition by them when a scan
+#: is too coarse (see :func:`spread`), which the de-duplication on the same
+#: keys then reuses.
 COPY_KEYS = {
     "web_docs": ["shard", "row_in_shard"],
     "reviews": ["review_id"],
@@ -123,7 +124,9 @@ def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviews(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "reviews"), COPY_KEYS["reviews"])
+    # Reviews are short: their encoding is cheap next to the classifier's
+    # iterations, which run best on few, adaptively coalesced partitions.
+    return read_table(spark, root, "reviews")
 
 
 def encoded_seqs(spark: SparkSession, root: str) -> DataFrame:
