@@ -1,7 +1,10 @@
 """Byte-pair-encoding training as rounds of Spark jobs.
 
 Merges are learned from the distributed table of distinct words (with
-their frequency); the table is never collected. Each round is one job: the
+their frequency). When that table is within a fixed size bound
+(``MAX_WHOLE_WORDS`` words, ``MAX_WHOLE_SYMBOLS`` symbols, checked by a count
+first) it is small enough to merge on the driver one pair at a time; beyond
+the bound it is never collected and training runs in rounds. Each round is one job: the
 word table's adjacent symbol pairs are summed (partial aggregation, then a
 shuffle of pair counts) and only the top ``k`` pairs reach the driver. The
 driver accepts a prefix of them that can be merged together without
