@@ -90,3 +90,43 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, pa.Array
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return df.mapInArrow(run, schema)
+
+
+def stream_windows(seqs: DataFrame, ids_col: str, start_col: str, length: int) -> DataFrame:
+    """Cuts a concatenated token stream into next-token training windows.
+
+    ``seqs`` holds one row per piece of the stream: its token array
+    ``ids_col`` and the global position ``start_col`` of its first token.
+    Window ``w`` reads stream positions ``w*length`` up to ``w*length+length``:
+    ``input_ids`` are those tokens and ``target_ids`` the same positions
+    shifted by one. The stream's last token is a target only, so the final
+    window may be shorter; no token is dropped.
+
+    Each piece sends only the slice it contributes to each window it touches,
+    so the shuffle carries arrays, not one row per token, and a window group
+    never holds more than ``length + 1`` tokens however skewed the pieces are.
+    """
+    if length < 1:
+        raise ValueError("window length must be positive")
+    span = F.lit(length).cast("long")
+    start = F.col(start_col).cast("long")
+    end = start + F.size(ids_col)
+    bounded = seqs.where(F.size(ids_col) > 0).select(
+        start.alias("_start"), end.alias("_end"), F.col(ids_col).alias("_ids"))
+    # Integer division keeps window numbers exact at any stream length.
+    first = F.expr(f"greatest(0L, (_start - 1) div {int(length)})")
+    last = F.expr(f"(_end - 1) div {int(length)}")
+    touched = bounded.select("*", F.explode(F.sequence(first, last)).alias("window_id"))
+    lo = F.greatest(F.col("_start"), F.col("window_id") * span)
+    hi = F.least(F.col("_end"), F.col("window_id") * span + span + 1)
+    pieces = touched.select(
+        "window_id", lo.alias("piece_start"),
+        F.slice("_ids", (lo - F.col("_start") + 1).cast("int"), (hi - lo).cast("int")).alias("piece"))
+    joined = pieces.groupBy("window_id").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("piece_start", "piece"))),
+                              lambda p: p["piece"])).alias("_tokens"))
+    n = F.size("_tokens")
+    return (joined.where(n > 1)
+            .select("window_id", (F.col("window_id") * span).alias("start_pos"),
+                    F.slice("_tokens", 1, n - 1).alias("input_ids"),
+                    F.slice("_tokens", 2, n - 1).alias("target_ids")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textloom.operators.batching import stream_windows
 from textloom.operators.encoding import append_eos, eos_terminated
 from textloom.operators.ordering import key_range_bucket, positions, prefix_sum
 from textloom.operators.sequence_models import (CausalAttention, TransformerStack,
@@ -19,6 +20,8 @@ from textloom.sources import tables
 
 BATCH_SIZE = 8
 MAX_LENGTH = 4096
+#: Positions a pretraining window holds; the model reads 512 positions.
+CONTEXT_LENGTH = 512
 
 
 def distinct_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -57,6 +60,19 @@ def explode_token_stream(spark: SparkSession, root: str) -> DataFrame:
                          "seq_id", F.col("pos").cast("int").alias("pos"), "token_id")
 
 
+def token_stream_windows(spark: SparkSession, root: str,
+                         length: int = CONTEXT_LENGTH) -> DataFrame:
+    """The concatenated stream cut into pretraining windows of ``length`` positions.
+
+    window_id, start_pos (global position of the first input), input_ids and
+    target_ids (the next token at every input position). The stream is every
+    distinct sequence, EOS-ended, in seq_id order, so windows cross document
+    boundaries the way a pretraining loop reads them.
+    """
+    offsets = sequence_offsets(_ended_sequences(spark, root))
+    return stream_windows(offsets, "input_ids", "start_offset", length)
+
+
 def inner_eos_sequences(spark: SparkSession, root: str, eos_id: int = EOS_ID) -> DataFrame:
     """Sequences holding the end-of-text id before their last position."""
     seqs = distinct_sequences(spark, root).where(F.col("input_ids").isNotNull())
