@@ -31,6 +31,9 @@ from textloom.plans.documents import DOC_KEYS, EOS_ID, encoded_documents, pretra
 from textloom.session import checkpoint_dir, job_folder
 from textloom.sources import tables
 
+#: Stream positions per bucket when stored offsets are summed again.
+OFFSET_BUCKET_TOKENS = 1 << 24
+
 #: Shards staged or published per Spark job.
 SHARDS_PER_JOB = 64
 #: Default rows per file of the offset-ordered document files.
@@ -174,6 +177,15 @@ class TokenStreamStore:
                 .select("doc_id", F.col("shard").cast("int").alias("shard"), "row_in_shard",
                         "start_offset", "n_tokens"))
 
+    def documents(self) -> DataFrame:
+        """Stored documents of committed shards, with their input_ids."""
+        return (self.spark.read.parquet(self._path("docs"))
+                .where(F.col("shard").isin(sorted(self.manifest())))
+                .withColumn("shard", F.col("shard").cast("int")))
+
+    def manifest_table(self) -> DataFrame:
+        return self.spark.read.parquet(self._path("manifest"))
+
     def tokens(self) -> DataFrame:
         committed = sorted(self.manifest())
         return (self.spark.read.parquet(self._path("tokens"))
@@ -215,6 +227,101 @@ def append_new_shards(spark: SparkSession, root: str) -> DataFrame:
     return store.run(docs, [s for s in numbers if s not in first])
 
 
+def validate_token_stream(source_keys: DataFrame, docs: DataFrame, tokens: DataFrame,
+                          manifest: DataFrame, eos_id: int = EOS_ID) -> DataFrame:
+    """Checks a stored token stream against its source; one row per check.
+
+    ``source_keys`` holds the document keys that must be stored, ``docs``,
+    ``tokens`` and ``manifest`` the store's tables. Each row gives the check,
+    the rows it looked at and how many failed:
+
+    - documents_stored_once: source documents missing, stored twice, or
+      stored without a source row;
+    - offsets_contiguous: documents whose start_offset differs from the sum
+      of n_tokens of all documents before them in offset order;
+    - eos_at_document_end: documents not ended by EOS or whose n_tokens is
+      not the length of their ids;
+    - tokens_in_place: stream positions not holding exactly one token row
+      equal to the document's id at that position;
+    - manifest_totals: shards whose manifest documents, tokens or start do
+      not match the stored documents.
+
+    Every check is an aggregation on a key spread evenly over the stream
+    (document key, position, shard), with map-side partial aggregation.
+    """
+    keyed = (source_keys.select(*DOC_KEYS, F.lit(1).alias("_src"), F.lit(0).alias("_dst"))
+             .unionByName(docs.select(*DOC_KEYS, F.lit(0).alias("_src"), F.lit(1).alias("_dst"))))
+    presence = (keyed.groupBy(*DOC_KEYS).agg(F.sum("_src").alias("s"), F.sum("_dst").alias("d"))
+                .agg(F.lit("documents_stored_once").alias("check"),
+                     F.sum("s").alias("checked"),
+                     F.count_if((F.col("s") != 1) | (F.col("d") != 1)).alias("failures")))
+
+    summed = prefix_sum(docs.select(*DOC_KEYS, "start_offset", "n_tokens"), "n_tokens",
+                        ["start_offset", *DOC_KEYS],
+                        [key_range_bucket("start_offset", OFFSET_BUCKET_TOKENS)], "_expected")
+    contiguous = summed.agg(F.lit("offsets_contiguous").alias("check"),
+                            F.count(F.lit(1)).alias("checked"),
+                            F.count_if(F.col("_expected") != F.col("start_offset"))
+                            .alias("failures"))
+
+    ended = docs.agg(F.lit("eos_at_document_end").alias("check"),
+                     F.count(F.lit(1)).alias("checked"),
+                     F.count_if(F.coalesce(
+                         (F.element_at("input_ids", -1) != F.lit(eos_id))
+                         | (F.size("input_ids") != F.col("n_tokens")), F.lit(True)))
+                     .alias("failures"))
+
+    expected = docs.select("doc_id", "start_offset",
+                           F.posexplode("input_ids").alias("pos", "token_id")).select(
+        (F.col("start_offset") + F.col("pos")).alias("global_pos"), "doc_id",
+        F.col("pos").cast("long").alias("pos"), F.col("token_id").cast("long").alias("token_id"),
+        F.lit(1).alias("_e"), F.lit(0).alias("_s"))
+    stored = tokens.select("global_pos", "doc_id", F.col("pos").cast("long").alias("pos"),
+                           F.col("token_id").cast("long").alias("token_id"),
+                           F.lit(0).alias("_e"), F.lit(1).alias("_s"))
+    fields = ["doc_id", "pos", "token_id"]
+    per_pos = expected.unionByName(stored).groupBy("global_pos").agg(
+        F.sum("_e").alias("e"), F.sum("_s").alias("s"),
+        *[F.min(c).alias(f"lo_{c}") for c in fields], *[F.max(c).alias(f"hi_{c}") for c in fields])
+    differs = F.lit(False)
+    for c in fields:
+        differs = differs | (F.col(f"lo_{c}") != F.col(f"hi_{c}"))
+    in_place = per_pos.agg(F.lit("tokens_in_place").alias("check"),
+                           F.count(F.lit(1)).alias("checked"),
+                           F.count_if((F.col("e") != 1) | (F.col("s") != 1) | differs)
+                           .alias("failures"))
+
+    shard_totals = docs.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("_documents"), F.sum("n_tokens").cast("long").alias("_tokens"),
+        F.min("start_offset").alias("_start"))
+    listed = manifest.select(F.col("shard").cast("int").alias("shard"), "documents", "tokens",
+                             "start_offset")
+    matched = listed.join(shard_totals, "shard", "full_outer")
+    same = ((F.col("documents") == F.coalesce(F.col("_documents"), F.lit(0)))
+            & (F.col("tokens") == F.coalesce(F.col("_tokens"), F.lit(0)))
+            & ((F.col("documents") == 0) | (F.col("start_offset") == F.col("_start"))))
+    totals = matched.agg(F.lit("manifest_totals").alias("check"),
+                         F.count(F.lit(1)).alias("checked"),
+                         F.count_if(~F.coalesce(same, F.lit(False))).alias("failures"))
+
+    parts = [presence, contiguous, ended, in_place, totals]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("check", F.coalesce(F.col("checked"), F.lit(0)).cast("long").alias("checked"),
+                      F.col("failures").cast("long").alias("failures"))
+
+
+def encoded_store_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Builds (or resumes) the stored token stream of web_docs and checks it end to end."""
+    store = _store(spark, root, "token-stream")
+    docs = tables.web_docs(spark, root)
+    store.run(docs)
+    source = docs.where(F.col("content").isNotNull()).select(*DOC_KEYS).dropDuplicates(DOC_KEYS)
+    return validate_token_stream(source, store.documents(), store.tokens(),
+                                 store.manifest_table(), EOS_ID)
+
+
 def shard_token_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Per shard: documents, tokens, and its start in the whole stream."""
     docs = encoded_documents(spark, root)
