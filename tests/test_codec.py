@@ -77,3 +77,23 @@ def test_codec_equals_brute_force(text):
         kept = [c for c in word if c in ids]
         expected.extend(ids[t] for t in brute_force_merge(kept, merges))
     assert codec.encode(text) == expected
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text(alphabet="abcdelnorstw \t\n\r 　xyz", max_size=40))
+def test_decode_returns_text_without_white_space_and_unknowns(text):
+    codec, _, _ = small_tokenizer()
+    known = set("abcdelnorstw")
+    assert codec.decode(codec.encode(text)) == "".join(c for c in text if c in known)
+
+
+def test_decode_keeps_specials_and_rejects_unknown_ids():
+    codec, ids, _ = small_tokenizer()
+    assert codec.decode(codec.encode("new <|endoftext|>lowest")) == "new<|endoftext|>lowest"
+    assert codec.decode([]) == ""
+    try:
+        codec.decode([len(ids) + 5])
+    except ValueError as err:
+        assert "not in the vocabulary" in str(err)
+    else:
+        raise AssertionError("an unknown id must be refused")

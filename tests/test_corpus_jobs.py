@@ -61,3 +61,27 @@ def test_classifier_beats_majority(spark, sf001):
     majority = max(collections.Counter(l for (l,) in labels).values()) / len(labels)
     assert metrics.rows == len(labels)
     assert metrics.accuracy > majority
+
+
+def test_round_trip_accounts_for_every_character(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from textloom.sources import tables
+    out = corpus_stats.tokenizer_round_trip(spark, sf0001)
+    docs = tables.web_docs(spark, sf0001).where(F.col("content").isNotNull())
+    assert out.count() == docs.dropDuplicates(["shard", "row_in_shard"]).count()
+    assert out.where(~F.col("accounted")).count() == 0
+    # Text decodes back unchanged (up to white space) unless characters were dropped.
+    assert out.where((F.col("dropped_chars") == 0) & F.col("first_difference").isNotNull()) \
+        .count() == 0
+
+
+def test_first_difference(spark):
+    from pyspark.sql import functions as F
+
+    from textloom.plans.corpus_stats import first_difference
+    rows = [("abc", "abc", None), ("abc", "abd", 3), ("ab", "abc", 3), ("", "x", 1),
+            ("é世界", "é世", 3)]
+    df = spark.createDataFrame([r[:2] for r in rows], "a string, b string")
+    got = [r.d for r in df.select(first_difference(F.col("a"), F.col("b")).alias("d")).collect()]
+    assert got == [r[2] for r in rows]

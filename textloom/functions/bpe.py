@@ -57,6 +57,7 @@ class BpeCodec:
         else:
             self._special_re = None
         self._cache: dict[str, tuple[int, ...]] = {}
+        self._texts: dict[int, str] | None = None
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; nothing is added or truncated."""
@@ -69,6 +70,19 @@ class BpeCodec:
                     out.extend(self._word_ids(word))
         return out
 
+    def decode(self, ids: Iterable[int]) -> str:
+        """The spellings of ``ids`` joined, specials included.
+
+        White space and characters without a token were dropped by encoding
+        and do not come back. An id outside the vocabulary is an error.
+        """
+        if self._texts is None:
+            self._texts = {i: t for t, i in self.token_ids.items()}
+        try:
+            return "".join(self._texts[int(i)] for i in ids)
+        except KeyError as err:
+            raise ValueError(f"token id {err.args[0]} is not in the vocabulary") from None
+
     def encode_counting_drops(self, text: str) -> tuple[list[int], int]:
         """Token ids of ``text`` and the number of characters dropped as unknown."""
         out: list[int] = []

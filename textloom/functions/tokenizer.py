@@ -122,6 +122,10 @@ class Tokenizer:
         """struct<input_ids: array<int>, n_dropped: int> of ``text``."""
         return _encode_drops_udf(self.broadcast())(_col(text))
 
+    def decode(self, ids: Column | str) -> Column:
+        """Text of the token ids ``ids`` (spellings joined); null for null ids."""
+        return _decode_udf(self.broadcast())(_col(ids))
+
 
 def codec_for(shared) -> BpeCodec:
     """The worker's codec for a broadcast tokenizer, built on first use."""
@@ -168,5 +172,15 @@ def _encode_drops_udf(bc):
     return encode_text_drops
 
 
+def _decode_udf(bc):
+    @F.arrow_udf(T.StringType())
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_for(bc)
+        for arr in batches:
+            yield pa.array([None if ids is None else codec.decode(ids)
+                            for ids in arr.to_pylist()], type=pa.string())
+    return decode_ids
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -8,11 +8,11 @@ end-of-text id occurs in every document) adds no skew to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textloom.functions.text import (WHITE_SPACE_CHARS, characters, code_points,
-                                     normalised_label, words)
+from textloom.functions.text import (WHITE_SPACE_CHARS, WHITE_SPACE_CLASS, characters,
+                                     code_points, normalised_label, words)
 from textloom.plans.documents import (DOC_KEYS, encoded_documents,
                                       pretrained_tokenizer, special_spellings)
 from textloom.session import checkpoint_dir
@@ -246,3 +246,42 @@ def dropped_character_counts(spark: SparkSession, root: str) -> DataFrame:
                .groupBy(*DOC_KEYS, "ch").agg(F.count(F.lit(1)).alias("n")))
     return per_doc.groupBy("ch").agg(F.sum("n").cast("long").alias("occurrences"),
                                      F.count(F.lit(1)).alias("documents"))
+
+
+def first_difference(left: Column, right: Column) -> Column:
+    """1-based index of the first code point where two texts differ; null if equal."""
+    pairs = F.arrays_zip(characters(left).alias("a"), characters(right).alias("b"))
+    marks = F.transform(pairs, lambda p, i: F.when(~p["a"].eqNullSafe(p["b"]), i + 1))
+    return F.array_min(marks)
+
+
+def tokenizer_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Each document encoded by the pretrained tokenizer and decoded back.
+
+    Encoding drops white space and characters without a token, so the
+    decoded text is compared with the source minus its white space.
+    source_chars, white_space, dropped_chars and decoded_chars are code
+    point counts; ``accounted`` says the first equals the sum of the other
+    three, and first_difference is the 1-based position in the source
+    without white space where the decoded text first differs (null when
+    they are equal). Every step is narrow; only the per-document result
+    rows are de-duplicated by the copy key.
+    """
+    tok = pretrained_tokenizer(spark, root)
+    docs = tables.web_docs(spark, root).where(F.col("content").isNotNull())
+    encoded = docs.select(*DOC_KEYS, "doc_id", "content",
+                          tok.encode_counting_drops("content").alias("_enc"))
+    stripped = F.regexp_replace("content", f"[{WHITE_SPACE_CLASS}]+", "")
+    decoded = encoded.select(*DOC_KEYS, "doc_id", "content",
+                             F.col("_enc.n_dropped").alias("dropped_chars"),
+                             tok.decode(F.col("_enc.input_ids")).alias("_decoded"))
+    out = decoded.select(
+        *DOC_KEYS, "doc_id",
+        code_points("content").alias("source_chars"),
+        (code_points("content") - code_points(stripped)).alias("white_space"),
+        "dropped_chars",
+        code_points("_decoded").alias("decoded_chars"),
+        first_difference(stripped, F.col("_decoded")).alias("first_difference"))
+    accounted = (F.col("source_chars") == F.col("white_space") + F.col("dropped_chars")
+                 + F.col("decoded_chars"))
+    return out.withColumn("accounted", accounted).dropDuplicates(DOC_KEYS)
