@@ -85,3 +85,25 @@ def test_first_difference(spark):
     df = spark.createDataFrame([r[:2] for r in rows], "a string, b string")
     got = [r.d for r in df.select(first_difference(F.col("a"), F.col("b")).alias("d")).collect()]
     assert got == [r[2] for r in rows]
+
+
+def test_length_bands(spark):
+    from pyspark.sql import functions as F
+
+    from textloom.plans.reviews import length_band
+    df = spark.createDataFrame([(n,) for n in (1, 2, 64, 65, 128, 129, 256, 257, 512, 513, 9000)],
+                               "n int")
+    got = [(r.b.band, r.b.lo, r.b.hi) for r in
+           df.select(length_band(F.col("n")).alias("b")).orderBy("n").collect()]
+    assert got == [("1-64", 1, 64)] * 3 + [("65-128", 65, 128)] * 2 \
+        + [("129-256", 129, 256)] * 2 + [("257-512", 257, 512)] * 2 + [(">512", 513, None)] * 2
+
+
+def test_length_bands_add_up_to_evaluation(spark, sf0001):
+    from textloom.plans import reviews as review_jobs
+    bands = review_jobs.classifier_by_length(spark, sf0001).collect()
+    whole = review_jobs.evaluate_review_classifier(spark, sf0001).first()
+    assert sum(b.rows for b in bands) == whole.rows
+    ce = sum(b.rows * b.mean_cross_entropy for b in bands) / whole.rows
+    acc = sum(b.rows * b.accuracy for b in bands) / whole.rows
+    assert abs(ce - whole.mean_cross_entropy) < 1e-9 and abs(acc - whole.accuracy) < 1e-9

@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,6 +271,56 @@ def evaluation(scored: DataFrame, split: str) -> DataFrame:
     ).select(F.lit(split).alias("split"), "rows", "mean_cross_entropy", "accuracy")
 
 
+#: Upper ends, in tokens with the start and end markers, of the review length
+#: bands; one more band holds reviews longer than the model's positions.
+LENGTH_BANDS = (64, 128, 256, MODEL_POSITIONS)
+
+
+def length_band(n_tokens: Column) -> Column:
+    """struct(band, lo, hi) of the length band holding ``n_tokens`` (hi null when open)."""
+    band = F.struct(F.lit(f">{LENGTH_BANDS[-1]}").alias("band"),
+                    F.lit(LENGTH_BANDS[-1] + 1).alias("lo"), F.lit(None).cast("int").alias("hi"))
+    lows = (1, *[hi + 1 for hi in LENGTH_BANDS[:-1]])
+    for lo, hi in reversed(list(zip(lows, LENGTH_BANDS))):
+        band = F.when(n_tokens <= hi, F.struct(F.lit(f"{lo}-{hi}").alias("band"),
+                                               F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+                      ).otherwise(band)
+    return band
+
+
+def classifier_by_length(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy and cross-entropy of the classifier per review length band.
+
+    band, min_tokens, max_tokens (null for the open last band), rows,
+    mean_cross_entropy, accuracy over the test split. Lengths count the
+    review's token ids with both markers, so the last band is exactly the
+    reviews a model of MODEL_POSITIONS positions would have to truncate.
+    """
+    model = fit_classifier(spark, root)
+    examples = encoded_split(spark, root, "test").withColumn(
+        "_band", length_band(F.size("input_ids")))
+    scored = model.transform(_features(examples))
+    p = vector_to_array("probability")[1]
+    rows = (scored.select("label", "_band", p.alias("prob_positive"))
+            .withColumn("prediction", (F.col("prob_positive") >= 0.5).cast("int")))
+    out = _metrics(rows, [F.col("_band")])
+    return (out.select(F.col("_band.band").alias("band"), F.col("_band.lo").alias("min_tokens"),
+                       F.col("_band.hi").alias("max_tokens"), "rows", "mean_cross_entropy",
+                       "accuracy")
+            .orderBy("min_tokens"))
+
+
+def _metrics(scored: DataFrame, groups: list[Column]) -> DataFrame:
+    labelled = scored.where(F.col("label").isin(0, 1))
+    p_true = F.when(F.col("label") == 1, F.col("prob_positive")).otherwise(
+        1 - F.col("prob_positive"))
+    clipped = F.least(F.greatest(p_true, F.lit(1e-7)), F.lit(1 - 1e-7))
+    return labelled.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(-F.ln(clipped)).alias("mean_cross_entropy"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+
+
 def evaluate_review_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Scores the held-out test split: split, rows, mean_cross_entropy, accuracy."""
     model = fit_classifier(spark, root)
