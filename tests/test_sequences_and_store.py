@@ -90,3 +90,25 @@ def test_resume_equals_uninterrupted_run(spark, sf0001):
         running += r.n_tokens
     tokens = resumed.tokens().orderBy("global_pos").collect()
     assert [t.global_pos for t in tokens] == list(range(running))
+
+
+def test_offsets_tile_across_several_shards(spark, sf0001):
+    # spread the small table over three shards, so each shard's offsets must
+    # continue exactly where the previous shard's tokens end
+    docs = tables.web_docs(spark, sf0001).withColumn(
+        "shard", (F.col("row_in_shard") % 3).cast("int"))
+    tok = pretrained_tokenizer(spark, sf0001)
+    from textloom.session import job_folder
+    store = token_store.TokenStreamStore(spark, job_folder(spark, "t-shards"), tok,
+                                         shards_per_job=2)
+    stored = sorted(store.run(docs).collect(), key=lambda r: r.start_offset)
+    assert len({r.shard for r in stored}) == 3
+    running = 0
+    for r in stored:
+        assert r.start_offset == running
+        running += r.n_tokens
+    checks = token_store.validate_token_stream(
+        docs.where(F.col("content").isNotNull()).select("shard", "row_in_shard").distinct(),
+        store.documents(), store.tokens(),
+        store.manifest_table(), store.eos_id)
+    assert all(r.failures == 0 for r in checks.collect())

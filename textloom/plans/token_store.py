@@ -129,8 +129,8 @@ class TokenStreamStore:
                    .select(*DOC_KEYS, "doc_id", eos_terminated("_ids", eos).alias("input_ids"))
                    .dropDuplicates(DOC_KEYS)
                    .withColumn("n_tokens", F.size("input_ids")))
-        rel = prefix_sum(encoded, "n_tokens", DOC_KEYS,
-                         [F.col("shard"), key_range_bucket("row_in_shard")], "rel_offset")
+        rel = prefix_sum(encoded, "n_tokens", DOC_KEYS, [key_range_bucket("row_in_shard")],
+                         "rel_offset", groups=["shard"])
         (rel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("shard").parquet(self._path("staged")))
         staged = self.spark.read.parquet(self._path("staged")).where(F.col("shard").isin(group))
