@@ -213,8 +213,9 @@ def _exact_links(docs: DataFrame, clusters: DataFrame, words: int, percent: int)
     A cluster too large for one block is cut into parts, and every two parts
     meet in a block of their own, so no task holds more than two parts.
     """
+    # The members of all clusters grow with the input, so they are never broadcast.
     members = docs.select("doc_id", "text").join(
-        clusters, F.col("doc_id") == F.col("node")).select(
+        clusters.hint("merge"), F.col("doc_id") == F.col("node")).select(
         "component", "doc_id", "text").dropDuplicates(["doc_id"])
     members = stored(members, "near-members")
     sizes = members.groupBy("component").agg(F.greatest(
