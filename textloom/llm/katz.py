@@ -193,7 +193,7 @@ def _told(rows: list[dict], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 _SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long,"
-           " base_score double, score double, range int, keys binary, shares binary,"
+           " base_score double, score double, chunk long, range int, keys binary, shares binary,"
            " lower binary, asked binary, rows binary, times binary")
 
 
@@ -249,7 +249,7 @@ def _scorer(ranges: int, total: int, kinds: int, factors: np.ndarray):
             return pa.array([values[cuts[i]:cuts[i + 1]].tobytes() for i in parts], pa.binary())
 
         yield _batch(
-            range=parts, keys=cut(chunk.vocabulary[gives], given), shares=cut(shares[gives], given),
+            chunk=np.full(len(parts), chunk.row["chunk"]), range=parts, keys=cut(chunk.vocabulary[gives], given), shares=cut(shares[gives], given),
             lower=cut(lower[gives], given), asked=cut(chunk.vocabulary[asked], wanted),
             rows=cut(row[text], wanted), times=cut(times, wanted))
     return run
@@ -268,21 +268,36 @@ def _batch(**columns) -> pa.RecordBatch:
 
 
 def _weigher(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Backoff weights of a range's words, summed up for the texts that ask for them."""
+    """Backoff weights of a range's words, for the texts of each chunk that asks for them."""
     for _, rows in groupby(_rows(batches), key=lambda r: r["range"]):
         rows = list(rows)
-        keys, asked, docs, times, shares, lower = (
-            np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (
-                ("keys", np.uint64), ("asked", np.uint64), ("rows", np.int64),
-                ("times", np.int64), ("shares", float), ("lower", float)))
-        if not len(asked):
-            continue
+        keys, shares, lower = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind
+                               in (("keys", np.uint64), ("shares", float), ("lower", float)))
         words, place = np.unique(keys, return_inverse=True)
         weight = np.log10((1 - np.bincount(place, shares)) / (1 - np.bincount(place, lower)))
-        docs, text = np.unique(docs, return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs), pa.array(np.bincount(
-                text, times * weight[np.searchsorted(words, asked)]))], ["row", "weight"])
+        answers = []
+        for row in rows:
+            if asked := row["asked"]:
+                at = np.searchsorted(words, np.frombuffer(asked, np.uint64))
+                docs, text = np.unique(np.frombuffer(row["rows"], np.int64), return_inverse=True)
+                times = np.frombuffer(row["times"], np.int64)
+                answers.append((row["chunk"], docs.tobytes(),
+                                np.bincount(text, times * weight[at]).tobytes()))
+        if answers:
+            chunks, docs, sums = zip(*answers, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(chunks), pa.array(docs), pa.array(sums)],
+                                             ["chunk", "rows", "weights"])
+
+
+def _adder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up what all ranges say about the texts of a chunk."""
+    for _, rows in groupby(_rows(batches), key=lambda r: r["chunk"]):
+        rows = list(rows)
+        docs, text = np.unique(np.frombuffer(b"".join(r["rows"] for r in rows), np.int64),
+                               return_inverse=True)
+        weights = np.frombuffer(b"".join(r["weights"] for r in rows), float)
+        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.bincount(text, weights))],
+                                         ["row", "weight"])
 
 
 def _by(df: DataFrame, key: str, parts: int, *order: str) -> DataFrame:
@@ -326,10 +341,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     scored = stored(map_batches(_by(both, "chunk", max(8, number // 2), "kind", "range"),
                                 _scorer(ranges, total, kinds, discounts(list(seen))), _SCORED),
                     "lm-scores")
-    weights = map_batches(
-        _by(scored.filter("range is not null").select(
-            "range", "keys", "shares", "lower", "asked", "rows", "times"), "range", ranges),
-        _weigher, "row long, weight double").groupBy("row").agg(F.sum("weight").alias("weight"))
+    questions = scored.filter("range is not null").select(
+        "range", "chunk", "keys", "shares", "lower", "asked", "rows", "times")
+    answers = map_batches(_by(questions, "range", ranges), _weigher,
+                          "chunk long, rows binary, weights binary")
+    weights = map_batches(_by(answers, "chunk", max(8, number // 2)), _adder,
+                          "row long, weight double")
     return scored.filter("row is not null").join(weights, "row", "left").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         "base_score", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"))
