@@ -26,8 +26,9 @@ UNDETERMINED = "und"
 SAMPLE = 4000
 #: Buckets of each n-gram length, and the lengths in bytes.
 BUCKETS, LENGTHS = 1 << 15, (2, 3, 4)
-#: A second-best language at least this likely makes a text ambiguous.
-AMBIGUOUS = 0.4
+#: A second-best language with this share of the best one's likelihood makes a
+#: text ambiguous.
+AMBIGUOUS = 0.5
 #: A best language below this share of the likelihood is a guess.
 UNLIKELY = 0.3
 #: Characters turned into n-grams at once.
@@ -118,7 +119,7 @@ class LanguageModel:
         share = np.exp(loss.min() - loss)
         share /= share.sum()
         order = np.argsort(-share, kind="stable")
-        close = len(order) > 1 and share[order[1]] >= AMBIGUOUS
+        close = len(order) > 1 and share[order[1]] >= AMBIGUOUS * share[order[0]]
         return self.languages[order[0]], float(share[order[0]]), bool(close)
 
 
