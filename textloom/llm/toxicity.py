@@ -22,7 +22,7 @@ from textloom.llm.tables import map_batches
 from textloom.llm.words import ALPHANUMERIC, mix, text_groups, word_hashes
 
 #: Labelled texts the classifier is fitted on, at most about.
-SAMPLE = 40_000
+SAMPLE = 20_000
 BUCKETS = 1 << 18
 #: Lengths in bytes of the word beginnings that count as features.
 PREFIXES = (5, 7)
@@ -134,12 +134,14 @@ def fit(plain: list[np.ndarray], other: list[np.ndarray | None], labels: np.ndar
     if not len(labels):
         return ToxicityModel(np.zeros(BUCKETS), 0.0)
     rate = labels.mean().clip(1e-3, 1 - 1e-3)
-    owner = np.repeat(np.arange(len(plain)), [len(p) for p in plain])
-    word = np.concatenate(plain)
-    toxic, seen = (np.bincount(word, w, BUCKETS) for w in (labels[owner], None))
+    toxic, seen = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for words, label in zip(plain, labels, strict=True):
+        seen[words] += 1
+        toxic[words] += label
     chance = np.sqrt(np.maximum(seen, 1) * rate * (1 - rate))
     telling = (seen > 1) & (np.abs(toxic - seen * rate) > 3 * chance)
-    owner, word = owner[telling[word]], word[telling[word]]
+    kept = [words[telling[words]] for words in plain]
+    owner, word = np.repeat(np.arange(len(kept)), [len(k) for k in kept]), np.concatenate(kept)
 
     # Counterfactual pairs as +1 for each word that goes and -1 for each that comes.
     pairs = [i for i, o in enumerate(other) if o is not None]
