@@ -26,6 +26,12 @@ def key_range_bucket(key: Column | str, width: int = BUCKET_ROWS) -> Column:
     return F.floor(key / F.lit(width)).cast("long")
 
 
+def key_bucket_width(df: DataFrame, key: str, rows: int = BUCKET_ROWS) -> int:
+    """Width of key ranges that hold about ``rows`` rows each, however sparse the keys are."""
+    low, high, count = df.agg(F.min(key), F.max(key), F.count(key)).first()
+    return max(1, -(-(high - low + 1) // -(-count // rows))) if count else rows
+
+
 def prefix_sum(df: DataFrame, value_col: str, order_cols: Sequence[str],
                buckets: Sequence[Column], out_col: str = "start_offset",
                groups: Sequence[str] = ()) -> DataFrame:

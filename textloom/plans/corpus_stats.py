@@ -52,7 +52,9 @@ def tokens_per_source_host(spark: SparkSession, root: str) -> DataFrame:
 
 def tokens_per_crawl_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily documents and tokens by UTC crawl date, with the running total."""
-    docs = encoded_documents(spark, root, [F.to_date("crawled_at").alias("day")])
+    # Days since 1970 in UTC, whatever time zone the session has.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("crawled_at") / 86_400_000_000).cast("int"))
+    docs = encoded_documents(spark, root, [day.alias("day")])
     daily = docs.groupBy("day").agg(F.count(F.lit(1)).alias("documents"),
                                     F.sum("n_tokens").cast("long").alias("tokens"))
     # One row per calendar day: the running total is over a short series.

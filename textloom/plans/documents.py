@@ -38,7 +38,7 @@ def pretrained_tokenizer(spark: SparkSession, root: str) -> Tokenizer:
 def special_spellings(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """(token_id, token) of the special tokens, a handful of rows."""
     rows = (tables.tok_vocab(spark, root).where("is_special")
-            .select("token_id", "token").orderBy("token_id").limit(10_000).collect())
+            .select("token_id", "token").orderBy("token_id").collect())
     return [(r.token_id, r.token) for r in rows]
 
 

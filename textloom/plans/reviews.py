@@ -191,14 +191,13 @@ def store_padded_batches(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------
 # Classifier
 
-#: Token-id features kept by the classifier (most frequent in training).
-FEATURES = 1 << 14
+def classifier_pipeline(vocabulary: int) -> Pipeline:
+    """Bag of token ids weighted by inverse document frequency, then logistic regression.
 
-
-def classifier_pipeline() -> Pipeline:
-    """Bag of token ids weighted by inverse document frequency, then logistic regression."""
+    Every one of the tokenizer's ``vocabulary`` ids that occurs is a feature.
+    """
     return Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=FEATURES, minDF=2.0),
+        CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocabulary),
         IDF(inputCol="counts", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                            regParam=0.02, elasticNetParam=0.0, standardization=False),
@@ -222,7 +221,7 @@ def fit_classifier(spark: SparkSession, root: str) -> PipelineModel:
     features = _features(training).select("label", "tokens").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        return classifier_pipeline().fit(features)
+        return classifier_pipeline(tables.tok_vocab(spark, root).count()).fit(features)
     finally:
         features.unpersist()
 

@@ -30,6 +30,7 @@ from textloom.operators.ordering import key_range_bucket, prefix_sum
 from textloom.plans.documents import DOC_KEYS, EOS_ID, encoded_documents, pretrained_tokenizer
 from textloom.session import checkpoint_dir, job_folder
 from textloom.sources import tables
+from textloom.sources.datasets import path_exists
 
 #: Stream positions per bucket when stored offsets are summed again.
 OFFSET_BUCKET_TOKENS = 1 << 24
@@ -44,13 +45,6 @@ class JobStopped(RuntimeError):
     """Raised when a run is told to stop after a number of committed shards."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class TokenStreamStore:
     """Resumable, appendable token stream of a corpus in ``folder``."""
 
@@ -67,7 +61,7 @@ class TokenStreamStore:
 
     def _read_small(self, name: str) -> list:
         path = self._path(name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return []
         return self.spark.read.parquet(path).collect()
 
@@ -150,15 +144,17 @@ class TokenStreamStore:
                 .withColumn("start_offset", F.col("shard_start") + F.col("rel_offset"))
                 .select("shard", "doc_id", "row_in_shard", "start_offset", "n_tokens",
                         "input_ids"))
-        (docs.repartitionByRange("start_offset").sortWithinPartitions("start_offset")
+        # Writing by shard needs the shard first in the order; any other order is lost.
+        (docs.repartitionByRange("start_offset").sortWithinPartitions("shard", "start_offset")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("shard").parquet(self._path("docs")))
         stored = self.spark.read.parquet(self._path("docs")).where(F.col("shard").isin(group))
-        tokens = stored.select("shard", "doc_id", "start_offset",
-                               F.posexplode("input_ids").alias("pos", "token_id"))
+        # Whole documents are dealt out by position, so no single token is shuffled.
+        tokens = stored.repartitionByRange("start_offset").select(
+            "shard", "doc_id", "start_offset", F.posexplode("input_ids").alias("pos", "token_id"))
         (tokens.select("shard", (F.col("start_offset") + F.col("pos")).alias("global_pos"),
                        "doc_id", F.col("pos").cast("int").alias("pos"), "token_id")
-         .repartitionByRange("global_pos").sortWithinPartitions("global_pos")
+         .sortWithinPartitions("shard", "global_pos")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("shard").parquet(self._path("tokens")))
         entries = [(s, staged[s][0], staged[s][1], starts[s]) for s in group]
@@ -414,7 +410,7 @@ class EncodedDocTable:
         if not touched:
             return
         key = F.struct("written_at", "shard", "row_in_shard")
-        if _exists(self.spark, self.path):
+        if path_exists(self.spark, self.path):
             current = self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched))
             stored = current.select("doc_id", key.alias("stored_key"))
             newer = (latest.join(stored, "doc_id", "left")

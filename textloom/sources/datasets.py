@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ def read_dataset(spark: SparkSession, root: str, name: str,
     files.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         path = f"{root.rstrip('/')}/{name}"
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
@@ -31,6 +30,22 @@ def read_dataset(spark: SparkSession, root: str, name: str,
     return df.select("split", *[c for c in df.columns if c != "split"])
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that Spark reads a path from, and the path in it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, place = _file_system(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def shard_file_name(shard: int) -> str:
     """File name of a numbered corpus shard: five digits with leading zeros."""
     return f"part-{int(shard):05d}.parquet"
@@ -46,9 +61,9 @@ def read_shards(spark: SparkSession, folder: str, shards: Sequence[int],
     """
     paths = {}
     for i, s in enumerate(shards):
-        p = os.path.join(folder, shard_file_name(s))
-        if "://" in p or os.path.exists(p):
-            paths[p] = (int(s), i)
+        path = f"{folder.rstrip('/')}/{shard_file_name(s)}"
+        if path_exists(spark, path):
+            paths[path] = (int(s), i)
     if not paths:
         fields = [f for f in schema.fields if f.name not in ("shard", "row_in_shard")]
         empty = T.StructType(fields + [T.StructField("shard", T.IntegerType()),
@@ -56,10 +71,10 @@ def read_shards(spark: SparkSession, folder: str, shards: Sequence[int],
                                        T.StructField("order", T.IntegerType())])
         return spark.createDataFrame([], empty)
     df = spark.read.schema(schema).parquet(*paths)
-    file_of = F.col("_metadata.file_path")
-    mapping = F.create_map(*[x for p, (s, i) in paths.items()
-                             for x in (F.lit(_uri(p)), F.struct(F.lit(s).alias("s"),
-                                                                  F.lit(i).alias("i")))])
+    file_of = F.col("_metadata.file_name")
+    mapping = F.create_map(*[x for s, i in paths.values()
+                             for x in (F.lit(shard_file_name(s)),
+                                       F.struct(F.lit(s).alias("s"), F.lit(i).alias("i")))])
     where = mapping[file_of]
     out = df.select(*[c for c in df.columns if c not in ("shard", "row_in_shard")],
                     where["s"].alias("shard"),
@@ -68,10 +83,6 @@ def read_shards(spark: SparkSession, folder: str, shards: Sequence[int],
     return out
 
 
-def _uri(path: str) -> str:
-    return path if "://" in path else "file://" + os.path.abspath(path)
-
-
 def read_text_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Plain-text files as one row per line: file, line_no (from 1), text.
 
@@ -84,8 +95,8 @@ def read_text_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
                      F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("_seq")))
-    numbered = prefix_sum(lines.withColumn("_one", F.lit(1)), "_one", ["file", "block", "_seq"],
-                          [F.col("file")], "_before")
+    numbered = prefix_sum(lines.withColumn("_one", F.lit(1)), "_one", ["block", "_seq"],
+                          [F.col("block")], "_before", groups=["file"])
     return numbered.select("file", (F.col("_before") + 1).alias("line_no"), "text")
 
 

@@ -19,6 +19,7 @@ from textloom.operators.encoding import encode_examples, eos_terminated, require
 from textloom.plans.documents import CLS_ID, DOC_KEYS, EOS_ID, SEP_ID, pretrained_tokenizer
 from textloom.session import job_folder
 from textloom.sources import tables
+from textloom.sources.datasets import is_folder
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,11 +33,16 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       files_per_batch: int = 1) -> DataFrame:
-    """The files of table ``name`` under ``root`` as a stream, with its declared schema."""
-    return (spark.readStream.schema(tables.SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(root))
+    """The files of table ``name`` under ``root`` as a stream, with its declared schema.
+
+    The table is one file or a folder to which part files are added.
+    """
+    stream = spark.readStream.schema(tables.SCHEMAS[name]).option(
+        "maxFilesPerTrigger", files_per_batch)
+    path = tables.table_path(root, name)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def encode_shard_stream(rows: DataFrame, tokenizer: Tokenizer, folder: str,
