@@ -166,9 +166,8 @@ def usable_training_reviews(spark: SparkSession, root: str) -> DataFrame:
         "review_id", "label", "input_ids")
 
 
-def padded_training_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Shuffled, batched and padded train reviews for two epochs."""
-    examples = usable_training_reviews(spark, root)
+def padded_training_batches(examples: DataFrame) -> DataFrame:
+    """Shuffled, batched and padded ``examples`` (review_id, label, input_ids) for two epochs."""
     shuffled = B.assign_batches(B.shuffle_epochs(examples, "review_id", EPOCHS, SEED), BATCH_SIZE)
     return B.pad_batches(shuffled, ["epoch", "batch_id"], "review_id", PAD_ID,
                          label_col="label", keys_name="review_ids")
@@ -183,7 +182,7 @@ def write_batches(batches: DataFrame, folder: str) -> None:
 def store_padded_batches(spark: SparkSession, root: str) -> DataFrame:
     """Writes the padded training batches and returns them as read back."""
     folder = job_folder(spark, "padded-batches")
-    write_batches(padded_training_batches(spark, root), folder)
+    write_batches(padded_training_batches(usable_training_reviews(spark, root)), folder)
     return spark.read.parquet(folder).select("epoch", "batch_id", "review_ids", "input_ids",
                                              "attention_mask", "labels")
 
@@ -208,16 +207,18 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", F.transform("input_ids", lambda x: x.cast("string")))
 
 
-def fit_classifier(spark: SparkSession, root: str) -> PipelineModel:
-    """Fits the pipeline on the encoded train split.
+def fit_classifier(spark: SparkSession, root: str,
+                   examples: DataFrame | None = None) -> PipelineModel:
+    """Fits the pipeline on ``examples``, by default the encoded train split.
 
     The pipeline's stages each pass over the training rows (vocabulary,
     document frequencies, then the optimizer's iterations), so the encoded
     rows are kept, spilling to disk, instead of being encoded on every pass.
     A lost block is recomputed from its lineage.
     """
-    training = usable_training_reviews(spark, root).withColumn("label",
-                                                                F.col("label").cast("double"))
+    if examples is None:
+        examples = usable_training_reviews(spark, root)
+    training = examples.withColumn("label", F.col("label").cast("double"))
     features = _features(training).select("label", "tokens").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -259,15 +260,8 @@ def train_review_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluation(scored: DataFrame, split: str) -> DataFrame:
     """rows, mean cross-entropy (p clipped to [1e-7, 1-1e-7]) and accuracy over 0/1 labels."""
-    labelled = scored.where(F.col("label").isin(0, 1))
-    p_true = F.when(F.col("label") == 1, F.col("prob_positive")).otherwise(
-        1 - F.col("prob_positive"))
-    clipped = F.least(F.greatest(p_true, F.lit(1e-7)), F.lit(1 - 1e-7))
-    return labelled.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(-F.ln(clipped)).alias("mean_cross_entropy"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-    ).select(F.lit(split).alias("split"), "rows", "mean_cross_entropy", "accuracy")
+    return _metrics(scored, []).select(F.lit(split).alias("split"), "rows", "mean_cross_entropy",
+                                       "accuracy")
 
 
 #: Upper ends, in tokens with the start and end markers, of the review length
@@ -336,13 +330,19 @@ def predict_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def review_classifier_finetune(spark: SparkSession, root: str) -> DataFrame:
     """The whole review job: tokenize all splits, store padded batches, train, save,
-    evaluate on test, and return test predictions."""
+    evaluate on test, and return test predictions.
+
+    Reviews are tokenized once; every later step reads the stored ids.
+    """
     folder = job_folder(spark, "review-finetune")
     tokenize_all_splits(spark, root).write.parquet(f"{folder}/tokenized")
-    write_batches(padded_training_batches(spark, root), f"{folder}/batches")
-    model = fit_classifier(spark, root)
+    examples = spark.read.parquet(f"{folder}/tokenized").where(F.col("input_ids").isNotNull())
+    columns = ["review_id", "label", "input_ids"]
+    training = select_split(examples, "train", columns).where(F.col("label").isin(0, 1))
+    write_batches(padded_training_batches(training), f"{folder}/batches")
+    model = fit_classifier(spark, root, training)
     save_classifier(model, f"{folder}/model")
-    test = predictions(model, encoded_split(spark, root, "test")).persist()
+    test = predictions(model, select_split(examples, "test", columns)).persist()
     evaluation(test, "test").write.parquet(f"{folder}/metrics")
     return test.select("review_id", "prediction", "prob_positive")
 
