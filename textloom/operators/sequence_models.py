@@ -26,6 +26,9 @@ MAX_BROADCAST_TABLE_BYTES = 512 << 20
 #: Longest sequence a model is run on; attention is quadratic in length.
 MAX_LENGTH = 4096
 
+#: Numbers after which an output batch ends; a sequence is never split.
+OUTPUT_VALUES = 1 << 22
+
 
 def table_fits_broadcast(table: DataFrame, vector_col: str = "vector") -> bool:
     """Whether the embedding table is small enough to broadcast."""
@@ -174,14 +177,15 @@ def _lookup(ids_arr: np.ndarray, known: np.ndarray, mat: np.ndarray,
 
 def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "tokens",
                        vector_col: str = "vector",
-                       max_length: int | None = MAX_LENGTH) -> DataFrame:
+                       max_length: int | None = MAX_LENGTH,
+                       output_values: int = OUTPUT_VALUES) -> DataFrame:
     """Runs ``model.hidden`` over every sequence of ``seqs`` (seq_id, input_ids).
 
     ``output``: ``"tokens"`` gives seq_id, pos, hidden for every position;
     ``"last"`` gives seq_id, length, hidden at the last position (empty
     sequences give no row); ``"mean"`` gives seq_id, length and the mean
     input embedding (no model). A sequence longer than ``max_length`` fails
-    the job.
+    the job. Results leave a task in batches of about ``output_values`` numbers.
     """
     shared = _broadcast_table(table, vector_col)
     schema = {"tokens": _OUT_ROWS, "last": _OUT_LAST, "mean": _OUT_MEAN}[output]
@@ -189,6 +193,7 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, mat = shared.value
         order = np.argsort(known, kind="stable")
+        dtype = np.float64 if output == "mean" else np.float32
         for batch in batches:
             seq_ids = batch.column("seq_id").to_pylist()
             id_lists = batch.column("input_ids").to_pylist()
@@ -201,6 +206,9 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
                                      f"max_length {max_length}")
                 if not ids:
                     continue
+                if len(out_vecs) * mat.shape[1] >= output_values:
+                    yield _vectors_batch(schema, out_ids, out_pos, out_vecs, dtype)
+                    out_ids, out_pos, out_vecs = [], [], []
                 x = _lookup(np.asarray(ids, dtype=np.int64), known, mat, order)
                 if output == "mean":
                     out_ids.append(sid)
@@ -216,8 +224,7 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
                     out_ids.extend([sid] * len(ids))
                     out_pos.extend(range(len(ids)))
                     out_vecs.extend(h)
-            yield _vectors_batch(schema, out_ids, out_pos, out_vecs,
-                                 np.float64 if output == "mean" else np.float32)
+            yield _vectors_batch(schema, out_ids, out_pos, out_vecs, dtype)
 
     return seqs.select("seq_id", "input_ids").mapInArrow(infer, schema)
 

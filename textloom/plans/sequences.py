@@ -83,33 +83,27 @@ def inner_eos_sequences(spark: SparkSession, root: str, eos_id: int = EOS_ID) ->
             .where(F.col("inner_eos") > 0))
 
 
-def unknown_ids(ids: Column, vocab: DataFrame) -> Column:
-    """Sorted distinct ids of ``ids`` that ``vocab`` (token_id) lacks.
+def unknown_ids(seqs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """seq_id, token_id, n: how often a sequence holds an id that ``vocab`` lacks.
 
-    A vocabulary numbered 0..n-1 without gaps is checked by range, with no
-    explode or join; any other vocabulary is checked against its id list.
+    Known ids drop out in the join with the vocabulary, so only unknown ones
+    are counted. Null ids count as known.
     """
-    stats = vocab.agg(F.count(F.lit(1)).alias("n"), F.min("token_id").alias("lo"),
-                      F.max("token_id").alias("hi"),
-                      F.count_distinct("token_id").alias("d")).first()
-    if stats.n and stats.lo == 0 and stats.hi == stats.n - 1 and stats.d == stats.n:
-        bad = F.filter(ids, lambda x: (x < 0) | (x >= F.lit(stats.n)))
-    else:
-        if stats.n > 5_000_000:
-            raise ValueError("vocabulary too large to inline its ids")
-        known = F.array(*[F.lit(r[0]) for r in vocab.select("token_id").collect()])
-        bad = F.filter(ids, lambda x: ~F.array_contains(known, x))
-    return F.array_sort(F.array_distinct(bad))
-
-
-def classify_sequences(spark: SparkSession, root: str, vocab: DataFrame) -> DataFrame:
-    """Distinct sequences with ``reason`` (null when valid) and ``bad_ids``."""
-    seqs = distinct_sequences(spark, root)
-    bad = unknown_ids(F.col("input_ids"), vocab)
-    return (seqs.withColumn("bad_ids", F.when(F.col("input_ids").isNull(),
-                                              F.array().cast("array<int>")).otherwise(bad))
+    used = seqs.select("seq_id", F.explode("input_ids").alias("token_id"))
+    return (used.where(F.col("token_id").isNotNull())
+            .join(vocab.select("token_id"), "token_id", "left_anti")
+            .groupBy("seq_id", "token_id").agg(F.count(F.lit(1)).alias("n")))
+
+
+def classify_sequences(seqs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``seqs`` with ``reason`` (null when valid) and ``bad_ids``, the sorted ids not in ``vocab``."""
+    bad = (unknown_ids(seqs, vocab).groupBy(F.col("seq_id").alias("_seq"))
+           .agg(F.array_sort(F.collect_list("token_id")).alias("_bad")))
+    return (seqs.join(bad, F.col("seq_id").eqNullSafe(F.col("_seq")), "left")
+            .withColumn("bad_ids", F.coalesce("_bad", F.array().cast("array<int>")))
             .withColumn("reason", F.when(F.col("input_ids").isNull(), F.lit("null_ids"))
-                        .when(F.size("bad_ids") > 0, F.lit("unknown_id"))))
+                        .when(F.size("bad_ids") > 0, F.lit("unknown_id")))
+            .drop("_seq", "_bad"))
 
 
 def invalid_token_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +112,8 @@ def invalid_token_sequences(spark: SparkSession, root: str) -> DataFrame:
     Valid sequences are written to their own table (a new folder in the
     checkpoint area); the invalid ones are returned with their reason.
     """
-    checked = classify_sequences(spark, root, tables.tok_vocab(spark, root)).persist()
+    checked = classify_sequences(distinct_sequences(spark, root),
+                                 tables.tok_vocab(spark, root)).persist()
     valid = checked.where(F.col("reason").isNull()).select("seq_id", "doc_id", "input_ids",
                                                            "written_at")
     valid.write.mode("overwrite").parquet(job_folder(spark, "valid-sequences"))
@@ -127,8 +122,8 @@ def invalid_token_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def valid_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sequences whose ids are non-null and all have a vector."""
-    vectors = tables.token_vectors(spark, root)
-    checked = classify_sequences(spark, root, vectors)
+    checked = classify_sequences(distinct_sequences(spark, root),
+                                 tables.token_vectors(spark, root))
     return checked.where(F.col("reason").isNull()).select("seq_id", "input_ids")
 
 
@@ -142,12 +137,8 @@ def embed_token_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def embedding_coverage_check(spark: SparkSession, root: str) -> DataFrame:
     """Ids used in model input that have no vector: token_id, occurrences, sequences."""
-    seqs = distinct_sequences(spark, root).where(F.col("input_ids").isNotNull())
-    bad = unknown_ids(F.col("input_ids"), tables.token_vectors(spark, root))
-    flagged = seqs.select("input_ids", bad.alias("bad")).where(F.size("bad") > 0)
-    entries = flagged.select(F.explode("bad").alias("token_id"), "input_ids").select(
-        "token_id", F.size(F.filter("input_ids", lambda x: x == F.col("token_id"))).alias("n"))
-    return entries.groupBy("token_id").agg(F.sum("n").cast("long").alias("occurrences"),
+    missing = unknown_ids(distinct_sequences(spark, root), tables.token_vectors(spark, root))
+    return missing.groupBy("token_id").agg(F.sum("n").cast("long").alias("occurrences"),
                                            F.count(F.lit(1)).alias("sequences"))
 
 
