@@ -18,7 +18,6 @@ sum over the small manifest and shards are written in parallel.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,27 +187,36 @@ class TokenStreamStore:
                 .where(F.col("shard").isin(committed)).drop("shard"))
 
 
-def _store(spark: SparkSession, root: str, name: str, shards_per_job: int = SHARDS_PER_JOB):
-    return TokenStreamStore(spark, job_folder(spark, name), pretrained_tokenizer(spark, root),
-                            EOS_ID, shards_per_job)
+def _store(spark: SparkSession, root: str, name: str, shards_per_job: int = SHARDS_PER_JOB,
+           folder: str | None = None):
+    return TokenStreamStore(spark, folder or job_folder(spark, name),
+                            pretrained_tokenizer(spark, root), EOS_ID, shards_per_job)
 
 
-def shards_to_token_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Encodes every shard into a stored token stream; returns per-document offsets."""
-    store = _store(spark, root, "token-stream")
+def shards_to_token_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Encodes every shard into a stored token stream; returns per-document offsets.
+
+    With the ``folder`` of an earlier call, only shards not yet stored there
+    are encoded: the rest of a stopped run, or new ones.
+    """
+    store = _store(spark, root, "token-stream", folder=folder)
     return store.run(tables.web_docs(spark, root))
 
 
 def resume_token_stream_write(spark: SparkSession, root: str) -> DataFrame:
-    """Runs the stream job, stops it after its first committed shard, restarts it,
-    and returns the stored offsets (equal to one uninterrupted run)."""
-    store = _store(spark, root, "token-stream-resume", shards_per_job=1)
+    """Runs the stream job, stops it with half of its shards committed, restarts it,
+    and returns the stored offsets (equal to one uninterrupted run).
+
+    A single shard is stopped between its encoding and its commit.
+    """
+    folder = job_folder(spark, "token-stream-resume")
     docs = tables.web_docs(spark, root)
+    shards = docs.select("shard").distinct().count()
     try:
-        store.run(docs, stop_after=1)
+        _store(spark, root, "", shards_per_job=1, folder=folder).run(docs, stop_after=shards // 2)
     except JobStopped:
         pass
-    return store.run(docs)
+    return shards_to_token_stream(spark, root, folder)
 
 
 def append_new_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +317,7 @@ def validate_token_stream(source_keys: DataFrame, docs: DataFrame, tokens: DataF
 
 
 def encoded_store_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Builds (or resumes) the stored token stream of web_docs and checks it end to end."""
+    """Builds the stored token stream of web_docs and checks it end to end."""
     store = _store(spark, root, "token-stream")
     docs = tables.web_docs(spark, root)
     store.run(docs)
@@ -362,12 +370,6 @@ def write_token_files(spark: SparkSession, root: str,
     return spark.read.parquet(folder)
 
 
-def files_in(folder: str) -> list[str]:
-    """Data files of a local output folder, in name order."""
-    return sorted(os.path.join(folder, f) for f in os.listdir(folder)
-                  if f.endswith(".parquet"))
-
-
 #: Hash buckets of the upserted document table; a merge rewrites only the
 #: buckets its new rows touch.
 UPSERT_BUCKETS = 64

@@ -74,10 +74,13 @@ def encode_shard_stream(rows: DataFrame, tokenizer: Tokenizer, folder: str,
             .trigger(availableNow=True).start())
 
 
-def stream_encode_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Encodes web_docs read as a stream; returns the encoded rows once consumed."""
+def stream_encode_shards(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Encodes web_docs read as a stream; returns the encoded rows once consumed.
+
+    A later call with the same ``folder`` goes on where the last one ended.
+    """
     _use_rocksdb(spark)
-    folder = job_folder(spark, "encode-stream")
+    folder = folder or job_folder(spark, "encode-stream")
     query = encode_shard_stream(read_table_stream(spark, root, "web_docs"),
                                 pretrained_tokenizer(spark, root), folder)
     query.awaitTermination()
@@ -88,14 +91,16 @@ def stream_encode_shards(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/encoded/*")
 
 
-def stream_tokens_per_language(spark: SparkSession, root: str) -> DataFrame:
+def stream_tokens_per_language(spark: SparkSession, root: str,
+                               folder: str | None = None) -> DataFrame:
     """Running documents and tokens per language over web_docs read as a stream.
 
     The aggregate state is kept in the checkpoint; each micro-batch replaces
-    the result table with the current totals.
+    the result table with the current totals. A later call with the same
+    ``folder`` adds the files that came since.
     """
     _use_rocksdb(spark)
-    folder = job_folder(spark, "language-stream")
+    folder = folder or job_folder(spark, "language-stream")
     tok = pretrained_tokenizer(spark, root)
     rows = read_table_stream(spark, root, "web_docs").where(F.col("content").isNotNull())
     unique = rows.dropDuplicates(DOC_KEYS)
@@ -115,10 +120,13 @@ def stream_tokens_per_language(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/totals")
 
 
-def stream_review_encoding(spark: SparkSession, root: str) -> DataFrame:
-    """Encodes arriving reviews into classifier inputs with an exactly-once file sink."""
+def stream_review_encoding(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Encodes arriving reviews into classifier inputs with an exactly-once file sink.
+
+    A later call with the same ``folder`` goes on where the last one ended.
+    """
     _use_rocksdb(spark)
-    folder = job_folder(spark, "review-stream")
+    folder = folder or job_folder(spark, "review-stream")
     tok = pretrained_tokenizer(spark, root)
     reviews = read_table_stream(spark, root, "reviews").dropDuplicates(["review_id"])
     encoded = encode_examples(reviews.select("review_id", "split", "label", "text"), tok,
