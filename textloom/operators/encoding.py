@@ -36,16 +36,6 @@ def append_eos(df: DataFrame, eos_id: int | None, ids_col: str = "input_ids") ->
     return df.withColumn(ids_col, eos_terminated(ids_col, eos_id))
 
 
-def encode_corpus(df: DataFrame, tokenizer: Tokenizer, text_col: str = "content",
-                  out_col: str = "input_ids") -> DataFrame:
-    """Adds ``out_col``: the ids of ``text_col``, with no special tokens added.
-
-    A special token's spelling inside the text still becomes its id. Null
-    text gives null ids; empty or blank text gives an empty list.
-    """
-    return df.withColumn(out_col, tokenizer.encode(text_col))
-
-
 def ones_like(ids: Column | str) -> Column:
     """A list of 1s as long as ``ids``; null for null."""
     ids = F.col(ids) if isinstance(ids, str) else ids

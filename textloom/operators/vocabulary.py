@@ -133,15 +133,3 @@ def merge_pairs(syms: str, merges: Sequence[tuple[str, str]]) -> object:
     for pair, merged in merges:
         col = F.replace(col, F.lit(pair), F.lit(merged))
     return col
-
-
-def decode_symbols(syms: str, tokens: Sequence[str]) -> object:
-    """array<string> of the tokens of a symbol string, via the id list ``tokens``."""
-    table = F.array(*[F.lit(t) for t in tokens])
-    return F.transform(F.regexp_extract_all(F.col(syms), F.lit(r"(?s)."), F.lit(0)),
-                       lambda c: F.element_at(table, _code_point_id(c) + 1))
-
-
-def _code_point_id(c):
-    cp = F.ascii(c)
-    return F.when(cp < _SURROGATES, cp).otherwise(cp - _SURROGATE_SPAN) - 1

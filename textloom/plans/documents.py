@@ -60,9 +60,3 @@ def encoded_documents(spark: SparkSession, root: str, columns: Sequence[str] = (
     if not with_ids:
         ids = ids.drop("input_ids")
     return ids.dropDuplicates(DOC_KEYS)
-
-
-def distinct_documents(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """Distinct (shard, row_in_shard) rows with non-null content, unencoded."""
-    return (tables.web_docs(spark, root).where(F.col("content").isNotNull())
-            .select(*DOC_KEYS, *columns).dropDuplicates(DOC_KEYS))
