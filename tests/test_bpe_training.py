@@ -77,32 +77,24 @@ def random_words(seed, n=300):
     return words
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_whole_table_training_equals_brute_force(spark, seed):
-    words = random_words(seed + 10)
-    tokens, merges = brute_force_train(words, 150, SPECIALS)
-    model = train_bpe(frame(spark, words), vocab_size=150, special_tokens=SPECIALS)
-    assert model.tokens == tokens
-    assert model.merges == merges
-
-
-@pytest.mark.parametrize("seed", [1, 2])
-def test_driver_rounds_equal_brute_force(spark, seed, monkeypatch):
+@pytest.mark.parametrize("piece_symbols", [40, 200, 2_000_000])
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_training_equals_brute_force(spark, seed, piece_symbols, monkeypatch):
     words = random_words(seed)
-    tokens, merges = brute_force_train(words, 120, SPECIALS)
-    # Train in rounds over the words holding the candidate pairs.
-    monkeypatch.setattr(bpe_training, "MAX_WHOLE_WORDS", 0)
-    model = train_bpe(frame(spark, words), vocab_size=120, special_tokens=SPECIALS)
+    tokens, merges = brute_force_train(words, 100, SPECIALS)
+    # Smaller pieces mean more rounds, with fewer merges in each.
+    monkeypatch.setattr(bpe_training, "PIECE_SYMBOLS", piece_symbols)
+    model = train_bpe(frame(spark, words), vocab_size=100, special_tokens=SPECIALS)
     assert model.tokens == tokens
     assert model.merges == merges
 
 
-def test_distributed_rounds_equal_brute_force(spark, monkeypatch):
-    words = random_words(3, n=150)
-    tokens, merges = brute_force_train(words, 60, SPECIALS)
-    # Force every round through the batched, fully distributed path.
-    monkeypatch.setattr(bpe_training, "MAX_WHOLE_WORDS", 0)
-    monkeypatch.setattr(bpe_training, "MAX_LOCAL_WORDS", 0)
-    model = train_bpe(frame(spark, words), vocab_size=60, special_tokens=SPECIALS)
-    assert model.tokens == tokens
-    assert model.merges == merges
+def test_stopped_training_goes_on(spark, tmp_path):
+    words = frame(spark, random_words(4))
+    whole = train_bpe(words, vocab_size=120)
+    for stop in (7, 30, None, None):
+        model = train_bpe(words, vocab_size=120, folder=str(tmp_path), stop_after=stop)
+    assert model == whole
+    stored = spark.read.parquet(f"{tmp_path}/merges").orderBy("rank").collect()
+    assert [(r.lhs, r.rhs, r.freq) for r in stored] == whole.merges
+    assert [r["rank"] for r in stored] == list(range(len(whole.merges)))

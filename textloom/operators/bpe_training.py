@@ -1,337 +1,376 @@
-"""Byte-pair-encoding training as rounds of Spark jobs.
-
-Merges are learned from the distributed table of distinct words (with
-their frequency). When that table is within a fixed size bound
-(``MAX_WHOLE_WORDS`` words, ``MAX_WHOLE_SYMBOLS`` symbols, checked by a count
-first) it is small enough to merge on the driver one pair at a time; beyond
-the bound it is never collected and training runs in rounds. Each round is one job: the
-word table's adjacent symbol pairs are summed (partial aggregation, then a
-shuffle of pair counts) and only the top ``k`` pairs reach the driver. The
-driver accepts a prefix of them that can be merged together without
-changing each other's counts, and the word table is rewritten with those
-merges (a narrow projection). The rules for the accepted prefix:
-
-* stop before a pair whose left symbol is the right symbol of an accepted
-  pair, or whose right symbol is the left symbol of one: its count is about
-  to change;
-* stop after a pair of two equal symbols, or one whose joined string is
-  already a token, or when the vocabulary is full.
-
-A pair that a merge creates ranks below the pair it came from, so no new
-pair can overtake an accepted one: the result equals merging one pair at a
-time. Semantics: ties go to the smallest (left id, right id); merging runs
-left to right without overlap; training stops at the target size or when
-no pair is left; the alphabet is always kept whole.
+"""Byte-pair-encoding training in rounds over the distributed table of distinct words.
+
+A merge depends on the one before it, so merges are chosen one at a time. What
+they depend on is far smaller than the corpus. Each round
+
+1. sums the adjacent symbol pairs of all words and takes the most frequent ones;
+2. cuts every word into its runs of those pairs and adds up equal runs. Only
+   these summed pieces reach the driver, and a round takes as many pairs as
+   keep them within ``PIECE_SYMBOLS``;
+3. merges pair after pair in the pieces, while the best pair there certainly
+   outranks every pair that the pieces do not show;
+4. repeats these merges in the word table, where it lies.
+
+Why this equals merging one pair at a time over all words: each occurrence of a
+chosen pair lies inside a piece, so its count is whole. A pair across the edge
+of a piece stems from a pair that was not chosen and is at most as frequent. The
+exception is a token that comes about in two ways: a pair with it may occur
+inside pieces and across edges. Such a pair is ranked by the most it can count,
+and the round ends when it comes first.
+
+Ties go to the smallest (left id, right id); merging runs left to right without
+overlap; training stops at the target size or when no pair is left; the alphabet
+is always kept whole.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textloom.functions.text import DEFAULT_SPECIAL_TOKENS
-from textloom.operators.vocabulary import (MAX_ALPHABET, alphabet, char_id, encode_symbols,
-                                           id_char, merge_pairs, symbol_pairs, top_pairs)
+from textloom.functions.tokenizer import ship_package
+from textloom.operators.vocabulary import alphabet
 from textloom.session import checkpoint_dir
 
-#: Candidate pairs fetched per round.
-TOP_K = 512
-#: Rounds between reliable checkpoints of the word table (cuts the lineage).
-CHECKPOINT_EVERY = 20
+#: Symbols in all pieces that the driver merges in one round, at most.
+PIECE_SYMBOLS = 500_000
+#: Pairs that the first round tries to take.
+FIRST_PAIRS = 1 << 17
+#: Merges after which they are stored, when training keeps a folder.
+STORE_EVERY = 10_000
+
+MERGES_SCHEMA = "rank int, lhs string, rhs string, freq long, replaced long"
+
+Pair = tuple[int, int]
+Merge = tuple[int, int, int]
 
 
 @dataclass
 class BpeModel:
-    """A learned vocabulary (ids in order) and ranked merge list."""
+    """A vocabulary (ids in order) and its merges, in the order made.
+
+    ``merges`` holds (left, right, frequency when chosen); ``replaced`` how many
+    pairs of the corpus each merge joined, which overlaps make fewer.
+    """
 
     tokens: list[str]
     n_special: int
-    merges: list[tuple[str, str, int]]
+    merges: list[tuple[str, str, int]] = field(default_factory=list)
+    replaced: list[int] = field(default_factory=list)
+
+    def __post_init__(self):
+        self.ids = {token: i for i, token in enumerate(self.tokens)}
+
+    def join(self, left: str, right: str, freq: int) -> int:
+        """Adds a merge; returns the id of the joined token, which may have existed."""
+        joined = left + right
+        if joined not in self.ids:
+            self.ids[joined] = len(self.tokens)
+            self.tokens.append(joined)
+        self.merges.append((left, right, freq))
+        self.replaced.append(0)
+        return self.ids[joined]
 
     def vocab_frame(self, spark) -> DataFrame:
         return spark.createDataFrame(
             [(i, t, i < self.n_special) for i, t in enumerate(self.tokens)],
             "token_id int, token string, is_special boolean")
 
-    def merges_frame(self, spark) -> DataFrame:
-        return spark.createDataFrame(
-            [(r, lhs, rhs, f) for r, (lhs, rhs, f) in enumerate(self.merges)],
-            "rank int, lhs string, rhs string, freq long")
+    def merges_frame(self, spark, start: int = 0) -> DataFrame:
+        """The merges from number ``start`` on."""
+        rows = zip(self.merges[start:], self.replaced[start:])
+        return spark.createDataFrame([(start + i, *merge, n) for i, (merge, n) in enumerate(rows)],
+                                     MERGES_SCHEMA)
 
 
 def train_bpe(counts: DataFrame, vocab_size: int = 30_000, min_frequency: int = 0,
               special_tokens: Sequence[str] = DEFAULT_SPECIAL_TOKENS,
-              k: int = TOP_K, checkpoint_every: int = CHECKPOINT_EVERY) -> BpeModel:
-    """Learns a vocabulary and merges from a ``word, freq`` table."""
+              folder: str | None = None, stop_after: int | None = None) -> BpeModel:
+    """Learns a vocabulary and merges from a ``word, freq`` table.
+
+    With a ``folder``, merges are appended to ``<folder>/merges`` as training
+    proceeds, and a later call with the same words goes on after the last one
+    stored there. ``stop_after`` ends training early, at that many merges.
+    """
     spark = counts.sparkSession
     checkpoint_dir(spark)
-    # Each round adds one projection to the word table's plan; keep the
-    # plan's printed form (the name of every cached round) short.
-    old_limit = spark.conf.get("spark.sql.maxPlanStringLength", None)
-    spark.conf.set("spark.sql.maxPlanStringLength", "4096")
-    try:
-        return _train(spark, counts, vocab_size, min_frequency, special_tokens, k,
-                      checkpoint_every)
-    finally:
-        if old_limit is None:
-            spark.conf.unset("spark.sql.maxPlanStringLength")
-        else:
-            spark.conf.set("spark.sql.maxPlanStringLength", old_limit)
-
-
-def _train(spark, counts, vocab_size, min_frequency, special_tokens, k,
-           checkpoint_every) -> BpeModel:
+    ship_package(spark)
     chars = [r.ch for r in alphabet(counts).orderBy("ch").collect()]
-    if len(chars) + len(special_tokens) > MAX_ALPHABET:
-        raise ValueError("alphabet too large")
-    state = _State(list(special_tokens) + chars, vocab_size, min_frequency)
-
-    words = (encode_symbols(counts, chars, len(special_tokens))
-             .select("freq", "syms").where(F.char_length("syms") > 1))
-    words = words.persist(StorageLevel.MEMORY_AND_DISK)
-    size = words.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.char_length("syms")).alias("chars")).first()
-    if size.n <= MAX_WHOLE_WORDS and (size.chars or 0) <= MAX_WHOLE_SYMBOLS:
-        # The whole word table is within the proven bound: merge one pair at
-        # a time over all of it, which needs no further Spark round.
-        rows = [(r.freq, [char_id(c) for c in r.syms]) for r in words.collect()]
-        words.unpersist()
-        _merge_locally(rows, None, state, complete=True)
-        return BpeModel(state.tokens, len(special_tokens), state.merges)
-    stale = None
-    rounds = 0
-    while not state.full():
-        # This job also fills the cache of the current word table, so the
-        # table it was derived from can be released afterwards.
-        candidates = top_pairs(symbol_pairs(words), max(k, LOCAL_TOP_K))
-        if stale is not None:
-            stale.unpersist()
-            stale = None
-        if not candidates:
-            break
-        rounds += 1
-        local = _local_round(spark, words, candidates, max(k, LOCAL_TOP_K), state)
-        if local is None and len(candidates) > k:
-            local = _local_round(spark, words, candidates[:k], k, state)
-        if local is not None:
-            nxt, progressed = local
-            # The merged words came from the driver: store the table so its
-            # plan does not carry them into later rounds.
-            checkpoint_now = True
-        else:
-            checkpoint_now = False
-            accepted = state.accept_batch(candidates[:k])
-            progressed = bool(accepted)
-            nxt = (words.select("freq", merge_pairs("syms", accepted).alias("syms"))
-                   .where(F.char_length("syms") > 1))
-        if not progressed:
-            break
-        if checkpoint_now or rounds % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-            words.unpersist()
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            stale = words
-        words = nxt
-        if state.exhausted:
+    model = BpeModel([*special_tokens, *chars], len(special_tokens))
+    points, first_id = np.array([ord(c) for c in chars], np.int64), len(special_tokens)
+    words = counts.select("freq", "word").where(F.char_length("word") > 1).mapInArrow(
+        lambda batches: (_spelled(b, points, first_id) for b in batches), _WORDS)
+
+    stored = _stored_merges(spark, folder)
+    done = [(model.ids[r.lhs], model.ids[r.rhs], model.join(r.lhs, r.rhs, r.freq)) for r in stored]
+    model.replaced = [r.replaced for r in stored]
+    saved = len(stored)
+
+    def save(all_of_them: bool = False) -> None:
+        nonlocal saved
+        due = len(model.merges) - saved
+        if folder and (due >= STORE_EVERY or all_of_them and (due or not saved)):
+            (model.merges_frame(spark, saved).coalesce(1)
+             .write.mode("append").parquet(f"{folder}/merges"))
+            saved = len(model.merges)
+
+    def finished() -> bool:
+        return (len(model.tokens) >= vocab_size
+                or stop_after is not None and len(model.merges) >= stop_after)
+
+    take = FIRST_PAIRS
+    while not finished():
+        words = _merged_words(words, done).checkpoint()
+        pairs = _top_pairs(words, take + 1)
+        pieces, taken = _pieces(words, pairs, take)
+        floor = pairs[taken] if taken < len(pairs) else None
+        done = _merge_pieces(pieces, floor, model, max(1, min_frequency), finished, save)
+        if floor is None or not done:
             break
-    if stale is not None:
-        stale.unpersist()
-    words.unpersist()
-    return BpeModel(state.tokens, len(special_tokens), state.merges)
-
-
-#: Candidates fetched for a round that merges on the driver.
-LOCAL_TOP_K = 16_384
-
-#: A round merges on the driver only when the words holding its candidate
-#: pairs are at most this many, with at most this many symbols in all.
-MAX_LOCAL_WORDS = 200_000
-MAX_LOCAL_SYMBOLS = 4_000_000
-#: Training runs entirely on the driver, one merge at a time, when the whole
-#: table of distinct words is at most this size.
-MAX_WHOLE_WORDS = MAX_LOCAL_WORDS
-MAX_WHOLE_SYMBOLS = MAX_LOCAL_SYMBOLS
-
-
-class _State:
-    """The growing vocabulary and merge list, kept on the driver (bounded by
-    the target size)."""
-
-    def __init__(self, tokens: list[str], vocab_size: int, min_frequency: int):
-        self.tokens = tokens
-        self.token_ids = {t: i for i, t in enumerate(tokens)}
-        self.vocab_size = vocab_size
-        self.min_frequency = min_frequency
-        self.merges: list[tuple[str, str, int]] = []
-        self.exhausted = False
-
-    def full(self) -> bool:
-        return len(self.tokens) >= self.vocab_size
-
-    def too_rare(self, freq: int) -> bool:
-        if freq < 1 or freq < self.min_frequency:
-            self.exhausted = True
-            return True
-        return False
-
-    def add_merge(self, left: int, right: int, freq: int) -> tuple[int, bool]:
-        """Records a merge; returns (id of the joined token, whether it existed)."""
-        joined = self.tokens[left] + self.tokens[right]
-        existing = self.token_ids.get(joined)
-        if existing is None:
-            new_id = len(self.tokens)
-            self.tokens.append(joined)
-            self.token_ids[joined] = new_id
-        else:
-            new_id = existing
-        self.merges.append((self.tokens[left], self.tokens[right], freq))
-        return new_id, existing is not None
-
-    def accept_batch(self, candidates: list[tuple[str, int]]) -> list[tuple[str, str]]:
-        """The prefix of ``candidates`` that can be merged together (module rules)."""
-        accepted: list[tuple[str, str]] = []
-        lefts: set[int] = set()
-        rights: set[int] = set()
-        for pair, freq in candidates:
-            if self.too_rare(freq):
-                break
-            left, right = char_id(pair[0]), char_id(pair[1])
-            if left in rights or right in lefts:
-                break
-            new_id, existed = self.add_merge(left, right, freq)
-            accepted.append((pair, id_char(new_id)))
-            lefts.add(left)
-            rights.add(right)
-            if left == right or existed or self.full():
-                break
-        return accepted
-
-
-def _local_round(spark, words: DataFrame, candidates, k, state: _State):
-    """Merges one at a time on the driver over the words holding the candidates.
-
-    Every occurrence of a candidate pair lies in those words, and so does
-    every pair a merge creates, so their counts there are global counts.
-    Any other pair ranked below the k-th candidate and can only lose
-    occurrences, so merging stays exact while the best known pair outranks
-    the k-th candidate. Returns None when the words are too many to fetch.
-    """
-    total = sum(f for _, f in candidates)
-    if total > MAX_LOCAL_WORDS:
-        return None
-    wanted = F.array(*[F.lit(p) for p, _ in candidates])
-    n = F.char_length("syms")
-    own_pairs = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                            lambda i: F.substring("syms", i, 2))
-    holds = F.arrays_overlap(own_pairs, wanted)
-    held = words.where(holds)
-    size = held.agg(F.count(F.lit(1)).alias("n"), F.sum(n).alias("chars")).first()
-    if size.n > MAX_LOCAL_WORDS or (size.chars or 0) > MAX_LOCAL_SYMBOLS:
-        return None
-    rows = [(r.freq, [char_id(c) for c in r.syms]) for r in held.collect()]
-    if len(candidates) < k:
-        floor = None
-    else:
-        last_pair, last_freq = candidates[-1]
-        floor = (last_freq, -char_id(last_pair[0]), -char_id(last_pair[1]))
-    before = len(state.merges)
-    _merge_locally(rows, floor, state)
-    progressed = len(state.merges) > before
-    merged = [(f, "".join(id_char(s) for s in syms)) for f, syms in rows if len(syms) > 1]
-    schema = "freq long, syms string"
-    rest = words.where(~holds)
-    return rest.unionByName(spark.createDataFrame(merged, schema)), progressed
-
-
-def _merge_locally(rows, floor, state: _State, complete: bool = False) -> None:
-    """Sequential BPE merges over ``rows`` ([freq, symbol ids]) while exact.
-
-    ``complete`` says ``rows`` are all the words, so a merge whose joined
-    string is already a token does not end the run: no other word can hold
-    pairs of that token. A merge only changes the pairs touching its sites,
-    so only those counts are updated.
+        take = 2 * taken
+        save(all_of_them=True)
+    save(all_of_them=True)
+    return model
+
+
+def _stored_merges(spark, folder: str | None) -> list:
+    if not folder:
+        return []
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/merges")
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return []
+    return spark.read.schema(MERGES_SCHEMA).parquet(f"{folder}/merges").orderBy("rank").collect()
+
+
+# Words and pieces are tables of freq and syms, the symbol ids in order.
+_WORDS = "freq long, syms array<int>"
+_NAMES = ["freq", "syms"]
+
+
+def _spelled(batch: pa.RecordBatch, points: np.ndarray, first_id: int) -> pa.RecordBatch:
+    """Words as the ids of their characters; ``points`` are the alphabet's code points."""
+    words = batch.column("word").to_pylist()
+    text = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    ids = (np.searchsorted(points, text) + first_id).astype(np.int32)
+    offsets = np.cumsum([0, *map(len, words)], dtype=np.int32)
+    return pa.RecordBatch.from_arrays(
+        [batch.column("freq"), pa.ListArray.from_arrays(offsets, ids)], names=_NAMES)
+
+
+def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """freq and length per word; symbols, and the pair each starts (-1 at a word's end)."""
+    syms = batch.column("syms")
+    lengths = np.diff(np.asarray(syms.offsets))
+    ids = np.asarray(syms.flatten()).astype(np.int64)
+    pairs = np.full(len(ids), -1)
+    pairs[:-1] = ids[:-1] << 32 | ids[1:]
+    pairs[np.cumsum(lengths) - 1] = -1
+    return np.asarray(batch.column("freq")), lengths, ids, pairs
+
+
+def _top_pairs(words: DataFrame, k: int) -> list[tuple[int, Pair]]:
+    """The ``k`` most frequent pairs with their counts, best first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            freq, lengths, _, pairs = _symbols(batch)
+            inside = pairs >= 0
+            found, which = np.unique(pairs[inside], return_inverse=True)
+            sums = np.zeros(len(found), np.int64)
+            np.add.at(sums, which, np.repeat(freq, lengths)[inside])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums)],
+                                             names=["pair", "freq"])
+
+    top = (words.mapInArrow(count, "pair long, freq long")
+           .groupBy("pair").agg(F.sum("freq").alias("freq"))
+           .orderBy(F.desc("freq"), "pair").limit(k).toArrow())
+    return [(n, (p >> 32, p & 0xFFFFFFFF))
+            for n, p in zip(top["freq"].to_pylist(), top["pair"].to_pylist())]
+
+
+def _pieces(words: DataFrame, pairs: list[tuple[int, Pair]],
+            take: int) -> tuple[list[tuple[int, list[int]]], int]:
+    """Summed runs of the first pairs, and how many pairs were taken."""
+    taken = min(take, len(pairs))
+    while True:
+        chosen = np.sort(np.array([a << 32 | b for _, (a, b) in pairs[:taken]], np.int64))
+        runs = (words.mapInArrow(lambda batches: (_runs(b, chosen) for b in batches
+                                                  if b.num_rows), _WORDS)
+                .groupBy("syms").agg(F.sum("freq").alias("freq")).persist())
+        try:
+            size = runs.agg(F.sum(F.size("syms"))).first()[0] or 0
+            if size <= PIECE_SYMBOLS or taken == 1:
+                table = runs.toArrow()
+                return list(zip(table["freq"].to_pylist(), table["syms"].to_pylist())), taken
+        finally:
+            runs.unpersist()
+        taken = max(1, min(taken // 2, taken * PIECE_SYMBOLS // size))
+
+
+def _runs(batch: pa.RecordBatch, chosen: np.ndarray) -> pa.RecordBatch:
+    """The longest runs of symbols in which every adjacent pair is one of ``chosen``."""
+    freq, lengths, ids, pairs = _symbols(batch)
+    edges = np.diff(np.concatenate([[0], np.isin(pairs, chosen).astype(np.int8), [0]]))
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + 1
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    index = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    syms = pa.ListArray.from_arrays(offsets.astype(np.int32), ids[index].astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(np.repeat(freq, lengths)[starts]), syms],
+                                      names=_NAMES)
+
+
+def _merge_pieces(rows: list[tuple[int, list[int]]], floor: tuple[int, Pair] | None,
+                  model: BpeModel, min_frequency: int, finished: Callable[[], bool],
+                  save: Callable[[], None]) -> list[Merge]:
+    """Merges pair after pair in ``rows``, while exact; returns (left, right, joined) ids.
+
+    ``floor`` is the best pair that was not chosen, None if all were.
     """
-    counts: dict[tuple[int, int], int] = {}
-    where: dict[tuple[int, int], set[int]] = {}
-    for w, (freq, syms) in enumerate(rows):
+    counts: dict[Pair, int] = {}
+    where: dict[Pair, set[int]] = {}
+    beside: dict[int, set[Pair]] = {}
+
+    def add(pair: Pair, freq: int, row: int) -> None:
+        if pair not in counts:
+            counts[pair] = 0
+            where[pair] = set()
+            for symbol in pair:
+                beside.setdefault(symbol, set()).add(pair)
+        counts[pair] += freq
+        where[pair].add(row)
+
+    for row, (freq, syms) in enumerate(rows):
         for pair in zip(syms, syms[1:]):
-            counts[pair] = counts.get(pair, 0) + freq
-            where.setdefault(pair, set()).add(w)
-    heap = [(-c, a, b) for (a, b), c in counts.items()]
+            add(pair, freq, row)
+    chosen = frozenset(counts)
+    # The symbols that a token made in this round began and ended with before it.
+    firsts: dict[int, frozenset[int]] = {}
+    lasts: dict[int, frozenset[int]] = {}
+    widest = 1
+
+    def most(pair: Pair) -> int:
+        """The count of ``pair`` in the pieces and, at most, across their edges."""
+        count = counts.get(pair, 0)
+        if floor is None or widest == 1 or not count:
+            return count
+        ends = lasts.get(pair[0], frozenset((pair[0],)))
+        begins = firsts.get(pair[1], frozenset((pair[1],)))
+        if len(ends) * len(begins) == 1:
+            return count
+        return count + floor[0] * sum((a, b) not in chosen for a in ends for b in begins)
+
+    heap = [(-n, pair) for pair, n in counts.items()]
     heapq.heapify(heap)
-    while heap and not state.full():
-        neg, a, b = heapq.heappop(heap)
-        current = counts.get((a, b), 0)
-        if current != -neg:
-            if current > 0:
-                heapq.heappush(heap, (-current, a, b))
+    made: list[Merge] = []
+    while heap and not finished():
+        negative, pair = heapq.heappop(heap)
+        bound = most(pair)
+        if bound != -negative:
+            if 0 < bound < -negative:
+                heapq.heappush(heap, (-bound, pair))
             continue
-        if floor is not None and (current, -a, -b) <= floor:
+        freq = counts[pair]
+        if freq < min_frequency or bound > freq:
             break
-        if state.too_rare(current):
+        if floor is not None and (freq <= floor[0] * widest if widest > 1
+                                  else (-freq, pair) > (-floor[0], floor[1])):
             break
-        new_id, existed = state.add_merge(a, b, current)
-        touched: set[tuple[int, int]] = set()
-        for w in where.pop((a, b), ()):
-            freq, syms = rows[w]
-            merged = _merge_word(syms, a, b, new_id)
-            if merged is None:
+        left, right = pair
+        size = len(model.tokens)
+        joined = model.join(model.tokens[left], model.tokens[right], freq)
+        made.append((left, right, joined))
+        grown: set[Pair] = set()
+        holding, where[pair] = where[pair], set()
+        for row in holding:
+            row_freq, syms = rows[row]
+            out, sites = merge_word(syms, left, right, joined)
+            if not sites:
                 continue
-            out, sites = merged
-            n_old, n_new = len(syms), len(out)
-            old_at: set[int] = set()
-            new_at: set[int] = set()
-            for i, j in sites:
-                old_at.update((i - 1, i, i + 1))
-                new_at.update((j - 1, j))
-            for k in old_at:
-                if 0 <= k < n_old - 1:
-                    counts[(syms[k], syms[k + 1])] -= freq
-            for k in new_at:
-                if 0 <= k < n_new - 1:
-                    pair = (out[k], out[k + 1])
-                    counts[pair] = counts.get(pair, 0) + freq
-                    where.setdefault(pair, set()).add(w)
-                    touched.add(pair)
-            rows[w] = (freq, out)
-        counts.pop((a, b), None)
-        for pair in touched:
-            c = counts.get(pair, 0)
-            if c > 0:
-                heapq.heappush(heap, (-c, pair[0], pair[1]))
-        if existed and not complete:
-            break
-
-
-def _merge_word(syms: list[int], a: int, b: int, new_id: int):
-    """``syms`` with each (a, b), left to right without overlap, as ``new_id``,
-    and the (old index, new index) of each merge; None when the pair does not
-    occur."""
+            model.replaced[-1] += row_freq * len(sites)
+            for k in {k for i, _ in sites for k in (i - 1, i, i + 1) if 0 <= k < len(syms) - 1}:
+                counts[syms[k], syms[k + 1]] -= row_freq
+            for k in {k for _, j in sites for k in (j - 1, j) if 0 <= k < len(out) - 1}:
+                add((out[k], out[k + 1]), row_freq, row)
+                grown.add((out[k], out[k + 1]))
+            rows[row] = row_freq, out
+        if floor is not None:
+            begins = firsts.get(left, frozenset((left,)))
+            ends = lasts.get(right, frozenset((right,)))
+            if joined < size:
+                begins |= firsts.get(joined, frozenset((joined,)))
+                ends |= lasts.get(joined, frozenset((joined,)))
+            firsts[joined], lasts[joined] = begins, ends
+            if len(begins) > 1 or len(ends) > 1:
+                widest = max(map(len, firsts.values())) * max(map(len, lasts.values()))
+                grown |= beside.get(joined, set())
+        for new in grown:
+            if counts[new] > 0:
+                heapq.heappush(heap, (-most(new), new))
+        save()
+    return made
+
+
+def merge_word(syms: list[int], left: int, right: int,
+               joined: int) -> tuple[list[int], list[tuple[int, int]]]:
+    """``syms`` with each (left, right) as ``joined``, left to right without overlap.
+
+    Also returns the index of each merge before and after.
+    """
     out: list[int] = []
     sites: list[tuple[int, int]] = []
-    start = 0
-    i = 0
-    last = len(syms) - 1
+    start = i = 0
     while True:
         try:
-            i = syms.index(a, i, last)
+            i = syms.index(left, i, len(syms) - 1)
         except ValueError:
-            break
-        if syms[i + 1] == b:
-            out.extend(syms[start:i])
+            return out + syms[start:], sites
+        if syms[i + 1] == right:
+            out += syms[start:i]
             sites.append((i, len(out)))
-            out.append(new_id)
-            i += 2
-            start = i
+            out.append(joined)
+            start = i = i + 2
         else:
             i += 1
-    if not sites:
-        return None
-    out.extend(syms[start:])
-    return out, sites
+
+
+def _merged_words(words: DataFrame, merges: list[Merge]) -> DataFrame:
+    """``words`` after ``merges``, made in order; words of one symbol are done and leave."""
+    if not merges:
+        return words
+    numbers: dict[Pair, list[int]] = {}
+    for number, (left, right, _) in enumerate(merges):
+        numbers.setdefault((left, right), []).append(number)
+
+    def merged(syms: list[int]) -> list[int]:
+        due = [n for pair in set(zip(syms, syms[1:])) for n in numbers.get(pair, ())]
+        heapq.heapify(due)
+        last = -1
+        while due:
+            number = heapq.heappop(due)
+            if number == last:
+                continue
+            last = number
+            syms, sites = merge_word(syms, *merges[number])
+            for _, j in sites:
+                for k in (j - 1, j):
+                    if 0 <= k < len(syms) - 1:
+                        for n in numbers.get((syms[k], syms[k + 1]), ()):
+                            if n > last:
+                                heapq.heappush(due, n)
+        return syms
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            syms = pa.array(map(merged, batch.column("syms").to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("freq"), syms], names=_NAMES)
+
+    return words.mapInArrow(run, _WORDS).where(F.size("syms") > 1)

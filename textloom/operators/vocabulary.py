@@ -5,10 +5,8 @@ never on the raw corpus twice. Every count is a grouped sum with partial
 (map-side) aggregation, so a word or pair that makes up a large share of
 the corpus is summed inside each task before the shuffle.
 
-Symbol sequences are held as strings with one code point per symbol id
-(:func:`id_char`), so pair extraction, (left id, right id) ordering and
-merging are native string functions: code-point order of a two-symbol
-string is exactly the order of its (left id, right id).
+Characters are numbered in code-point order, so the order of two-character
+strings is the order of their (left id, right id).
 """
 
 from __future__ import annotations
@@ -20,29 +18,6 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import DEFAULT_SPECIAL_TOKENS, characters, words
 
-#: Largest symbol id that has a code point (U+0001 up, surrogates skipped).
-MAX_ALPHABET = 1_112_063
-
-_SURROGATES = 0xD800
-_SURROGATE_SPAN = 0x800
-
-
-def id_char(token_id: int) -> str:
-    """The code point standing for a symbol id: id + 1, surrogates skipped.
-
-    U+0000 is avoided because ``translate`` reads it as "delete".
-    """
-    if token_id < 0 or token_id >= MAX_ALPHABET:
-        raise ValueError(f"symbol id {token_id} out of range")
-    cp = token_id + 1
-    return chr(cp if cp < _SURROGATES else cp + _SURROGATE_SPAN)
-
-
-def char_id(ch: str) -> int:
-    """Inverse of :func:`id_char`."""
-    cp = ord(ch)
-    return (cp if cp < _SURROGATES else cp - _SURROGATE_SPAN) - 1
-
 
 def pre_tokenize(df: DataFrame, text_col: str = "text",
                  keys: Sequence[str] = ("file", "line_no")) -> DataFrame:
@@ -91,15 +66,15 @@ def base_vocabulary(counts: DataFrame,
     return specials.unionByName(chars)
 
 
-def symbol_pairs(symbols: DataFrame, syms_col: str = "syms") -> DataFrame:
-    """pair (two code points), freq: adjacent symbol pairs weighted by freq.
+def symbol_pairs(counts: DataFrame) -> DataFrame:
+    """pair (two characters), freq: adjacent characters of the words, weighted by freq.
 
-    Overlaps count ('aaa' holds (a, a) twice); one-symbol words give none.
+    Overlaps count ('aaa' holds (a, a) twice); one-character words give none.
     """
-    n = F.char_length(syms_col)
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                        lambda i: F.substring(F.col(syms_col), i, 2))
-    return (symbols.where(n > 1)
+    chars = characters("word")
+    n = F.greatest(F.size(chars) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(chars, F.lit(1), n), F.slice(chars, F.lit(2), n), F.concat)
+    return (counts.where(F.char_length("word") > 1)
             .select(F.explode(pairs).alias("pair"), "freq")
             .groupBy("pair").agg(F.sum("freq").cast("long").alias("freq")))
 
@@ -108,28 +83,3 @@ def top_pairs(pairs: DataFrame, k: int) -> list[tuple[str, int]]:
     """The ``k`` most frequent pairs, ties by (left id, right id); a distributed top-k."""
     rows = pairs.orderBy(F.desc("freq"), F.asc("pair")).limit(k).collect()
     return [(r.pair, int(r.freq)) for r in rows]
-
-
-def encode_symbols(counts: DataFrame, chars: Sequence[str], first_id: int,
-                   out_col: str = "syms") -> DataFrame:
-    """Adds ``out_col``: each word as a string of symbol-id code points.
-
-    ``chars`` are the alphabet in id order starting at ``first_id``.
-    """
-    if len(chars) > MAX_ALPHABET:
-        raise ValueError("alphabet larger than Unicode")
-    ids = "".join(id_char(first_id + i) for i in range(len(chars)))
-    return counts.withColumn(out_col, F.translate("word", "".join(chars), ids))
-
-
-def merge_pairs(syms: str, merges: Sequence[tuple[str, str]]) -> object:
-    """Column replacing each two-symbol ``pair`` with its one-symbol result.
-
-    Replacement runs left to right without overlap. The pairs of one round
-    never chain (no pair's left symbol is another's right symbol), so
-    applying them one after another equals one left-to-right pass.
-    """
-    col = F.col(syms)
-    for pair, merged in merges:
-        col = F.replace(col, F.lit(pair), F.lit(merged))
-    return col

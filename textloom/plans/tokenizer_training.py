@@ -60,14 +60,9 @@ def base_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return V.base_vocabulary(line_word_counts(spark, root), DEFAULT_SPECIAL_TOKENS)
 
 
-def _char_pairs(counts: DataFrame) -> DataFrame:
-    """pair, freq of adjacent characters: a word's characters are its first symbols."""
-    return V.symbol_pairs(counts.withColumnRenamed("word", "syms"))
-
-
 def symbol_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Adjacent character pairs inside words, weighted by word frequency: lhs, rhs, freq."""
-    pairs = _char_pairs(line_word_counts(spark, root))
+    pairs = V.symbol_pairs(line_word_counts(spark, root))
     return pairs.select(F.substring("pair", 1, 1).alias("lhs"),
                         F.substring("pair", 2, 1).alias("rhs"), "freq")
 
@@ -79,7 +74,7 @@ def top_symbol_pairs(spark: SparkSession, root: str, k: int = TOP_PAIRS) -> Data
     pair string orders by (left id, right id). ``limit`` after ``orderBy``
     is a distributed top-k; only k rows are numbered.
     """
-    pairs = _char_pairs(line_word_counts(spark, root))
+    pairs = V.symbol_pairs(line_word_counts(spark, root))
     top = pairs.orderBy(F.desc("freq"), F.asc("pair")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("freq"), F.asc("pair"))).cast("int"))
@@ -95,7 +90,7 @@ def apply_merge_round(spark: SparkSession, root: str) -> DataFrame:
     pair over a single character does exactly that scan.
     """
     counts = line_word_counts(spark, root)
-    best = V.top_pairs(_char_pairs(counts), 1)
+    best = V.top_pairs(V.symbol_pairs(counts), 1)
     if best:
         pattern = r"\Q" + best[0][0].replace(r"\E", r"\E\\E\Q") + r"\E|(?s)."
     else:
@@ -104,48 +99,87 @@ def apply_merge_round(spark: SparkSession, root: str) -> DataFrame:
                          F.regexp_extract_all("word", F.lit(pattern), F.lit(0)).alias("symbols"))
 
 
-def learn_line_tokenizer(spark: SparkSession, root: str,
-                         vocab_size: int = VOCAB_SIZE) -> BpeModel:
-    """BPE model learned from the training lines."""
-    return train_bpe(line_word_counts(spark, root), vocab_size=vocab_size,
-                     special_tokens=DEFAULT_SPECIAL_TOKENS)
-
+def learn_tokenizer(counts: DataFrame, folder: str) -> BpeModel:
+    """Learns a tokenizer from ``word, freq`` and stores it as ``<folder>/vocab`` and ``/merges``.
 
-def save_model(spark: SparkSession, model: BpeModel, folder: str) -> Tokenizer:
-    """Writes the vocabulary and ranked merge tables; returns the stored tokenizer."""
-    model.vocab_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{folder}/vocab")
-    model.merges_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{folder}/merges")
-    return Tokenizer.load(spark, folder)
+    :meth:`Tokenizer.load` reads that folder. Training that was stopped goes on
+    after the last merge stored there.
+    """
+    model = train_bpe(counts, vocab_size=VOCAB_SIZE, special_tokens=DEFAULT_SPECIAL_TOKENS,
+                      folder=folder)
+    model.vocab_frame(counts.sparkSession).coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/vocab")
+    return model
 
 
-def text_files_to_bpe_tokenizer(spark: SparkSession, root: str) -> DataFrame:
+def text_files_to_bpe_tokenizer(spark: SparkSession, root: str,
+                                folder: str | None = None) -> DataFrame:
     """Learns a tokenizer from the training lines; returns its stored vocabulary.
 
-    The vocabulary and the merge table (with pair frequencies) are written
-    under a new folder of the checkpoint area; that folder is a tokenizer
-    artifact :meth:`Tokenizer.load` reads and encoding accepts.
+    ``folder`` takes the tokenizer, or a new one under the checkpoint folder. A
+    later call with the same folder goes on where an earlier one stopped.
     """
-    model = learn_line_tokenizer(spark, root)
-    tok = save_model(spark, model, job_folder(spark, "line-tokenizer"))
-    return tok.vocab
+    folder = folder or job_folder(spark, "line-tokenizer")
+    learn_tokenizer(line_word_counts(spark, root), folder)
+    return Tokenizer.load(spark, folder).vocab
 
 
-def learned_merges(spark: SparkSession, root: str) -> DataFrame:
-    """The ranked merge list learned from the training lines: rank, lhs, rhs, freq."""
-    model = learn_line_tokenizer(spark, root)
-    folder = job_folder(spark, "line-tokenizer")
-    save_model(spark, model, folder)
-    return spark.read.parquet(f"{folder}/merges")
+def learned_merges(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The ranked merge list learned from the training lines: rank, lhs, rhs, freq.
+
+    ``folder`` as in :func:`text_files_to_bpe_tokenizer`.
+    """
+    folder = folder or job_folder(spark, "line-tokenizer")
+    learn_tokenizer(line_word_counts(spark, root), folder)
+    return spark.read.parquet(f"{folder}/merges").select("rank", "lhs", "rhs", "freq")
+
+
+def resume_tokenizer_training(spark: SparkSession, root: str, folder: str | None = None,
+                              stop_after: int = 1_000) -> DataFrame:
+    """Stops training after ``stop_after`` merges, starts it again and returns all merges.
+
+    Shows that a restart loses, repeats and renumbers nothing: the result is
+    that of :func:`learned_merges`.
+    """
+    folder = folder or job_folder(spark, "line-tokenizer")
+    train_bpe(line_word_counts(spark, root), vocab_size=VOCAB_SIZE,
+              special_tokens=DEFAULT_SPECIAL_TOKENS, folder=folder, stop_after=stop_after)
+    return learned_merges(spark, root, folder)
+
+
+def vocabulary_size_curve(spark: SparkSession, root: str, step: int = 1_000) -> DataFrame:
+    """Tokens that the training text takes at each vocabulary size.
+
+    One row before any merge, one at each multiple of ``step`` entries and one at
+    the final size: vocab_size, merges, tokens, chars_per_token (null without text).
+    A merge shortens the text by the number of pairs it joins, so one training
+    gives every row.
+    """
+    counts = line_word_counts(spark, root)
+    model = learn_tokenizer(counts, job_folder(spark, "line-tokenizer"))
+    chars = counts.agg(F.sum(F.char_length("word") * F.col("freq"))).first()[0] or 0
+    known = {lhs + rhs for lhs, rhs, _ in model.merges}
+    size, tokens = len(model.tokens) - len(known), chars
+    rows = [(size, 0, tokens)]
+    for made, ((lhs, rhs, _), replaced) in enumerate(zip(model.merges, model.replaced), 1):
+        tokens -= replaced
+        if lhs + rhs in known:
+            known.remove(lhs + rhs)
+            size += 1
+            if size % step == 0 or not known:
+                rows.append((size, made, tokens))
+    return spark.createDataFrame(
+        [(*row, chars / row[2] if row[2] else None) for row in rows],
+        "vocab_size int, merges int, tokens long, chars_per_token double")
 
 
 def train_bpe_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Learns a tokenizer from the pretraining documents' text; returns its vocabulary."""
     docs = (tables.web_docs(spark, root).where(F.col("content").isNotNull())
             .select(*DOC_KEYS, "content").dropDuplicates(DOC_KEYS))
-    model = train_bpe(V.text_word_counts(docs, "content"), vocab_size=VOCAB_SIZE,
-                      special_tokens=DEFAULT_SPECIAL_TOKENS)
-    tok = save_model(spark, model, job_folder(spark, "document-tokenizer"))
-    return tok.vocab
+    folder = job_folder(spark, "document-tokenizer")
+    learn_tokenizer(V.text_word_counts(docs, "content"), folder)
+    return Tokenizer.load(spark, folder).vocab
 
 
 def encode_with_learned_tokenizer(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +188,9 @@ def encode_with_learned_tokenizer(spark: SparkSession, root: str) -> DataFrame:
     One row per document: shard, row_in_shard, n_tokens (no EOS added) and
     n_dropped (characters outside the learned alphabet).
     """
-    model = learn_line_tokenizer(spark, root)
-    tok = save_model(spark, model, job_folder(spark, "line-tokenizer"))
+    folder = job_folder(spark, "line-tokenizer")
+    learn_tokenizer(line_word_counts(spark, root), folder)
+    tok = Tokenizer.load(spark, folder)
     docs = (tables.web_docs(spark, root).where(F.col("content").isNotNull())
             .select(*DOC_KEYS, tok.encode_counting_drops("content").alias("enc")))
     return (docs.select(*DOC_KEYS, F.size("enc.input_ids").alias("n_tokens"),
