@@ -92,7 +92,8 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, pa.Array
     return df.mapInArrow(run, schema)
 
 
-def stream_windows(seqs: DataFrame, ids_col: str, start_col: str, length: int) -> DataFrame:
+def stream_windows(seqs: DataFrame, ids_col: str, start_col: str, length: int,
+                   keep_last: bool = False) -> DataFrame:
     """Cuts a concatenated token stream into next-token training windows.
 
     ``seqs`` holds one row per piece of the stream: its token array
@@ -100,7 +101,8 @@ def stream_windows(seqs: DataFrame, ids_col: str, start_col: str, length: int) -
     Window ``w`` reads stream positions ``w*length`` up to ``w*length+length``:
     ``input_ids`` are those tokens and ``target_ids`` the same positions
     shifted by one. The stream's last token is a target only, so the final
-    window may be shorter; no token is dropped.
+    window may be shorter; no token is dropped. With ``keep_last`` it is an
+    input too, whose target is null.
 
     Each piece sends only the slice it contributes to each window it touches,
     so the shuffle carries arrays, not one row per token, and a window group
@@ -125,6 +127,11 @@ def stream_windows(seqs: DataFrame, ids_col: str, start_col: str, length: int) -
     joined = pieces.groupBy("window_id").agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("piece_start", "piece"))),
                               lambda p: p["piece"])).alias("_tokens"))
+    if keep_last:
+        # Only the stream's last window lacks the token after its end.
+        joined = joined.withColumn("_tokens", F.when(
+            F.size("_tokens") <= length, F.array_append("_tokens", F.lit(None).cast("int")))
+            .otherwise(F.col("_tokens")))
     n = F.size("_tokens")
     return (joined.where(n > 1)
             .select("window_id", (F.col("window_id") * span).alias("start_pos"),

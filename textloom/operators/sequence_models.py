@@ -3,8 +3,8 @@
 Sequences are independent, so inference is narrow: each task reads its
 sequences, looks their ids up in the embedding table and runs the model
 with NumPy, with no shuffle. The embedding table and the model weights are
-broadcast after a size check; a table beyond the limit is served by a join
-instead (:func:`embed_tokens`).
+broadcast after a size check; vectors of a table beyond the limit are joined
+to the tokens instead (:func:`embed_tokens`).
 """
 
 from __future__ import annotations
@@ -151,9 +151,6 @@ _OUT_MEAN = T.StructType([
 
 
 def _broadcast_table(table: DataFrame, vector_col: str):
-    if not table_fits_broadcast(table, vector_col):
-        raise ValueError("embedding table exceeds the broadcast limit; "
-                         "use embed_tokens for a join-based lookup")
     rows = table.select("token_id", vector_col).collect()
     if not rows:
         raise ValueError("empty embedding table")
@@ -175,6 +172,15 @@ def _lookup(ids_arr: np.ndarray, known: np.ndarray, mat: np.ndarray,
     return mat[rows]
 
 
+def with_vectors(seqs: DataFrame, table: DataFrame, vector_col: str = "vector") -> DataFrame:
+    """Adds ``vectors``, those of a sequence's ids in order, by a join; seq_id is unique."""
+    tokens = seqs.select("seq_id", F.posexplode("input_ids").alias("pos", "token_id"))
+    found = embed_tokens(tokens, table, vector_col=vector_col).groupBy("seq_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "token_id", "embedding"))).alias("_rows"))
+    return found.select("seq_id", F.col("_rows.token_id").alias("input_ids"),
+                        F.col("_rows.embedding").alias("vectors"))
+
+
 def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "tokens",
                        vector_col: str = "vector",
                        max_length: int | None = MAX_LENGTH,
@@ -187,18 +193,25 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
     input embedding (no model). A sequence longer than ``max_length`` fails
     the job. Results leave a task in batches of about ``output_values`` numbers.
     """
-    shared = _broadcast_table(table, vector_col)
+    if table_fits_broadcast(table, vector_col):
+        shared = _broadcast_table(table, vector_col)
+        seqs = seqs.select("seq_id", "input_ids", F.lit(None).alias("vectors"))
+    else:
+        ship_package(table.sparkSession)
+        shared = None
+        seqs = with_vectors(seqs, table, vector_col)
     schema = {"tokens": _OUT_ROWS, "last": _OUT_LAST, "mean": _OUT_MEAN}[output]
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, mat = shared.value
-        order = np.argsort(known, kind="stable")
+        if shared:
+            known, mat = shared.value
+            order = np.argsort(known, kind="stable")
         dtype = np.float64 if output == "mean" else np.float32
         for batch in batches:
             seq_ids = batch.column("seq_id").to_pylist()
             id_lists = batch.column("input_ids").to_pylist()
             out_ids, out_pos, out_vecs = [], [], []
-            for sid, ids in zip(seq_ids, id_lists):
+            for sid, ids, vectors in zip(seq_ids, id_lists, batch.column("vectors")):
                 if ids is None:
                     continue
                 if max_length is not None and len(ids) > max_length:
@@ -206,10 +219,11 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
                                      f"max_length {max_length}")
                 if not ids:
                     continue
-                if len(out_vecs) * mat.shape[1] >= output_values:
+                if out_vecs and len(out_vecs) * len(out_vecs[0]) >= output_values:
                     yield _vectors_batch(schema, out_ids, out_pos, out_vecs, dtype)
                     out_ids, out_pos, out_vecs = [], [], []
-                x = _lookup(np.asarray(ids, dtype=np.int64), known, mat, order)
+                x = (_lookup(np.asarray(ids, dtype=np.int64), known, mat, order) if shared
+                     else np.asarray(vectors.as_py(), dtype=np.float64))
                 if output == "mean":
                     out_ids.append(sid)
                     out_pos.append(len(ids))
@@ -226,7 +240,7 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
                     out_vecs.extend(h)
             yield _vectors_batch(schema, out_ids, out_pos, out_vecs, dtype)
 
-    return seqs.select("seq_id", "input_ids").mapInArrow(infer, schema)
+    return seqs.mapInArrow(infer, schema)
 
 
 def _vectors_batch(schema: T.StructType, ids, pos, vecs, dtype) -> pa.RecordBatch:

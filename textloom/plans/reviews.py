@@ -6,6 +6,8 @@ names are compared after trimming white space and lower-casing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -190,7 +192,13 @@ def store_padded_batches(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------
 # Classifier
 
-def classifier_pipeline(vocabulary: int) -> Pipeline:
+#: Weight of the squared coefficients in the classifier's loss.
+PENALTY = 0.02
+#: Weights that tuning tries.
+PENALTIES = (0.002, 0.02, 0.1, 0.5)
+
+
+def classifier_pipeline(vocabulary: int, penalty: float = PENALTY) -> Pipeline:
     """Bag of token ids weighted by inverse document frequency, then logistic regression.
 
     Every one of the tokenizer's ``vocabulary`` ids that occurs is a feature.
@@ -199,7 +207,7 @@ def classifier_pipeline(vocabulary: int) -> Pipeline:
         CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocabulary),
         IDF(inputCol="counts", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                           regParam=0.02, elasticNetParam=0.0, standardization=False),
+                           regParam=penalty, elasticNetParam=0.0, standardization=False),
     ])
 
 
@@ -208,7 +216,8 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def fit_classifier(spark: SparkSession, root: str,
-                   examples: DataFrame | None = None) -> PipelineModel:
+                   examples: DataFrame | None = None,
+                   penalty: float = PENALTY) -> PipelineModel:
     """Fits the pipeline on ``examples``, by default the encoded train split.
 
     The pipeline's stages each pass over the training rows (vocabulary,
@@ -222,7 +231,7 @@ def fit_classifier(spark: SparkSession, root: str,
     features = _features(training).select("label", "tokens").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        return classifier_pipeline(tables.tok_vocab(spark, root).count()).fit(features)
+        return classifier_pipeline(tables.tok_vocab(spark, root).count(), penalty).fit(features)
     finally:
         features.unpersist()
 
@@ -320,6 +329,37 @@ def evaluate_review_classifier(spark: SparkSession, root: str) -> DataFrame:
     return evaluation(predictions(model, encoded_split(spark, root, "test")), "test")
 
 
+def tune_review_classifier(spark: SparkSession, root: str,
+                           penalties: Sequence[float] = PENALTIES) -> DataFrame:
+    """Trains with each penalty, chooses on the validation split, scores the choice on test.
+
+    One row per setting: setting, validation_cross_entropy, validation_accuracy,
+    chosen, test_cross_entropy and test_accuracy (null unless chosen). The lowest
+    validation cross-entropy wins, ties by setting. The chosen model is saved.
+    """
+    folder = job_folder(spark, "tuned-classifier")
+    usable_training_reviews(spark, root).write.parquet(f"{folder}/training")
+    encoded_split(spark, root, "validation").write.parquet(f"{folder}/validation")
+    training, validation = (spark.read.parquet(f"{folder}/{name}")
+                            for name in ("training", "validation"))
+    tried = []
+    for penalty in penalties:
+        model = fit_classifier(spark, root, training, penalty)
+        score = evaluation(predictions(model, validation), "validation").first()
+        loss = score.mean_cross_entropy
+        tried.append((loss is None, loss, f"penalty={penalty}", score.accuracy, model))
+    tried.sort(key=lambda t: t[:3])
+    save_classifier(tried[0][-1], f"{folder}/model")
+    test = evaluation(predictions(tried[0][-1], encoded_split(spark, root, "test")),
+                      "test").first()
+    rows = [(setting, loss, accuracy, i == 0, *((test.mean_cross_entropy, test.accuracy)
+                                                if i == 0 else (None, None)))
+            for i, (_, loss, setting, accuracy, _) in enumerate(tried)]
+    return spark.createDataFrame(
+        rows, "setting string, validation_cross_entropy double, validation_accuracy double,"
+              " chosen boolean, test_cross_entropy double, test_accuracy double")
+
+
 def predict_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Reloads the saved classifier and scores every review with text."""
     folder = save_classifier(fit_classifier(spark, root), job_folder(spark, "review-classifier"))

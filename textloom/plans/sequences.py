@@ -35,7 +35,7 @@ def append_eos_marker(spark: SparkSession, root: str, eos_id: int | None = EOS_I
     return append_eos(seqs, eos_id)
 
 
-def _ended_sequences(spark: SparkSession, root: str) -> DataFrame:
+def ended_sequences(spark: SparkSession, root: str) -> DataFrame:
     seqs = distinct_sequences(spark, root).where(F.col("input_ids").isNotNull())
     return seqs.select("seq_id", eos_terminated("input_ids", EOS_ID).alias("input_ids"))
 
@@ -48,13 +48,13 @@ def sequence_offsets(seqs: DataFrame) -> DataFrame:
 
 def document_start_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Stream start of every EOS-ended sequence: seq_id, n_tokens, start_offset."""
-    return sequence_offsets(_ended_sequences(spark, root)).select(
+    return sequence_offsets(ended_sequences(spark, root)).select(
         "seq_id", "n_tokens", "start_offset")
 
 
 def explode_token_stream(spark: SparkSession, root: str) -> DataFrame:
     """One row per token of the concatenated stream: global_pos, seq_id, pos, token_id."""
-    offsets = sequence_offsets(_ended_sequences(spark, root))
+    offsets = sequence_offsets(ended_sequences(spark, root))
     tokens = offsets.select("seq_id", "start_offset",
                             F.posexplode("input_ids").alias("pos", "token_id"))
     return tokens.select((F.col("start_offset") + F.col("pos")).alias("global_pos"),
@@ -70,7 +70,7 @@ def token_stream_windows(spark: SparkSession, root: str,
     distinct sequence, EOS-ended, in seq_id order, so windows cross document
     boundaries the way a pretraining loop reads them.
     """
-    offsets = sequence_offsets(_ended_sequences(spark, root))
+    offsets = sequence_offsets(ended_sequences(spark, root))
     return stream_windows(offsets, "input_ids", "start_offset", length)
 
 
