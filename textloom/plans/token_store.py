@@ -379,10 +379,10 @@ class EncodedDocTable:
     """A table of encoded documents, one row per doc_id, kept current by merges.
 
     Rows are stored in ``bucket=`` folders by a hash of doc_id. A merge takes
-    the latest version per doc_id among the new rows (a partial ``max``, so
-    a document with many versions costs no skew), compares it with the
-    stored version of the touched buckets only, encodes only inserted or
-    replaced documents, and replaces the touched buckets. The result does
+    the latest version per doc_id among the new rows (a partial ``max`` of the
+    keys, so a document with many versions costs no skew), drops those not
+    newer than the stored version, fetches and encodes the text of the rest
+    only, and replaces the buckets they fall in. The result does
     not depend on the order or batching of merges.
     """
 
@@ -404,36 +404,37 @@ class EncodedDocTable:
 
     def merge(self, updates: DataFrame) -> None:
         eos = require_eos(self.eos_id)
-        latest = (updates.groupBy("doc_id").agg(F.max(F.struct(
-            "written_at", "shard", "row_in_shard", "content")).alias("v"))
-            .select("doc_id", "v.written_at", "v.shard", "v.row_in_shard", "v.content")
-            .withColumn("bucket", self._bucket()))
-        touched = sorted(r.bucket for r in latest.select("bucket").distinct().collect())
+        version = ["written_at", "shard", "row_in_shard"]
+        newer = (updates.groupBy("doc_id").agg(F.max(F.struct(*version)).alias("v"))
+                 .withColumn("bucket", self._bucket()))
+        current = None
+        if path_exists(self.spark, self.path):
+            current = self.spark.read.parquet(self.path)
+            stored = current.select("doc_id", F.struct(*version).alias("stored"))
+            newer = (newer.join(stored, "doc_id", "left")
+                     .where(F.col("stored").isNull() | (F.col("v") > F.col("stored"))))
+        self._version += 1
+        staging = f"{self.folder}/staging-{self._version}"
+        newer.select("doc_id", "v.*", "bucket").write.mode("overwrite").parquet(f"{staging}/newer")
+        newer = self.spark.read.parquet(f"{staging}/newer")
+        touched = sorted(r.bucket for r in newer.select("bucket").distinct().collect())
         if not touched:
             return
-        key = F.struct("written_at", "shard", "row_in_shard")
-        if path_exists(self.spark, self.path):
-            current = self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched))
-            stored = current.select("doc_id", key.alias("stored_key"))
-            newer = (latest.join(stored, "doc_id", "left")
-                     .where(F.col("stored_key").isNull() | (key > F.col("stored_key")))
-                     .drop("stored_key"))
-        else:
-            current = None
-            newer = latest
-        encoded = (newer.select("doc_id", "shard", "row_in_shard", "written_at", "bucket",
-                                self.tokenizer.encode("content").alias("_ids"))
-                   .select("doc_id", "shard", "row_in_shard", "written_at", "bucket",
-                           eos_terminated("_ids", eos).alias("input_ids")))
+        keys = ["doc_id", "shard", "row_in_shard", "written_at", "bucket"]
+        encoded = (updates.join(newer, ["doc_id", *version])
+                   .select(*keys, self.tokenizer.encode("content").alias("_ids"))
+                   .select(*keys, eos_terminated("_ids", eos).alias("input_ids"))
+                   .dropDuplicates(["doc_id"]))
         if current is not None:
-            kept = current.join(newer.select("doc_id"), "doc_id", "left_anti")
+            kept = (current.where(F.col("bucket").isin(touched))
+                    .join(newer.select("doc_id"), "doc_id", "left_anti"))
             encoded = kept.select(*encoded.columns).unionByName(encoded)
         # Stage the new buckets first: the table cannot be read and replaced
         # by the same job.
-        self._version += 1
-        staging = f"{self.folder}/staging-{self._version}"
-        encoded.write.mode("overwrite").parquet(staging)
-        (self.spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
+        encoded.write.mode("overwrite").parquet(f"{staging}/rows")
+        rows = self.spark.read.parquet(f"{staging}/rows")
+        files = 1 + rows.count() // (ROWS_PER_FILE * len(touched))
+        (rows.repartition("bucket", F.pmod(F.hash("doc_id"), F.lit(files))).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
 
     def read(self) -> DataFrame:
