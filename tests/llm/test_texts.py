@@ -40,6 +40,26 @@ def test_benchmark_items_are_found_with_other_numbers(spark):
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def leaks(spark, texts, items):
+    """Document and item numbers of what is found, counted from 0."""
+    docs, benchmark = (spark.createDataFrame(list(enumerate(t)), f"{key} long, text string")
+                       for t, key in ((texts, "doc_id"), (items, "item_id")))
+    return {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()}
+
+
+def test_edited_and_partly_quoted_benchmark_items_are_found(spark):
+    short = "Every morning the old baker sells 4 warm loaves to hungry children near the bridge"
+    long = " ".join(f"{w}{v}" for v in "abcdefghij" for w in ("red", "tree", "sun", "lake", "hill",
+                                                               "road", "bird", "stone"))
+    words = long.split()
+    texts = [short.replace("warm", "warm fresh"), short.replace("4", "4.50"),
+             ITEM.replace("neighbour", "kind neighbour"), ITEM.replace("of them ", ""),
+             "Before. " + " ".join(words[20:50]) + " and after.", " ".join(words[20:32]),
+             " ".join(w for k, w in enumerate(words) if k % 13 != 12)]
+    assert leaks(spark, texts, [short, ITEM, long]) == {
+        (0, 0), (1, 0), (2, 1), (3, 1), (4, 2), (6, 2)}
+
+
 def page(i):
     words = [f"term{(i * 7 + k * 13) % 97}" for k in range(60)]
     return (f"<html><head><title>T{i}</title><script>var a='</p>';</script></head><body>"
