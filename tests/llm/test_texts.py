@@ -60,6 +60,15 @@ def test_edited_and_partly_quoted_benchmark_items_are_found(spark):
         (0, 0), (1, 0), (2, 1), (3, 1), (4, 2), (6, 2)}
 
 
+def test_benchmark_items_are_found_with_other_names_at_sentence_starts(spark):
+    item = "Tom has 5 apples. Tom buys 7 more apples. How many apples does Tom have?"
+    single = "Peter feeds 3 ducks at the pond. Maria feeds 9 more. How many ducks were fed?"
+    texts = [item.replace("Tom", "Anna"), f"He said, {item}", item.lower(),
+             single.replace("Peter", "Olga").replace("Maria", "Hans"),
+             item.replace("Tom", "Anna", 1).replace("does Tom", "does Olga")]
+    assert leaks(spark, texts, [item, single]) == {(0, 0), (1, 0), (2, 0), (3, 1), (4, 0)}
+
+
 def page(i):
     words = [f"term{(i * 7 + k * 13) % 97}" for k in range(60)]
     return (f"<html><head><title>T{i}</title><script>var a='</p>';</script></head><body>"

@@ -59,7 +59,10 @@ def template_words(data: np.ndarray) -> tuple[np.ndarray, ...]:
     Then follow the hash and the first byte of every single word.
 
     A number starts with a digit and may have decimals. A name starts with a capital and a small
-    letter within a sentence. Numbers or names in a row are one placeholder.
+    letter. Numbers or names in a row are one placeholder.
+
+    Any word may open a sentence with a capital. The lowest bit of an own word
+    says that it does, so that such a placeholder can stand for anything.
     """
     # Accented Latin capitals count as small letters, as A-Z do in the hashes.
     accents = np.flatnonzero(data[:-1] == 0xC3) + 1
@@ -81,7 +84,7 @@ def template_words(data: np.ndarray) -> tuple[np.ndarray, ...]:
     follows, then = _byte(data, after), _byte(data, after + 1)
     small = (follows >= 97) & (follows <= 122) | (follows == 0xC3) & (then > 0x9E)
     number = (first >= 48) & (first <= 57)
-    name = capital & small & ~opens
+    name = capital & small
     unit = np.isin(words, _UNIT_HASHES) & np.concatenate([[False], number[:-1]])
     template = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, words)))
     again = np.concatenate([[False], (template[1:] == template[:-1]) & ~opens[1:]])
@@ -90,14 +93,19 @@ def template_words(data: np.ndarray) -> tuple[np.ndarray, ...]:
     held = np.bitwise_xor.reduceat(mix(words + np.arange(len(words), dtype=np.uint64)
                                        - np.repeat(starts, np.diff(np.append(starts, len(words)))
                                                    ).astype(np.uint64)), starts)
+    held = held & ~np.uint64(1) | opens[starts]
     return template[starts], held, firsts[starts], words, firsts
 
 
-def window_hashes(template: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each window and whether at least half of its words are no placeholders."""
+def window_hashes(template: np.ndarray, opens: np.ndarray, size: int
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each window and whether at least half of its words tell something.
+
+    Numbers, units and names within a sentence do not.
+    """
     if len(template) < size:
         return np.empty(0, np.uint64), np.empty(0, bool)
-    literal = np.concatenate([[0], np.cumsum(template > _UNIT)])
+    literal = np.concatenate([[0], np.cumsum((template > _UNIT) | (template == _NAME) & opens)])
     return runs(template, size), 2 * (literal[size:] - literal[:-size]) >= size
 
 
@@ -149,9 +157,10 @@ def _windows(sizes: dict[bool, list[int]] | None, wanted):
                     own = words[word_cuts[i]:word_cuts[i + 1]]
                     if sizes is None and b - a < SHORTEST:
                         continue
-                    for exact, text in ((False, template[a:b]), (True, own)):
+                    for exact, text, opens in ((False, template[a:b], held[a:b] & 1 == 1),
+                                               (True, own, np.ones(len(own), bool))):
                         for size in [_search_size(len(text))] if sizes is None else sizes[exact]:
-                            hashes, telling = window_hashes(text, size)
+                            hashes, telling = window_hashes(text, opens, size)
                             if exact or known is not None:
                                 telling = np.ones(len(hashes), bool)
                             if known is not None:
@@ -200,12 +209,14 @@ class _Match:
     """The words of an item that a document holds at one shift, and their placeholders."""
 
     def __init__(self):
-        self.words, self.bound, self.consistent = 0, {}, True
+        self.words, self.bound, self.consistent, self.verbatim = 0, {}, True, True
 
     def add(self, at: int, size: int, own: list[int], slots: list[int]) -> None:
         self.words |= ((1 << size) - 1) << at
         for mine, other in zip(own, slots, strict=True):
-            self.consistent &= self.bound.setdefault(mine, other) == other
+            self.verbatim &= mine | 1 == other | 1
+            if not mine & 1:
+                self.consistent &= self.bound.setdefault(mine, other | 1) == other | 1
 
     def agrees(self, bound: dict[int, int]) -> bool:
         return all(bound.get(mine, other) == other for mine, other in self.bound.items())
@@ -220,16 +231,18 @@ def _best(matches: dict[int, _Match], span: int, total: int, coverage: float
         if shift in used or not matches[shift].consistent:
             continue
         words, bound = matches[shift].words, dict(matches[shift].bound)
+        verbatim = matches[shift].verbatim
         for away in range(1, near + 1):
             for other in (shift - away, shift + away):
                 match = matches.get(other)
                 if match and match.consistent and match.agrees(bound):
                     words |= match.words
                     bound |= match.bound
+                    verbatim &= match.verbatim
                     used.add(other)
         share = min(1.0, whole_windows(words, span) / total)
         if share >= coverage or run_starts(matches[shift].words, PASSAGE):
-            found = share, all(mine == other for mine, other in bound.items())
+            found = share, verbatim
             best = found if best is None else (max(best[0], share), best[1] or found[1])
     return best
 
