@@ -69,6 +69,13 @@ def test_benchmark_items_are_found_with_other_names_at_sentence_starts(spark):
     assert leaks(spark, texts, [item, single]) == {(0, 0), (1, 0), (2, 0), (3, 1), (4, 0)}
 
 
+def test_benchmark_items_of_numbers_are_found_word_for_word(spark):
+    items = ["Compute 48 + 76 - 12.", "12, 15, 18, 21, 24, 27, 30, 33, 36"]
+    texts = [f"First, some words. {items[0]} Then more.", f"Go on: {items[1]}, and so on.",
+             "Compute 48 + 77 - 12.", "12, 15, 18, 22, 25, 28, 31, 34, 37"]
+    assert leaks(spark, texts, items) == {(0, 0), (1, 1)}
+
+
 def page(i):
     words = [f"term{(i * 7 + k * 13) % 97}" for k in range(60)]
     return (f"<html><head><title>T{i}</title><script>var a='</p>';</script></head><body>"

@@ -27,7 +27,8 @@ from textloom.llm.words import ALPHANUMERIC, mix, runs, text_groups, word_hashes
 #: Words in a window. An item with fewer words is one window; one with up to
 #: twice as many is searched by shorter windows, which fit beside an edit.
 WINDOW = 8
-#: Items with fewer template words are not looked for.
+#: Items with fewer words are not looked for, and those with fewer template
+#: words only word for word.
 SHORTEST = 4
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.5
@@ -155,10 +156,10 @@ def _windows(sizes: dict[bool, list[int]] | None, wanted):
                 for i in range(len(begins)):
                     a, b = cuts[i], cuts[i + 1]
                     own = words[word_cuts[i]:word_cuts[i + 1]]
-                    if sizes is None and b - a < SHORTEST:
-                        continue
                     for exact, text, opens in ((False, template[a:b], held[a:b] & 1 == 1),
                                                (True, own, np.ones(len(own), bool))):
+                        if sizes is None and len(text) < SHORTEST:
+                            continue
                         for size in [_search_size(len(text))] if sizes is None else sizes[exact]:
                             hashes, telling = window_hashes(text, opens, size)
                             if exact or known is not None:
