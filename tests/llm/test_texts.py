@@ -147,6 +147,61 @@ def test_licences(spark):
     assert {(r.doc_id, r.license) for r in found.collect()} == {(1, "Apache-2.0"), (5, "MIT")}
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Some Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+@pytest.mark.parametrize("text, license_id", [
+    (MIT, "MIT"), (GPL, "GPL-3.0"), (GPL.replace("Foundation,", "Foundation;"), "GPL-3.0"),
+    (BSD, "BSD-3-Clause"), (MPL, "MPL-2.0")])
+def test_wrapped_licence_texts(text, license_id):
+    for mark in ("", "# ", " * ", "// ", "dnl "):
+        for end in ("\n", "\r\n"):
+            marked = end.join(mark + line for line in text.split("\n"))
+            assert [f[0] for f in find_licenses(marked)] == [license_id], (mark, end)
+
+
+def test_spdx_lines():
+    text = "// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0)\nint x;"
+    assert [f[0] for f in find_licenses(text)] == ["MIT", "GPL-2.0"]
+
+
 def test_tool_calls(spark):
     rows = [  # made-up messages; some calls are broken on purpose
         (1, 0, "user", "hi", None, None, None), (1, 3, "assistant", None, "a", "add", '{"y":2,"x":1}'),

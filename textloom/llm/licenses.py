@@ -1,9 +1,11 @@
 """Finds licence notices by the sentences they are made of.
 
-A text is cut into sentences. Each is normalised and looked up among known
-licence sentences, which turns a notice into a sequence of sentence
-identifiers. A licence is recognised where the identifiers of one of its rules
-follow each other in order, with at most a few other sentences between them.
+A text is cut into sentences. Each is normalised and searched for known licence
+sentences, which may be wrapped over several lines and start at any line. This
+turns a notice into a sequence of sentence identifiers. A licence is recognised
+where the identifiers of one of its rules follow each other in order, with at
+most a few other sentences between them. SPDX lines name their licences
+themselves.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from textloom.llm.tables import map_batches
 
 #: Identifier and pattern of each known sentence, after normalisation:
 #: lower case, letters, digits and dots only, "license" for "licence", and
-#: without an opening such as "this software is".
+#: without an opening such as "this software is". A space also stands for a line
+#: break.
 SENTENCES = (
     ("apache-2.0-notice", r"licensed under (the )?apache license( version)? 2\.0( the license)?"),
     ("apache-2.0-use", r"you may not use this file except in compliance with the license"),
@@ -40,8 +43,16 @@ SENTENCES = (
                        r"( version)? ?v?3(\.0)?( or later)?"),
     ("gpl-2.0-notice", r"(licensed|released|distributed) under (the )?gnu general public license"
                        r"( version)? ?v?2(\.0)?( or later)?"),
+    ("gpl-3.0-grant", r"you can redistribute it and or modify it under .* gnu general public"
+                      r" license .*version 3 .*"),
+    ("gpl-2.0-grant", r"you can redistribute it and or modify it under .* gnu general public"
+                      r" license .*version 2 .*"),
     ("gpl-grant", r"you can redistribute it and or modify it under .* gnu general public license"
                   r".*"),
+    ("lgpl-grant", r"you can redistribute it and or modify it under .* gnu (lesser|library) general"
+                   r" public license.*"),
+    ("version-3", r"either version 3 of the license.*"),
+    ("version-2", r"either version 2 of the license.*"),
     ("gpl-warranty", r".*distributed in the hope that it will be useful .*"),
     ("lgpl-notice", r"(licensed|released|distributed) under (the )?gnu lesser general public .*"),
     ("mpl-2.0-notice", r".*subject to the terms of the mozilla public license v\.? ?2\.0"),
@@ -69,8 +80,18 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("GPL-3.0", ("gpl-3.0-notice",)),
     ("GPL-2.0", ("gpl-2.0-notice",)),
+    ("GPL-3.0", ("gpl-grant", "version-3", "gpl-warranty")),
+    ("GPL-2.0", ("gpl-grant", "version-2", "gpl-warranty")),
+    ("GPL-3.0", ("gpl-3.0-grant", "gpl-warranty")),
+    ("GPL-2.0", ("gpl-2.0-grant", "gpl-warranty")),
+    ("GPL-3.0", ("gpl-3.0-grant",)),
+    ("GPL-2.0", ("gpl-2.0-grant",)),
+    ("GPL-3.0", ("gpl-grant", "version-3")),
+    ("GPL-2.0", ("gpl-grant", "version-2")),
     ("GPL", ("gpl-grant", "gpl-warranty")),
     ("GPL", ("gpl-grant",)),
+    ("LGPL", ("lgpl-grant", "gpl-warranty")),
+    ("LGPL", ("lgpl-grant",)),
     ("LGPL", ("lgpl-notice",)),
     ("MPL-2.0", ("mpl-2.0-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4.0-notice",)),
@@ -85,24 +106,53 @@ GAP = 3
 #: A sentence without one of these cannot be a licence sentence.
 _SIGNS = ("licen", "permission", "redistribut", "copyright", "rights reserved", "endorse",
           "warrant", "public domain", "cc0", "as is", "as-is")
-_BREAK = re.compile(r"(?<=[.!?;:])\s+|\n+|\r+|\*\*\*|###|%%%|&&&|\$\$\$|!!")
-_OPENING = re.compile(r"^(?:this|the|all) (?:\w+ ){1,4}?(?:is|are) ")
-_KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
-
-
-def normalise(sentence: str) -> str:
-    """A sentence in the form in which the known ones are written."""
-    words = re.findall(r"[^\W_]+(?:\.[0-9]+)*", sentence.lower())
-    plain = " ".join(words).replace("licence", "license")
-    return _OPENING.sub("", plain)
-
-
-def _identify(sentence: str) -> str | None:
-    lowered = sentence.lower()
-    if not any(sign in lowered for sign in _SIGNS):
-        return None
-    plain = normalise(sentence)
-    return next((name for name, pattern in _KNOWN if pattern.fullmatch(plain)), None)
+_LINE = r"(?>\r\n?|\n)"
+#: Sentences end at punctuation, at lines without a word and before list items.
+_BREAK = re.compile(rf"(?<=[.!?;:])(?<! [vV]\.)\s+|{_LINE}(?:[^\w\r\n]*+{_LINE})+"
+                    rf"|{_LINE}(?=[^\w\r\n]*+(?:\d+|[A-Za-z])[.)]\s|[ \t]*+[-+•]\s)"
+                    r"|\*\*\*|###|%%%|&&&|\$\$\$|!!")
+_LINES = re.compile(r"[^\r\n]+")
+_COMMENT = re.compile(r"\s*(?:dnl|rem)\s", re.IGNORECASE)
+_OPENING = r"^(?:(?:this|the|all)\s(?:\w+\s){1,4}?(?:is|are)\s)?"
+_SPDX_ID = r"\(*[A-Za-z0-9][\w.+-]*\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}"
+                   rf"(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)", re.IGNORECASE)
+
+
+def _known(pattern: str) -> re.Pattern:
+    # What comes before the telling words must be on their line.
+    for start in (".*", "(.* )?"):
+        if pattern.startswith(start):
+            pattern = start.replace(".", r"[^\n]") + pattern[len(start):]
+    return re.compile(f"{_OPENING}(?:{pattern.replace(' ', r'\s')})$", re.MULTILINE | re.DOTALL)
+
+
+_KNOWN = [(name, _known(pattern)) for name, pattern in SENTENCES]
+
+
+def normalise(line: str) -> str:
+    """A line in the form in which the known sentences are written."""
+    mark = _COMMENT.match(line)
+    words = re.findall(r"[^\W_]+(?:\.[0-9]+)*", line[mark.end() if mark else 0:].lower())
+    return " ".join(words).replace("licence", "license")
+
+
+def _identify(lines: list[str]) -> list[tuple[int, int, str]]:
+    """First and last-plus-one line, and name, of the known sentences in some lines."""
+    found, free = [], [(0, len(lines))]
+    for name, pattern in _KNOWN:
+        rest = []
+        for start, end in free:
+            plain, seen = "\n".join(lines[start:end]), 0
+            for hit in pattern.finditer(plain):
+                first = start + plain.count("\n", seen, hit.start())
+                last = first + hit[0].count("\n") + 1
+                found.append((first, last, name))
+                rest.append((start, first))
+                start, seen = last, hit.end() + 1
+            rest.append((start, end))
+        free = [(start, end) for start, end in rest if start < end]
+    return sorted(found)
 
 
 def sentences(text: str) -> Iterator[tuple[int, int]]:
@@ -116,6 +166,24 @@ def sentences(text: str) -> Iterator[tuple[int, int]]:
         yield start, len(text)
 
 
+def _known_sentences(text: str) -> Iterator[tuple[int, int, int, str]]:
+    """Number of the sentence, first and last-plus-one character, and name."""
+    for n, (start, end) in enumerate(sentences(text)):
+        lowered = text[start:end].lower()
+        if any(sign in lowered for sign in _SIGNS):
+            spans = [m.span() for m in _LINES.finditer(text, start, end)]
+            for first, last, name in _identify([normalise(text[a:b]) for a, b in spans]):
+                yield n, spans[first][0], spans[last - 1][1], name
+
+
+def _spdx_licenses(text: str) -> Iterator[tuple[str, int, int, list[str]]]:
+    for line in _SPDX.finditer(text):
+        words = re.findall(r"[\w.+-]+", line[1])
+        for before, word in zip(["", *words], words):
+            if word.upper() not in ("AND", "OR", "WITH") and before.upper() != "WITH":
+                yield re.sub(r"(-only|-or-later|\+)$", "", word), *line.span(), ["spdx"]
+
+
 def find_licenses(text: str | None) -> list[tuple[str, int, int, list[str]]]:
     """Licence, first and last-plus-one character, and sentences of each notice.
 
@@ -124,9 +192,8 @@ def find_licenses(text: str | None) -> list[tuple[str, int, int, list[str]]]:
     """
     if not text or not any(sign in text.lower() for sign in _SIGNS):
         return []
-    known = [(n, *span, name) for n, span in enumerate(sentences(text))
-             if (name := _identify(text[slice(*span)]))]
-    found, used = [], set()
+    known = list(_known_sentences(text))
+    found, used = list(_spdx_licenses(text)), set()
     for license_id, rule in sorted(RULES, key=lambda r: -len(r[1])):
         for first in range(len(known)):
             picked = []
