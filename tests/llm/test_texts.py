@@ -232,11 +232,12 @@ def test_language_model_matches_brute_force(spark):
             for i in range(200)] + [(500, None, True), (501, "unseen W1 words", True), (502, "", False)]
     got = {r.doc_id: r for r in score_texts(spark.createDataFrame(
         rows, "doc_id long, text string, held_out boolean")).collect()}
-    single, pairs = Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
     for _, text, held in rows:
         if not held:
             single.update(words(text))
             pairs.update(zip(["</s>", *words(text)], words(text)))
+            triples.update(zip(["</s>", *words(text)], words(text), words(text)[1:]))
     total = sum(single.values())
     factor = discounts([sum(n == r for n in pairs.values()) for r in range(1, 7)])
     alone = {w: (single[w] + 1) / (total + len(single) + 1) for _, t, _ in rows for w in words(t)}
@@ -245,9 +246,23 @@ def test_language_model_matches_brute_force(spark):
     for (a, b), share in taken.items():
         shares[a] += share
         lower[a] += alone[b]
+    factor = discounts([sum(n == r for n in triples.values()) for r in range(1, 7)])
+    longer = {t: n * (factor[n] if n < 6 else 1) / (pairs[t[:2]] + 1) for t, n in triples.items()}
+    for (a, b, c), share in longer.items():
+        shares[a, b] += share
+        lower[a, b] += taken[b, c]
+
+    def after(*seen):
+        """Probability of the last word after the others."""
+        if len(seen) == 1:
+            return alone[seen[0]]
+        start = seen[0] if len(seen) == 2 else seen[:2]
+        return (taken | longer).get(seen) or after(*seen[1:]) * (1 - shares[start]) / (
+            1 - lower[start])
+
     for doc, text, _ in rows:
-        score = sum(math.log10(taken.get((a, b)) or alone[b] * (1 - shares[a]) / (1 - lower[a]))
-                    for a, b in zip(["</s>", *words(text)], words(text)))
+        history = ["</s>", *words(text)]
+        score = sum(math.log10(after(*history[max(0, k - 2):k + 1])) for k in range(1, len(history)))
         assert got[doc].score == pytest.approx(score)
         assert got[doc].base_score == pytest.approx(sum(math.log10(alone[w]) for w in words(text)))
         assert got[doc].n_known == sum(single[w] > 0 for w in words(text))

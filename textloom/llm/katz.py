@@ -1,13 +1,14 @@
-"""Word-pair language model with Katz backoff, trained on and applied to a corpus.
+"""Three-word language model with Katz backoff, trained on and applied to a corpus.
 
-A word that followed the one before it in training gets its discounted share
-of the pair counts. Any other word gets its share of the single-word counts,
-times a weight that makes the probabilities after each word sum to one. The
-discounts are Good-Turing estimates from how many pairs were seen once, twice
-and so on.
+A word that followed the two before it in training gets its discounted share
+of the triple counts. Any other word gets its probability after the one word
+before it, which in turn is a share of the pair counts or else of the
+single-word counts. Each step back is weighted such that the probabilities
+after the same words sum to one. The discounts are Good-Turing estimates from
+how many pairs or triples were seen once, twice and so on.
 
 Counting and looking up work on chunks of the corpus. A chunk asks only once
-for each distinct word and word pair it holds, and the questions are dealt out
+for each distinct word, pair and triple it holds, and the questions are dealt out
 by hash range. A word or phrase that fills the corpus is therefore one question
 per chunk, and no range is larger than the others. Within each range lies one
 partition of the count tables.
@@ -82,13 +83,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Chunk:
-    """The tokens of a chunk, its distinct word pairs and which tokens train."""
+    """The tokens of a chunk, its distinct pairs and triples and which tokens train."""
 
     def __init__(self, row: dict):
         self.row = row
         self.lengths = np.array(row["lengths"])
         self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
         self.tokens = _unpacked(row["tokens"], int(self.lengths.sum()), np.uint32)
+        self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
         self.trains = np.repeat(~np.array(row["held"], dtype=bool), self.lengths)
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,6 +101,18 @@ class _Chunk:
         return np.unique(mix(before * np.uint64(0x9FB21C651E98DF25) + words),
                          return_index=True, return_inverse=True)
 
+    def triples(self, pairs: np.ndarray, pair: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct triple hashes in order, where each occurs first, each triple and its token.
+
+        The first word of a text has only the end token before it, so no triple.
+        """
+        at = np.delete(np.arange(len(self.tokens)), self.starts)
+        keys, first, triple = np.unique(
+            mix(pairs[pair[at - 1]] * np.uint64(0xC2B2AE3D27D4EB4F)
+                + self.vocabulary[self.tokens[at]]), return_index=True, return_inverse=True)
+        return keys, at[first], triple, at
+
 
 def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Where the sorted ``keys`` pass from one hash range to the next."""
@@ -112,17 +126,21 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(j)[i].as_py() for j, name in enumerate(batch.schema.names)}
 
 
-def _asker(pairs: bool, ranges: int):
-    """Sends each chunk's distinct words or pairs, with training counts, to their ranges."""
+def _asker(order: int, ranges: int):
+    """Sends each chunk's distinct words, pairs or triples, with training counts, to their ranges."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = _Chunk(row)
-            if pairs:
+            trains = chunk.trains
+            if order > 1:
                 keys, _, tokens = chunk.pairs()
+                if order > 2:
+                    keys, _, tokens, at = chunk.triples(keys, tokens)
+                    trains = trains[at]
             else:
                 # Words hash to themselves, except that the end must share a range's order.
                 keys, tokens = chunk.vocabulary, chunk.tokens
-            counts = np.bincount(tokens[chunk.trains], minlength=len(keys))
+            counts = np.bincount(tokens[trains], minlength=len(keys))
             cuts = _cuts(keys, ranges)
             full = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
@@ -136,7 +154,7 @@ def _asker(pairs: bool, ranges: int):
 def _teller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answers each question with the counts of the whole corpus.
 
-    Exactly one chunk is told that it holds a word or pair ``first``, so that
+    Exactly one chunk is told that it holds a word, pair or triple ``first``, so that
     sums over chunks count everything once.
     """
     for part, rows in groupby(_rows(batches), key=lambda r: r["range"]):
@@ -167,9 +185,9 @@ def _teller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def discounts(seen: list[int]) -> np.ndarray:
-    """Factor for each pair count from 0 to ``DISCOUNTED``; larger counts keep theirs.
+    """Factor for each pair or triple count from 0 to ``DISCOUNTED``; larger counts keep theirs.
 
-    ``seen[r - 1]`` pairs occurred ``r`` times. Where a small corpus gives no
+    ``seen[r - 1]`` of them occurred ``r`` times. Where a small corpus gives no
     usable Good-Turing estimate, half an occurrence is taken off instead.
     """
     number = np.array([0, *seen], dtype=float)
@@ -182,8 +200,17 @@ def discounts(seen: list[int]) -> np.ndarray:
     return factors
 
 
+def _share(count: np.ndarray, before: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Discounted share of pairs or triples among all that start with the same words.
+
+    One unit of each start's count stays free for words never seen after it.
+    """
+    kept = np.where(count > DISCOUNTED, 1.0, factors[np.minimum(count, DISCOUNTED)])
+    return kept * count / (before + 1.0)
+
+
 def _told(rows: list[dict], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts and first marks of a chunk's words or pairs, from all ranges in order."""
+    """Counts and first marks of a chunk's words, pairs or triples, from all ranges in order."""
     counts, first = [np.empty(0, np.int64)], [np.empty(0, bool)]
     for row in rows:
         size = int(sizes[row["range"]])
@@ -197,32 +224,33 @@ _SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long
            " lower binary, asked binary, rows binary, times binary")
 
 
-def _scorer(ranges: int, total: int, kinds: int, factors: np.ndarray):
+def _scorer(ranges: int, total: int, kinds: int, factors: list[np.ndarray]):
     """Scores each chunk's texts but for the backoff weights, and asks for those."""
     floor = np.log10(total + kinds + 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_rows(batches), key=lambda r: r["chunk"]):
             by_kind = {k: list(g) for k, g in groupby(rows, key=lambda r: r["kind"])}
-            yield from score(_Chunk(by_kind[0][0]), by_kind[1], by_kind[2])
+            yield from score(_Chunk(by_kind[0][0]), *(by_kind.get(k, []) for k in (1, 2, 3)))
 
-    def score(chunk: _Chunk, words: list[dict], told: list[dict]) -> Iterator[pa.RecordBatch]:
-        count, _ = _told(words, np.diff(_cuts(chunk.vocabulary, ranges)))
+    def score(chunk: _Chunk, *told: list[dict]) -> Iterator[pa.RecordBatch]:
         keys, at, pair = chunk.pairs()
-        pair_count, first = _told(told, np.diff(_cuts(keys, ranges)))
+        triple_keys, triple_at, triple, inner = chunk.triples(keys, pair)
+        (count, _), (pair_count, first), (triple_count, triple_first) = (
+            _told(rows, np.diff(_cuts(k, ranges)))
+            for rows, k in zip(told, (chunk.vocabulary, keys, triple_keys), strict=True))
         end = int(np.searchsorted(chunk.vocabulary, END))
         tokens = chunk.tokens.astype(np.int64)
         before = np.concatenate([[end], tokens[:-1]])
         base = np.log10(count + 1.0) - floor
 
-        # One unit of each word's count stays free for words never seen after it.
-        share = factors[np.minimum(pair_count, DISCOUNTED)] * (pair_count <= DISCOUNTED) + (
-            pair_count > DISCOUNTED)
-        share = share * pair_count / (count[before[at]] + 1.0)
-        known = pair_count[pair] > 0
+        share = _share(pair_count, count[before[at]], factors[0])
+        triple_share = _share(triple_count, pair_count[pair[triple_at - 1]], factors[1])
+        known, triple_known = pair_count[pair] > 0, triple_count[triple] > 0
         with np.errstate(divide="ignore"):
             logs = np.where(known, np.log10(share)[pair], base[tokens])
-        starts = np.concatenate([[0], np.cumsum(chunk.lengths)[:-1]])
+            logs[inner] = np.where(triple_known, np.log10(triple_share)[triple], logs[inner])
+        starts = chunk.starts
         row = chunk.row["chunk"] + np.arange(len(starts))
         yield _batch(
             row=row, doc_id=pa.array(chunk.row["doc_ids"], pa.int64()),
@@ -230,27 +258,40 @@ def _scorer(ranges: int, total: int, kinds: int, factors: np.ndarray):
             n_known=np.add.reduceat((count > 0)[tokens].astype(np.int64), starts),
             base_score=np.add.reduceat(base[tokens], starts), score=np.add.reduceat(logs, starts))
 
-        # What the pairs of each word take, of the probability and of the single words.
+        # Texts with words that never followed those before; unknown ones have weight 1.
         one = np.flatnonzero(first)
-        size = len(chunk.vocabulary)
-        shares = np.bincount(before[at[one]], share[one], size)
-        lower = np.bincount(before[at[one]], 10 ** base[tokens[at[one]]], size)
-        # Texts with words that never followed the one before; an unknown one has weight 1.
         open_at = np.flatnonzero(~known & (count[before] > 0))
-        text = np.searchsorted(starts, open_at, side="right") - 1
-        asked, times = np.unique(before[open_at] * len(starts) + text, return_counts=True)
-        asked, text = np.divmod(asked, len(starts))
+        yield questions(chunk, row, 0, chunk.vocabulary, before[at[one]], share[one],
+                        10 ** base[tokens[at[one]]], before[open_at], open_at)
+        one = np.flatnonzero(triple_first)
+        open_at = inner[~triple_known & (pair_count[pair[inner - 1]] > 0)]
+        yield questions(chunk, row, ranges, keys, pair[triple_at[one] - 1], triple_share[one],
+                        share[pair[triple_at[one]]], pair[open_at - 1], open_at)
+
+    def questions(chunk: _Chunk, row: np.ndarray, offset: int, keys: np.ndarray,
+                  start: np.ndarray, share: np.ndarray, below: np.ndarray,
+                  open_start: np.ndarray, open_at: np.ndarray) -> pa.RecordBatch:
+        """What seen words take after each start, of the probability and of the shorter model's.
+
+        Goes to the ranges of the starts, with the texts that need their weights.
+        """
+        shares = np.bincount(start, share, len(keys))
+        lower = np.bincount(start, below, len(keys))
+        texts = len(chunk.starts)
+        text = np.searchsorted(chunk.starts, open_at, side="right") - 1
+        asked, times = np.unique(open_start * texts + text, return_counts=True)
+        asked, text = np.divmod(asked, texts)
         gives = np.flatnonzero(lower)
-        given = _cuts(chunk.vocabulary[gives], ranges)
-        wanted = _cuts(chunk.vocabulary[asked], ranges)
+        given, wanted = _cuts(keys[gives], ranges), _cuts(keys[asked], ranges)
         parts = np.flatnonzero(np.diff(given) + np.diff(wanted))
 
         def cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
             return pa.array([values[cuts[i]:cuts[i + 1]].tobytes() for i in parts], pa.binary())
 
-        yield _batch(
-            chunk=np.full(len(parts), chunk.row["chunk"]), range=parts, keys=cut(chunk.vocabulary[gives], given), shares=cut(shares[gives], given),
-            lower=cut(lower[gives], given), asked=cut(chunk.vocabulary[asked], wanted),
+        return _batch(
+            chunk=np.full(len(parts), chunk.row["chunk"]), range=parts + offset,
+            keys=cut(keys[gives], given), shares=cut(shares[gives], given),
+            lower=cut(lower[gives], given), asked=cut(keys[asked], wanted),
             rows=cut(row[text], wanted), times=cut(times, wanted))
     return run
 
@@ -268,7 +309,7 @@ def _batch(**columns) -> pa.RecordBatch:
 
 
 def _weigher(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Backoff weights of a range's words, for the texts of each chunk that asks for them."""
+    """Backoff weights of a range's words or pairs, for the texts of each chunk that asks for them."""
     for _, rows in groupby(_rows(batches), key=lambda r: r["range"]):
         rows = list(rows)
         keys, shares, lower = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind
@@ -324,26 +365,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
         "lengths", F.lit(0).cast("long"), lambda s, n: s + n))).first()
     ranges = max(8, (tokens or 0) // RANGE)
     told = []
-    for pairs in (False, True):
-        asked = map_batches(chunks, _asker(pairs, ranges), _ASKED)
-        told.append(stored(map_batches(_by(asked, "range", ranges), _teller, _TOLD),
-                           "lm-pairs" if pairs else "lm-words"))
-    words, pairs = told
-    total, kinds = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)),
-                             F.coalesce(F.sum("kinds"), F.lit(0))).first()
-    seen = pairs.agg(*[F.coalesce(F.sum(F.col("seen")[r]), F.lit(0))
-                       for r in range(DISCOUNTED + 1)]).first()
-    both = (chunks.withColumn("kind", F.lit(0))
-            .unionByName(words.select("chunk", "range", "counts", "first", F.lit(1).alias("kind")),
-                         allowMissingColumns=True)
-            .unionByName(pairs.select("chunk", "range", "counts", "first", F.lit(2).alias("kind")),
-                         allowMissingColumns=True))
+    for order, name in enumerate(("lm-words", "lm-pairs", "lm-triples"), 1):
+        asked = map_batches(chunks, _asker(order, ranges), _ASKED)
+        told.append(stored(map_batches(_by(asked, "range", ranges), _teller, _TOLD), name))
+    total, kinds = told[0].agg(F.coalesce(F.sum("tokens"), F.lit(0)),
+                               F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    factors = [discounts(list(counts.agg(*[F.coalesce(F.sum(F.col("seen")[r]), F.lit(0))
+                                           for r in range(DISCOUNTED + 1)]).first()))
+               for counts in told[1:]]
+    both = chunks.withColumn("kind", F.lit(0))
+    for kind, counts in enumerate(told, 1):
+        both = both.unionByName(counts.select("chunk", "range", "counts", "first",
+                                              F.lit(kind).alias("kind")), allowMissingColumns=True)
     scored = stored(map_batches(_by(both, "chunk", max(8, number // 2), "kind", "range"),
-                                _scorer(ranges, total, kinds, discounts(list(seen))), _SCORED),
-                    "lm-scores")
+                                _scorer(ranges, total, kinds, factors), _SCORED), "lm-scores")
     questions = scored.filter("range is not null").select(
         "range", "chunk", "keys", "shares", "lower", "asked", "rows", "times")
-    answers = map_batches(_by(questions, "range", ranges), _weigher,
+    answers = map_batches(_by(questions, "range", 2 * ranges), _weigher,
                           "chunk long, rows binary, weights binary")
     weights = map_batches(_by(answers, "chunk", max(8, number // 2)), _adder,
                           "row long, weight double")
