@@ -73,7 +73,8 @@ def symbol_pairs(counts: DataFrame) -> DataFrame:
     """
     chars = characters("word")
     n = F.greatest(F.size(chars) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(chars, F.lit(1), n), F.slice(chars, F.lit(2), n), F.concat)
+    pairs = F.zip_with(F.slice(chars, F.lit(1), n), F.slice(chars, F.lit(2), n),
+                       lambda lhs, rhs: F.concat(lhs, rhs))
     return (counts.where(F.char_length("word") > 1)
             .select(F.explode(pairs).alias("pair"), "freq")
             .groupBy("pair").agg(F.sum("freq").cast("long").alias("freq")))

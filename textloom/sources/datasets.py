@@ -98,6 +98,3 @@ def read_text_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFram
     numbered = prefix_sum(lines.withColumn("_one", F.lit(1)), "_one", ["block", "_seq"],
                           [F.col("block")], "_before", groups=["file"])
     return numbered.select("file", (F.col("_before") + 1).alias("line_no"), "text")
-
-
-
