@@ -6,6 +6,8 @@ document id holds the same share of them out in every run.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from textloom.llm.language_id import identify_languages, train_language_model
 from textloom.llm.licenses import scan_licenses
 from textloom.llm.mixing import mix_sources
 from textloom.llm.near_duplicates import near_duplicates
+from textloom.llm.token_files import read_token_files, write_token_files
 from textloom.llm.toxicity import score_toxicity, train_toxicity_model
+from textloom.session import job_folder
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -80,3 +84,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in the documents."""
     return scan_licenses(read(spark, folder, "documents"))
+
+
+def document_token_files(spark: SparkSession, folder: str,
+                         tokenizers: str | None = None) -> DataFrame:
+    """Writes the ids of all documents as token files and sums up what these hold.
+
+    ``tokenizers`` is the folder of the tokenizer, by default that of TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = job_folder(spark, "token-files")
+    write_token_files(read(spark, folder, "documents"), files, tokenizer, end_id=1)
+    return read_token_files(spark, files).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
