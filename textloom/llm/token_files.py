@@ -17,8 +17,9 @@ decoded side by side.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,44 +34,64 @@ from textloom.llm.tables import map_batches, stored
 BLOCK, PART, STEP = 1 << 20, 1 << 24, 1 << 10
 #: Most bits of a code word, unless there are too many different ids for it.
 LONGEST = 16
-#: Characters of words whose ids a task remembers.
-REMEMBERED = 20_000_000
-
-_SPACES = str.maketrans("\t\n\v\f\r", "     ")
+#: Different words whose ids a Python worker remembers.
+REMEMBERED = 500_000
 
 
 class WordEncoder:
-    """Ids of texts, for a tokenizer that looks at each word between spaces alone.
+    """Ids of texts, for a tokenizer that never joins words over a space.
 
-    Only words not met before go through the tokenizer.
+    Only words not met before go through the tokenizer. ``end_id`` follows each text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
-        self.size = 0
-
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        """The ids of each text, then ``end_id``; null counts as empty."""
-        split = [(t or "").translate(_SPACES).split(" ") for t in texts]
-        new = [w for w in Counter(w for words in split for w in words) if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32)
-            self.size += len(word) + 8
-        end = np.array([end_id], np.uint32)
-        out = [np.concatenate([*map(self.known.__getitem__, words), end]) for words in split]
-        if self.size > REMEMBERED:
-            self.known, self.size = {}, 0
-        return out
+        self.end_id = end_id
+        self.forget()
+
+    def forget(self) -> None:
+        # The end of a text is a word of its own.
+        self.places: dict[str | None, int] = {None: 0}
+        self.ids = np.array([self.end_id], np.uint32)
+        self.ends = np.array([0, 1])
+
+    def learn(self, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; null counts as empty."""
+        if len(self.places) > REMEMBERED:
+            self.forget()
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        self.learn(list(set().union(*split).difference(self.places)))
+        for words in split:
+            words.append(None)
+        sizes = np.cumsum([len(words) for words in split])
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, sizes[-1])
+        starts = self.ends[places]
+        ends = np.cumsum(self.ends[places + 1] - starts)
+        lengths = np.diff(ends, prepend=0)
+        ids = self.ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
+        return np.split(ids, ends[sizes[:-1] - 1])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str, end_id: int) -> WordEncoder:
+    """The encoder of a Python worker, which goes on knowing the words of earlier tasks."""
+    return WordEncoder(definition, end_id)
 
 
 def _encoder(definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value, end_id)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 docs = batch.slice(at, 256)
-                ids = encoder.encode(docs.column(1).to_pylist(), end_id)
+                ids = encoder.encode(docs.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [docs.column(0), pa.array([len(i) for i in ids], pa.int32()),
                      pa.array([pa.compress(i.tobytes(), "zstd", asbytes=True) for i in ids])],
@@ -221,9 +242,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     # Copies of one document id may fill more than one part.
     ordered = (encoded.repartitionByRange(parts, "doc_id", F.crc32("ids"))
                .sortWithinPartitions("doc_id", F.crc32("ids"), "ids"))
-    map_batches(ordered, _packer(Code(ids, bits) if total else None), "part int, before long, doc_ids array<long>, "
-                "lengths array<int>, marks binary, data binary") \
-        .write.option("compression", "none").parquet(f"{folder}/blocks")
+    blocks = map_batches(ordered, _packer(Code(ids, bits) if total else None),
+                         "part int, before long, doc_ids array<long>, lengths array<int>,"
+                         " marks binary, data binary")
+    blocks.write.option("compression", "none").parquet(f"{folder}/blocks")
     tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda s, n: s + n)
     # One row for each part of some million ids.
     sizes = spark.read.parquet(f"{folder}/blocks").groupBy("part").agg(F.sum(tokens).alias("n_tokens"))
