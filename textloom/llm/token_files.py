@@ -36,47 +36,80 @@ BLOCK, PART, STEP = 1 << 20, 1 << 24, 1 << 10
 LONGEST = 16
 #: Different words whose ids a Python worker remembers.
 REMEMBERED = 500_000
+#: Shows whether a tokenizer treats words as :class:`WordEncoder` does.
+PROBE = "One day, Ann's café:\n\"Two  of 12!\" (Élan)."
+
+
+def pieces(word: str) -> tuple[str, ...]:
+    """The word in lower case at its start and, apart from it, a mark that follows its letters."""
+    if word[:1].isupper() and word[1:2].isalpha() and len(word[0].lower()) == 1:
+        word = word[0].lower() + word[1:]
+    if word[-1:] in (".", ",", "?", "!", ":", ";") and word[-2:-1].isalpha():
+        return word[:-1], word[-1]
+    return (word,)
 
 
 class WordEncoder:
-    """Ids of texts, for a tokenizer that never joins words over a space.
+    """Ids of texts, for a tokenizer that folds case and joins no letter with a space or mark.
 
     Only words not met before go through the tokenizer. ``end_id`` follows each text.
     """
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end_id = end_id
-        self.forget()
-
-    def forget(self) -> None:
         # The end of a text is a word of its own.
         self.places: dict[str | None, int] = {None: 0}
-        self.ids = np.array([self.end_id], np.uint32)
-        self.ends = np.array([0, 1])
+        self.ids = np.array([end_id], np.uint32)
+        self.ends, self.used = np.array([0, 1]), np.array([2])
+        expected = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
+        if self.encode([PROBE])[0].tolist() != [*expected, end_id]:
+            raise ValueError("the tokenizer doesn't look at each word alone")
+
+    def gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at ``places`` in a row, and where each word ends."""
+        starts = self.ends[places]
+        ends = np.cumsum(self.ends[places + 1] - starts)
+        lengths = np.diff(ends, prepend=0)
+        return self.ids[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())], ends
 
-    def learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+    def add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.used = np.concatenate([self.used, np.zeros(len(words), np.int64)])
+
+    def learn(self, words: set[str]) -> None:
+        cut = {w: p for w in words if (p := pieces(w)) != (w,)}
+        whole = list(words.difference(cut).union(*cut.values()).difference(self.places))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+        self.add(whole, np.fromiter(chain.from_iterable(found), np.uint32),
+                 np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
+        sizes = np.cumsum(np.fromiter(map(len, cut.values()), np.int64, len(cut)))
+        ids, ends = self.gather(np.fromiter(
+            map(self.places.__getitem__, chain.from_iterable(cut.values())), np.int64))
+        self.add(list(cut), ids, ends[sizes - 1])
+
+    def forget(self) -> None:
+        """Keeps only the words that were used more than once."""
+        kept = np.flatnonzero(self.used > 1)
+        words = list(self.places)
+        ids, ends = self.gather(kept)
+        self.places = {words[i]: place for place, i in enumerate(kept.tolist())}
+        self.ids, self.ends = ids, np.concatenate([[0], ends])
+        self.used = np.where(kept == 0, 2, 0)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
         if len(self.places) > REMEMBERED:
             self.forget()
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.learn(list(set().union(*split).difference(self.places)))
+        self.learn(set().union(*split).difference(self.places))
         for words in split:
             words.append(None)
-        sizes = np.cumsum([len(words) for words in split])
-        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, sizes[-1])
-        starts = self.ends[places]
-        ends = np.cumsum(self.ends[places + 1] - starts)
-        lengths = np.diff(ends, prepend=0)
-        ids = self.ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
-        return np.split(ids, ends[sizes[:-1] - 1])
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64)
+        self.used += np.bincount(places, minlength=len(self.used))
+        ids, ends = self.gather(places)
+        return np.split(ids, ends[np.cumsum([len(words) for words in split])[:-1] - 1])
 
 
 @lru_cache(maxsize=1)

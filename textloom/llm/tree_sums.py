@@ -97,15 +97,13 @@ def subtree_sums(nodes: DataFrame, steps: DataFrame, values: Sequence[str],
     spark = nodes.sparkSession
     columns = ["node", "parent", "depth", "path_id", *values]
     sums = [F.sum(v).alias(f"sum_{v}") for v in values]
-    tops = [r[0] for r in nodes.filter("parent is null").select("node").take(2)]
+    tops = nodes.filter("parent is null").select("node.*", "weight").take(2)
     if len(tops) > 1:
         raise ValueError("only one node may be without a parent")
-    root = F.struct(*[F.lit(half).cast("long").alias(n) for n, half in zip("ab", tops[0])]) if tops \
-        else F.col("node")
-    trees = nodes.withColumn("top", root)
+    a, b, total = (F.lit(x).cast("long") for x in (tops[0] if tops else (0, 0, 0)))
+    trees = nodes.withColumns({"top": F.struct(a.alias("a"), b.alias("b")), "total": total})
     added, pieces = [], []
     while True:
-        trees = trees.join(trees.groupBy("top").agg(F.max("weight").alias("total")), "top")
         trees = stored(trees.select(*columns, "top", "weight", "total"), "trees")
         pieces.append(trees.filter(F.col("total") <= light).drop("total"))
         heavy = trees.filter(F.col("total") > light)
@@ -131,6 +129,7 @@ def subtree_sums(nodes: DataFrame, steps: DataFrame, values: Sequence[str],
                      .select("node.*", *[F.col(f"sum_{v}").alias(v) for v in values]))
         trees = cut.filter("next_top is not null").select(
             *columns, F.col("next_top").alias("top"), "weight")
+        trees = trees.join(trees.groupBy("top").agg(F.max("weight").alias("total")), "top")
 
     rest = pieces[0]
     for piece in pieces[1:]:
