@@ -30,3 +30,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(DATA_DIR, "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def folder(request):
+    """The small tables, and ones with nulls, repeated rows and repeated keys."""
+    return os.path.join(DATA_DIR, request.param)

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from textloom.operators.ordering import key_bucket_width, key_range_bucket, prefix_sum
+from textloom.operators.ordering import prefix_sum, quantile_bucket
 from textloom.plans import corpus_stats, token_store
 from textloom.sources import datasets, tables
 from textloom.streaming.encode_stream import read_table_stream
@@ -40,12 +40,20 @@ def test_only_the_requested_shard_files_are_read(spark, tmp_path):
 def test_sparse_keys_share_buckets(spark):
     rows = spark.range(2000).select((F.col("id") * 5_000_000 + 17).alias("key"),
                                     (F.col("id") % 7).alias("size"))
-    bucket = key_range_bucket("key", key_bucket_width(rows, "key", rows=500))
+    bucket = quantile_bucket(rows, "key", rows=500)
     assert rows.select(bucket).distinct().count() <= 5
     got = [r.start_offset for r in prefix_sum(rows, "size", ["key"], [bucket]).orderBy("key").collect()]
     assert got == [sum(i % 7 for i in range(n)) for n in range(2000)]
 
 
+def test_a_key_far_from_the_rest_leaves_buckets_even(spark):
+    rows = spark.range(200_000).union(spark.sql("SELECT 1000000000000L"))
+    sizes = [r["count"] for r in rows.groupBy(quantile_bucket(rows, "id", rows=5_000)).count().collect()]
+    assert len(sizes) > 30 and max(sizes) <= 2 * sum(sizes) / len(sizes)
+    got = prefix_sum(rows.selectExpr("id", "1 AS n"), "n", ["id"], [quantile_bucket(rows, "id", 5_000)])
+    assert got.where("start_offset <> least(id, 200000)").count() == 0
+
+
 def test_crawl_days_do_not_depend_on_the_session(spark, sf0001):
     expected = corpus_stats.tokens_per_crawl_day(spark, sf0001).orderBy("day").collect()
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")

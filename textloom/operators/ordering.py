@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 #: the rows. Bounds the rows of one window partition.
 BUCKET_ROWS = 1 << 16
 
+#: Most buckets that quantiles divide a table into.
+MOST_BUCKETS = 1 << 10
+
 
 def key_range_bucket(key: Column | str, width: int = BUCKET_ROWS) -> Column:
     """Order-preserving bucket of a non-negative integer key."""
@@ -26,10 +29,19 @@ def key_range_bucket(key: Column | str, width: int = BUCKET_ROWS) -> Column:
     return F.floor(key / F.lit(width)).cast("long")
 
 
-def key_bucket_width(df: DataFrame, key: str, rows: int = BUCKET_ROWS) -> int:
-    """Width of key ranges that hold about ``rows`` rows each, however sparse the keys are."""
-    low, high, count = df.agg(F.min(key), F.max(key), F.count(key)).first()
-    return max(1, -(-(high - low + 1) // -(-count // rows))) if count else rows
+def quantile_bucket(df: DataFrame, key: str, rows: int = BUCKET_ROWS) -> Column:
+    """Order-preserving bucket of any number key of ``df``, with about ``rows`` rows each.
+
+    Bounds come from a quantile sketch of the keys, so a few keys far from the rest
+    don't leave the others in one bucket. Beyond :data:`MOST_BUCKETS` buckets grow.
+    """
+    shares = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
+    count, bounds = df.agg(F.count(key), F.percentile_approx(key, shares, 10 * MOST_BUCKETS)).first()
+    buckets = min(MOST_BUCKETS, -(-count // rows))
+    chosen = sorted({bounds[i * MOST_BUCKETS // buckets - 1] for i in range(1, buckets)})
+    if not chosen:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*map(F.lit, chosen)), lambda bound: bound < F.col(key)))
 
 
 def prefix_sum(df: DataFrame, value_col: str, order_cols: Sequence[str],
@@ -64,3 +76,24 @@ def positions(df: DataFrame, order_cols: Sequence[str], buckets: Sequence[Column
     """Adds ``out_col``: the 0-based rank of each row in ``order_cols`` order."""
     return (prefix_sum(df.withColumn("_one", F.lit(1)), "_one", order_cols, buckets, out_col,
                        groups).drop("_one"))
+
+
+def fill_forward(df: DataFrame, value: Column, order_cols: Sequence[str], buckets: Sequence[Column],
+                 out_col: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Adds ``out_col``: the last ``value`` that isn't null, at or before each row.
+
+    ``order_cols``, ``buckets`` and ``groups`` are as in :func:`prefix_sum`; the value
+    is carried from bucket to bucket. Rows before the first value get null.
+    """
+    names = [f"_b{i}" for i in range(len(buckets))]
+    with_b = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)], value.alias("_value"))
+    inside = Window.partitionBy(*groups, *names).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = with_b.withColumn("_last", F.last("_value", ignorenulls=True).over(inside))
+    ends = with_b.groupBy(*groups, *names).agg(F.max(F.when(
+        F.col("_value").isNotNull(), F.struct(*order_cols, "_value")))["_value"].alias("_end"))
+    before = Window.partitionBy(*groups).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*groups, *names, F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    return (within.join(carried, [*groups, *names])
+            .withColumn(out_col, F.coalesce("_last", "_carried"))
+            .drop(*names, "_value", "_last", "_carried"))

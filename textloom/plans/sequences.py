@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from textloom.operators.batching import stream_windows
 from textloom.operators.encoding import append_eos, eos_terminated
-from textloom.operators.ordering import (
-    key_bucket_width, key_range_bucket, positions, prefix_sum)
+from textloom.operators.ordering import positions, prefix_sum, quantile_bucket
 from textloom.operators.sequence_models import (CausalAttention, TransformerStack,
                                                 embed_tokens, run_sequence_model)
 from textloom.plans.documents import EOS_ID, PAD_ID
@@ -43,7 +42,7 @@ def ended_sequences(spark: SparkSession, root: str) -> DataFrame:
 def sequence_offsets(seqs: DataFrame) -> DataFrame:
     """Adds n_tokens and start_offset in seq_id order (two-level running sum)."""
     sized = seqs.withColumn("n_tokens", F.size("input_ids"))
-    return prefix_sum(sized, "n_tokens", ["seq_id"], [key_range_bucket("seq_id", key_bucket_width(sized, "seq_id"))])
+    return prefix_sum(sized, "n_tokens", ["seq_id"], [quantile_bucket(sized, "seq_id")])
 
 
 def document_start_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -172,8 +171,7 @@ def token_sequences_forward(spark: SparkSession, root: str, n_layers: int = 2,
 
 def batch_slots(seqs: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Adds batch_id and slot: consecutive groups of ``batch_size`` in seq_id order."""
-    width = key_bucket_width(seqs, "seq_id")
-    ranked = positions(seqs, ["seq_id"], [key_range_bucket("seq_id", width)], "rank")
+    ranked = positions(seqs, ["seq_id"], [quantile_bucket(seqs, "seq_id")], "rank")
     return (ranked.withColumn("batch_id", F.floor(F.col("rank") / batch_size).cast("long"))
             .withColumn("slot", (F.col("rank") % batch_size).cast("int")).drop("rank"))
 

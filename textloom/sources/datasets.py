@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textloom.operators.ordering import prefix_sum
+from textloom.functions.text import is_blank
+from textloom.operators.ordering import fill_forward, prefix_sum
 
 
 def read_dataset(spark: SparkSession, root: str, name: str,
@@ -83,18 +84,57 @@ def read_shards(spark: SparkSession, folder: str, shards: Sequence[int],
     return out
 
 
-def read_text_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Plain-text files as one row per line: file, line_no (from 1), text.
+def write_text_files(lines: DataFrame, folder: str) -> None:
+    """Writes ``file, line_no, text`` as UTF-8 text, each line followed by one newline.
+
+    Each file gets a folder ``file=<name>`` of its own, so names may hold any character.
+    """
+    (lines.repartition("file").sortWithinPartitions("file", "line_no").select("file", "text")
+     .write.option("lineSep", "\n").partitionBy("file").text(folder))
+
+
+def _numbered_lines(spark: SparkSession, paths: Sequence[str] | str, in_folders: bool) -> DataFrame:
+    """Lines of text files with their number, and the file split each was read from.
 
     Lines are numbered without gathering a file in one task: each file split
     is counted, the running sum over the (few) splits of a file gives each
     split's first line number, and rows inside a split keep their read order.
     """
-    lines = (spark.read.text(paths if isinstance(paths, str) else list(paths))
-             .select(F.col("value").alias("text"),
-                     F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("_seq")))
-    numbered = prefix_sum(lines.withColumn("_one", F.lit(1)), "_one", ["block", "_seq"],
-                          [F.col("block")], "_before", groups=["file"])
-    return numbered.select("file", (F.col("_before") + 1).alias("line_no"), "text")
+    reader = spark.read.option("lineSep", "\n")
+    if in_folders:
+        reader = reader.schema("value string, file string")
+    rows = reader.text(paths if isinstance(paths, str) else list(paths))
+    path = F.col("_metadata.file_path")
+    lines = rows.select(F.col("value").alias("text"), (F.col("file") if in_folders else path).alias("file"),
+                        F.struct(path, F.col("_metadata.file_block_start")).alias("split"),
+                        F.monotonically_increasing_id().alias("read_order"), F.lit(1).alias("one"))
+    numbered = prefix_sum(lines, "one", ["split", "read_order"], [F.col("split")], "before",
+                          groups=["file"])
+    return numbered.withColumn("line_no", F.col("before") + 1).drop("before", "one")
+
+
+def read_text_files(spark: SparkSession, paths: Sequence[str] | str,
+                    in_folders: bool = False) -> DataFrame:
+    """Plain-text files as one row per line: file, line_no (from 1), text.
+
+    Only a newline ends a line; a carriage return stays in it. ``file`` is the path, or
+    with ``in_folders`` the name given by a folder ``file=<name>``.
+    """
+    return _numbered_lines(spark, paths, in_folders).select("file", "line_no", "text")
+
+
+def read_text_documents(spark: SparkSession, paths: Sequence[str] | str,
+                        in_folders: bool = False) -> DataFrame:
+    """The non-blank lines of text files with the document each belongs to.
+
+    A document is a run of lines without a blank one (empty or only Unicode white space)
+    and is known by its file and first_line. Its lines stay rows, so a document may be
+    longer than a file split, or than a task can hold. Columns: file, first_line, line_no,
+    text; ``in_folders`` as in :func:`read_text_files`.
+    """
+    lines = _numbered_lines(spark, paths, in_folders)
+    after_blank = F.when(is_blank("text"), F.col("line_no") + 1)
+    placed = fill_forward(lines, after_blank, ["split", "read_order"], [F.col("split")],
+                          "first_line", groups=["file"])
+    return placed.where(~is_blank("text")).select(
+        "file", F.coalesce("first_line", F.lit(1)).cast("long").alias("first_line"), "line_no", "text")
