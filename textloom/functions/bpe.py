@@ -17,16 +17,36 @@ Distinct words are cached, since natural text repeats words heavily.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import regex
 
-from textloom.functions.text import WORD_PATTERN
+from textloom.functions.text import RUN_PATTERN, WORD_PATTERN
 
-_WORD_RE = regex.compile(WORD_PATTERN)
+_WORD_RE, _RUN_RE = regex.compile(WORD_PATTERN), regex.compile(RUN_PATTERN)
 _CACHE_LIMIT = 200_000
 
 
+@lru_cache(maxsize=16)
+def _special_pattern(spellings: tuple[str, ...]) -> regex.Pattern:
+    # Longest spelling first, so a longer special wins over a prefix.
+    return regex.compile("|".join(map(regex.escape, sorted(spellings, key=len, reverse=True))))
+
+
+def segments(text: str, specials: dict[str, int]) -> Iterator[tuple[str | None, int | None]]:
+    """``text`` cut at the exact spellings of special tokens: (piece, None) or (None, id)."""
+    start = 0
+    if specials:
+        for m in _special_pattern(tuple(specials)).finditer(text):
+            if m.start() > start:
+                yield text[start:m.start()], None
+            yield None, specials[m.group()]
+            start = m.end()
+    if start < len(text):
+        yield text[start:], None
+
+
 class BpeCodec:
     """Encoder for one tokenizer.
 
@@ -49,24 +69,17 @@ class BpeCodec:
             key = (self.token_ids[lhs], self.token_ids[rhs])
             if key not in self.ranks:
                 self.ranks[key] = (rank, self.token_ids[lhs + rhs])
-        if self.specials:
-            # Longest spelling first, so a longer special wins over a prefix.
-            alternatives = sorted(self.specials, key=len, reverse=True)
-            self._special_re = regex.compile(
-                "|".join(regex.escape(s) for s in alternatives))
-        else:
-            self._special_re = None
         self._cache: dict[str, tuple[int, ...]] = {}
         self._texts: dict[int, str] | None = None
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; nothing is added or truncated."""
         out: list[int] = []
-        for piece, special_id in self._segments(text):
+        for piece, special_id in segments(text, self.specials):
             if special_id is not None:
                 out.append(special_id)
             else:
-                for word in _WORD_RE.findall(piece):
+                for word in self.words(piece):
                     out.extend(self._word_ids(word))
         return out
 
@@ -88,7 +101,7 @@ class BpeCodec:
         out: list[int] = []
         dropped = 0
         char_ids = self.char_ids
-        for piece, special_id in self._segments(text):
+        for piece, special_id in segments(text, self.specials):
             if special_id is not None:
                 out.append(special_id)
                 continue
@@ -97,18 +110,9 @@ class BpeCodec:
                 out.extend(self._word_ids(word))
         return out, dropped
 
-    def _segments(self, text: str):
-        if self._special_re is None:
-            yield text, None
-            return
-        start = 0
-        for m in self._special_re.finditer(text):
-            if m.start() > start:
-                yield text[start:m.start()], None
-            yield None, self.specials[m.group()]
-            start = m.end()
-        if start < len(text):
-            yield text[start:], None
+    def words(self, text: str) -> list[str]:
+        """The pieces of ``text`` that are merged on their own."""
+        return _WORD_RE.findall(text)
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
         ids = self._cache.get(word)
@@ -157,3 +161,17 @@ class BpeCodec:
                 if rule is not None:
                     heapq.heappush(heap, (rule[0], p, sym[p], new, rule[1]))
         return [s for s in sym if s is not None]
+
+
+class ByteBpeCodec(BpeCodec):
+    """Encoder that loses nothing: its symbols are bytes, and white space counts.
+
+    Tokens other than special ones are spelled in ISO-8859-1, one character for each byte.
+    """
+
+    def words(self, text: str) -> list[str]:
+        return [run.encode().decode("latin-1") for run in _RUN_RE.findall(text)]
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text that ``ids`` came from; ids that end within a character give U+FFFD."""
+        return super().decode(ids).encode("latin-1").decode(errors="replace")

@@ -31,6 +31,9 @@ WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u200
 #: One pattern for Java (Spark) and the Python ``regex`` module.
 WORD_PATTERN = rf"[{WORD_CLASS}]+|[^{WORD_CLASS}{WHITE_SPACE_CLASS}]+"
 
+#: Cuts a text without loss: words as above, and runs of white space.
+RUN_PATTERN = rf"{WORD_PATTERN}|[{WHITE_SPACE_CLASS}]+"
+
 #: A string made only of white space (or empty).
 BLANK_PATTERN = rf"^[{WHITE_SPACE_CLASS}]*$"
 
@@ -43,6 +46,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(WORD_PATTERN), F.lit(0))
 
 
+def byte_runs(text: Column | str) -> Column:
+    """array<string> of the runs of ``text``, each byte of UTF-8 as one ISO-8859-1 character."""
+    return F.transform(F.regexp_extract_all(_col(text), F.lit(RUN_PATTERN), F.lit(0)),
+                       lambda run: F.decode(F.encode(run, "UTF-8"), "ISO-8859-1"))
+
+
 def is_blank(text: Column | str) -> Column:
     """True when ``text`` is empty or only Unicode white space."""
     return _col(text).rlike(BLANK_PATTERN)

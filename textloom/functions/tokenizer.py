@@ -16,13 +16,15 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textloom.functions.bpe import BpeCodec
+from textloom.functions.bpe import BpeCodec, ByteBpeCodec
+from textloom.functions.wordpiece import WordPieceCodec
 
 #: Largest vocabulary or merge list that is broadcast to executors. Real
 #: tokenizers hold 30,000 to 300,000 entries; a bigger table means the input
@@ -32,7 +34,7 @@ MAX_TOKENIZER_ENTRIES = 2_000_000
 IDS_TYPE = T.ArrayType(T.IntegerType())
 _PA_IDS = pa.list_(pa.int32())
 
-_CODECS: dict[int, BpeCodec] = {}
+_CODECS: dict[str, BpeCodec | WordPieceCodec] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -68,6 +70,7 @@ class Tokenizer:
     vocab: DataFrame
     merges: DataFrame
     _broadcast: object = field(default=None, repr=False)
+    codec: ClassVar[type] = BpeCodec
 
     @classmethod
     def from_tables(cls, vocab: DataFrame, merges: DataFrame) -> "Tokenizer":
@@ -99,19 +102,9 @@ class Tokenizer:
     def broadcast(self):
         """(key, broadcast) of both tables, size-checked and built once."""
         if self._broadcast is None:
-            # One bounded read per table: a table over the limit is refused
-            # after at most one row more than the limit reached the driver.
-            limit = MAX_TOKENIZER_ENTRIES
-            vocab_rows = self.vocab.limit(limit + 1).collect()
-            merge_rows = self.merges.limit(limit + 1).collect()
-            if max(len(vocab_rows), len(merge_rows)) > limit:
-                raise ValueError(
-                    f"tokenizer too large to broadcast: over {limit} tokens or merges")
-            tokens = sorted((r.token_id, r.token, bool(r.is_special)) for r in vocab_rows)
-            merges = [(r.lhs, r.rhs) for r in sorted(merge_rows, key=lambda r: r.rank)]
-            ship_package(self.spark)
-            key = uuid.uuid4().hex
-            self._broadcast = (key, self.spark.sparkContext.broadcast((tokens, merges)))
+            tokens = sorted((r.token_id, r.token, bool(r.is_special)) for r in bounded_rows(self.vocab))
+            merges = [(r.lhs, r.rhs) for r in sorted(bounded_rows(self.merges), key=lambda r: r.rank)]
+            self._broadcast = share(self.spark, self.codec, tokens, merges)
         return self._broadcast
 
     def encode(self, text: Column | str) -> Column:
@@ -127,14 +120,71 @@ class Tokenizer:
         return _decode_udf(self.broadcast())(_col(ids))
 
 
-def codec_for(shared) -> BpeCodec:
+class ByteTokenizer(Tokenizer):
+    """A byte-level BPE tokenizer: its ids decode back to the exact text.
+
+    Its tables spell tokens in ISO-8859-1, one character for each byte.
+    """
+
+    codec = ByteBpeCodec
+
+
+@dataclass
+class WordPieceTokenizer:
+    """A lower-casing WordPiece tokenizer given as its vocabulary table.
+
+    ``vocab`` has token_id, token, is_special and continues: whether the token goes on
+    within a word instead of starting one. ``unknown_id`` stands for a word that the
+    vocabulary can't spell.
+    """
+
+    vocab: DataFrame
+    unknown_id: int
+    _broadcast: object = field(default=None, repr=False)
+
+    @classmethod
+    def from_marked(cls, vocab: DataFrame, unknown_id: int, mark: str = "##") -> "WordPieceTokenizer":
+        """From a vocabulary that writes ``mark`` before tokens that go on within a word."""
+        continues = F.col("token").startswith(mark) & (F.char_length("token") > len(mark))
+        token = F.when(continues, F.substring("token", len(mark) + 1, 1 << 30)).otherwise(F.col("token"))
+        return cls(vocab.select("token_id", token.alias("token"), "is_special",
+                                continues.alias("continues")), unknown_id)
+
+    def broadcast(self):
+        """(key, broadcast) of the table, size-checked and built once."""
+        if self._broadcast is None:
+            tokens = [(r.token_id, r.token, bool(r.is_special), bool(r.continues))
+                      for r in bounded_rows(self.vocab)]
+            self._broadcast = share(self.vocab.sparkSession, WordPieceCodec, tokens, self.unknown_id)
+        return self._broadcast
+
+    def encode(self, text: Column | str) -> Column:
+        """array<int> ids of ``text``; null for null text."""
+        return _encode_udf(self.broadcast())(_col(text))
+
+
+def bounded_rows(table: DataFrame) -> list:
+    """The rows of a tokenizer table; one over the limit is refused after a row too many."""
+    rows = table.limit(MAX_TOKENIZER_ENTRIES + 1).collect()
+    if len(rows) > MAX_TOKENIZER_ENTRIES:
+        raise ValueError(
+            f"tokenizer too large to broadcast: over {MAX_TOKENIZER_ENTRIES} tokens or merges")
+    return rows
+
+
+def share(spark: SparkSession, codec: type, *parts: object) -> tuple[str, object]:
+    """A codec's type and arguments for the executors, and the key under which they keep it."""
+    ship_package(spark)
+    return uuid.uuid4().hex, spark.sparkContext.broadcast((codec, *parts))
+
+
+def codec_for(shared) -> BpeCodec | WordPieceCodec:
     """The worker's codec for a broadcast tokenizer, built on first use."""
     key, bc = shared
     codec = _CODECS.get(key)
     if codec is None:
-        tokens, merges = bc.value
-        codec = BpeCodec(tokens, merges)
-        _CODECS[key] = codec
+        kind, *parts = bc.value
+        codec = _CODECS[key] = kind(*parts)
     return codec
 
 

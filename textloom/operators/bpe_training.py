@@ -92,9 +92,12 @@ class BpeModel:
 
 def train_bpe(counts: DataFrame, vocab_size: int = 30_000, min_frequency: int = 0,
               special_tokens: Sequence[str] = DEFAULT_SPECIAL_TOKENS,
-              folder: str | None = None, stop_after: int | None = None) -> BpeModel:
+              folder: str | None = None, stop_after: int | None = None,
+              characters: Sequence[str] | None = None) -> BpeModel:
     """Learns a vocabulary and merges from a ``word, freq`` table.
 
+    The alphabet is that of the words, or ``characters``, in order, which must cover it.
+
     With a ``folder``, merges are appended to ``<folder>/merges`` as training
     proceeds, and a later call with the same words goes on after the last one
     stored there. ``stop_after`` ends training early, at that many merges.
@@ -102,7 +105,7 @@ def train_bpe(counts: DataFrame, vocab_size: int = 30_000, min_frequency: int =
     spark = counts.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    chars = [r.ch for r in alphabet(counts).orderBy("ch").collect()]
+    chars = characters or [r.ch for r in alphabet(counts).orderBy("ch").collect()]
     model = BpeModel([*special_tokens, *chars], len(special_tokens))
     points, first_id = np.array([ord(c) for c in chars], np.int64), len(special_tokens)
     words = counts.select("freq", "word").where(F.char_length("word") > 1).mapInArrow(

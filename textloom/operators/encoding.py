@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textloom.functions.tokenizer import Tokenizer
+from textloom.functions.tokenizer import Tokenizer, WordPieceTokenizer
 
 
 def require_eos(eos_id: int | None) -> int:
@@ -42,17 +42,19 @@ def ones_like(ids: Column | str) -> Column:
     return F.transform(ids, lambda _: F.lit(1))
 
 
-def encode_examples(df: DataFrame, tokenizer: Tokenizer, text_col: str = "text",
+def encode_examples(df: DataFrame, tokenizer: Tokenizer | WordPieceTokenizer, text_col: str = "text",
                     cls_id: int = 1, sep_id: int = 2, max_length: int | None = None,
                     flag_truncated: bool = False) -> DataFrame:
     """Adds ``input_ids`` and ``attention_mask`` for a sequence classifier.
 
-    Neither padded nor (without ``max_length``) truncated. With
+    Texts are lower-cased; a WordPiece tokenizer does that itself, after it has found
+    special tokens. Neither padded nor (without ``max_length``) truncated. With
     ``flag_truncated`` a boolean ``truncated`` column tells which rows lost
     ids to ``max_length``.
     """
     text = F.col(text_col)
-    full = F.concat(F.array(F.lit(cls_id)), tokenizer.encode(F.lower(text)),
+    read = text if isinstance(tokenizer, WordPieceTokenizer) else F.lower(text)
+    full = F.concat(F.array(F.lit(cls_id)), tokenizer.encode(read),
                     F.array(F.lit(sep_id)))
     out = df.withColumn("_full_ids", F.when(text.isNull(), F.lit(None)).otherwise(full))
     if max_length is not None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.functions.text import WHITE_SPACE_CHARS, code_points, is_blank, normalised_label
-from textloom.functions.tokenizer import IDS_TYPE, codec_for
+from textloom.functions.tokenizer import IDS_TYPE, Tokenizer, WordPieceTokenizer, codec_for
 from textloom.operators import batching as B
 from textloom.operators.encoding import encode_examples
 from textloom.plans.documents import CLS_ID, PAD_ID, SEP_ID, pretrained_tokenizer
@@ -189,6 +189,24 @@ def store_padded_batches(spark: SparkSession, root: str) -> DataFrame:
                                              "attention_mask", "labels")
 
 
+def review_inputs(spark: SparkSession, root: str, tokenizer: Tokenizer | WordPieceTokenizer,
+                  folder: str) -> DataFrame:
+    """Encodes all reviews for a classifier and stores its padded training batches.
+
+    Returns review_id, input_ids and attention_mask as stored in ``<folder>/inputs``.
+    The batches in ``<folder>/batches`` are those of :func:`store_padded_batches` with
+    these ids.
+    """
+    reviews = distinct_reviews(spark, root).select("review_id", "split", "label", "text")
+    encode_examples(reviews, tokenizer, "text", CLS_ID, SEP_ID).drop("text").write.parquet(
+        f"{folder}/inputs")
+    inputs = spark.read.parquet(f"{folder}/inputs")
+    train = select_split(inputs, "train", ["review_id", "label", "input_ids"])
+    write_batches(padded_training_batches(
+        train.where(F.col("input_ids").isNotNull() & F.col("label").isin(0, 1))), f"{folder}/batches")
+    return inputs.select("review_id", "input_ids", "attention_mask")
+
+
 # ----------------------------------------------------------------------------
 # Classifier
 

@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textloom.functions.text import DEFAULT_SPECIAL_TOKENS
-from textloom.functions.tokenizer import Tokenizer
+from textloom.functions.text import DEFAULT_SPECIAL_TOKENS, byte_runs
+from textloom.functions.tokenizer import ByteTokenizer, Tokenizer
 from textloom.operators import vocabulary as V
 from textloom.operators.bpe_training import BpeModel, train_bpe
 from textloom.plans.documents import DOC_KEYS
+from textloom.plans.token_store import TokenStreamStore
 from textloom.session import job_folder
 from textloom.sources import tables
 
 #: Default target vocabulary size of BPE training.
 VOCAB_SIZE = 30_000
+#: The special token of a byte-level tokenizer.
+END_OF_TEXT = "<|endoftext|>"
 #: Candidate pairs reported by the top-pairs step.
 TOP_PAIRS = 512
 
@@ -99,6 +102,35 @@ def apply_merge_round(spark: SparkSession, root: str) -> DataFrame:
                          F.regexp_extract_all("word", F.lit(pattern), F.lit(0)).alias("symbols"))
 
 
+def learn_byte_tokenizer(texts: DataFrame, folder: str, text_col: str = "text") -> ByteTokenizer:
+    """Learns a byte-level tokenizer and stores it as ``<folder>/vocab`` and ``/merges``.
+
+    Id 0 is the end-of-text token, ids 1 to 256 are the bytes, then come merged tokens.
+    Training that was stopped goes on after the last merge stored there.
+    """
+    counts = V.word_counts(texts.select(F.explode(byte_runs(text_col)).alias("word")))
+    model = train_bpe(counts, VOCAB_SIZE, special_tokens=[END_OF_TEXT], folder=folder,
+                      characters=[chr(byte) for byte in range(256)])
+    model.vocab_frame(texts.sparkSession).coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/vocab")
+    return ByteTokenizer.load(texts.sparkSession, folder)
+
+
+def byte_level_token_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stores the documents as a token stream from which every text can be read back exactly.
+
+    The tokenizer is learned from the training lines and stored in ``<folder>/tokenizer``,
+    the stream in ``<folder>/stream``; a later call with the same folder goes on where an
+    earlier one stopped. One row per document: shard, row_in_shard, doc_id, start_offset,
+    input_ids.
+    """
+    folder = folder or job_folder(spark, "byte-level-stream")
+    tokenizer = learn_byte_tokenizer(tables.corpus_lines(spark, root), f"{folder}/tokenizer")
+    store = TokenStreamStore(spark, f"{folder}/stream", tokenizer, eos_id=0)
+    store.run(tables.web_docs(spark, root))
+    return store.documents().select(*DOC_KEYS, "doc_id", "start_offset", "input_ids")
+
+
 def learn_tokenizer(counts: DataFrame, folder: str) -> BpeModel:
     """Learns a tokenizer from ``word, freq`` and stores it as ``<folder>/vocab`` and ``/merges``.
 
