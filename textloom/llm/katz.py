@@ -36,10 +36,10 @@ DISCOUNTED = 5
 END = np.uint64(0)
 
 _CHUNKS = ("chunk long, doc_ids array<long>, held array<boolean>, lengths array<int>,"
-           " vocabulary binary, tokens binary")
-_ASKED = "range int, chunk long, keys binary, counts binary"
-_TOLD = ("range int, chunk long, counts binary, first binary, tokens long, kinds long,"
-         " seen array<long>")
+           " words int, vocabulary binary, tokens binary")
+_ASKED = "range int, chunk long, size int, keys binary, counts binary, opens binary"
+_TOLD = ("range int, chunk long, counts binary, first binary, opens binary, tokens long,"
+         " kinds long, seen array<long>")
 
 
 def _packed(array: np.ndarray) -> bytes:
@@ -51,6 +51,25 @@ def _unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), kind)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, whose high bytes are mostly zero and lie together."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return _packed(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T))
+
+
+def _unpacked_keys(data: bytes, count: int) -> np.ndarray:
+    steps = np.ascontiguousarray(_unpacked(data, 8 * count, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _flags(values: np.ndarray) -> bytes:
+    return np.packbits(values).tobytes()
+
+
+def _bits(data: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(data, np.uint8), count=count).view(bool)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts the documents of a partition into chunks of word numbers."""
     # A row number that no other partition gives; a chunk is named by its first.
@@ -63,8 +82,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([row]), pa.array([ids], pa.list_(pa.int64())),
              pa.array([held], pa.list_(pa.bool_())),
              pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
-             pa.array([vocabulary.tobytes()]), pa.array([_packed(tokens.astype(np.uint32))])],
-            ["chunk", "doc_ids", "held", "lengths", "vocabulary", "tokens"])
+             pa.array([len(vocabulary)], pa.int32()), pa.array([_packed_keys(vocabulary)]),
+             pa.array([_packed(tokens.astype(np.uint32))])],
+            ["chunk", "doc_ids", "held", "lengths", "words", "vocabulary", "tokens"])
 
     for batch in batches:
         data = batch.column(2).cast(pa.binary()).to_pylist()
@@ -88,7 +108,7 @@ class _Chunk:
     def __init__(self, row: dict):
         self.row = row
         self.lengths = np.array(row["lengths"])
-        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+        self.vocabulary = _unpacked_keys(row["vocabulary"], row["words"])
         self.tokens = _unpacked(row["tokens"], int(self.lengths.sum()), np.uint32)
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
         self.trains = np.repeat(~np.array(row["held"], dtype=bool), self.lengths)
@@ -132,22 +152,27 @@ def _asker(order: int, ranges: int):
         for row in _rows(batches):
             chunk = _Chunk(row)
             trains = chunk.trains
+            # What a held-out token follows may need a backoff weight.
+            followed = np.flatnonzero(~trains) - 1
             if order > 1:
                 keys, _, tokens = chunk.pairs()
                 if order > 2:
                     keys, _, tokens, at = chunk.triples(keys, tokens)
-                    trains = trains[at]
+                    trains, followed = trains[at], followed[:0]
             else:
                 # Words hash to themselves, except that the end must share a range's order.
                 keys, tokens = chunk.vocabulary, chunk.tokens
-            counts = np.bincount(tokens[trains], minlength=len(keys))
+            counts, opens = np.bincount(tokens[trains], minlength=len(keys)), np.zeros(len(keys), bool)
+            # The token before a chunk's first is an end, as is its last.
+            opens[tokens[followed]] = True
             cuts = _cuts(keys, ranges)
             full = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(full, pa.int32()), pa.array([row["chunk"]] * len(full), pa.int64()),
-                 pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
-                 pa.array([_packed(counts[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())],
-                ["range", "chunk", "keys", "counts"])
+                 pa.array(np.diff(cuts)[full], pa.int32()),
+                 *(pa.array([pack(values[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())
+                   for pack, values in ((_packed_keys, keys), (_packed, counts), (_flags, opens)))],
+                ["range", "chunk", "size", "keys", "counts", "opens"])
     return run
 
 
@@ -155,14 +180,17 @@ def _teller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answers each question with the counts of the whole corpus.
 
     Exactly one chunk is told that it holds a word, pair or triple ``first``, so that
-    sums over chunks count everything once.
+    sums over chunks count everything once. All are told whether a held-out token follows
+    it anywhere.
     """
     for part, rows in groupby(_rows(batches), key=lambda r: r["range"]):
         rows = list(rows)
-        sizes = [len(r["keys"]) // 8 for r in rows]
+        sizes = [r["size"] for r in rows]
         keys, first, place = np.unique(
-            np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64),
+            np.concatenate([_unpacked_keys(r["keys"], r["size"]) for r in rows]),
             return_index=True, return_inverse=True)
+        opens = np.zeros(len(keys), bool)
+        opens[place[np.concatenate([_bits(r["opens"], r["size"]) for r in rows])]] = True
         counts = np.concatenate([_unpacked(r["counts"], n, np.int64)
                                  for r, n in zip(rows, sizes, strict=True)])
         totals = np.bincount(place, counts, len(keys)).astype(np.int64)
@@ -177,11 +205,12 @@ def _teller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array([part] * len(rows), pa.int32()), pa.array([r["chunk"] for r in rows]),
              pa.array([_packed(a) for a in answers], pa.binary()),
-             pa.array([np.packbits(o).tobytes() for o in np.split(own, cuts)], pa.binary()),
+             *(pa.array([_flags(part) for part in np.split(flags, cuts)], pa.binary())
+               for flags in (own, opens[place])),
              pa.array([int(totals.sum())] + [0] * others),
              pa.array([int((totals > 0).sum())] + [0] * others),
              pa.array([seen.tolist()] + [[0] * len(seen)] * others, pa.list_(pa.int64()))],
-            ["range", "chunk", "counts", "first", "tokens", "kinds", "seen"])
+            ["range", "chunk", "counts", "first", "opens", "tokens", "kinds", "seen"])
 
 
 def discounts(seen: list[int]) -> np.ndarray:
@@ -209,19 +238,20 @@ def _share(count: np.ndarray, before: np.ndarray, factors: np.ndarray) -> np.nda
     return kept * count / (before + 1.0)
 
 
-def _told(rows: list[dict], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts and first marks of a chunk's words, pairs or triples, from all ranges in order."""
-    counts, first = [np.empty(0, np.int64)], [np.empty(0, bool)]
+def _told(rows: list[dict], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts and both marks of a chunk's words, pairs or triples, from all ranges in order."""
+    counts, first, opens = [np.empty(0, np.int64)], [np.empty(0, bool)], [np.empty(0, bool)]
     for row in rows:
         size = int(sizes[row["range"]])
         counts.append(_unpacked(row["counts"], size, np.int64))
-        first.append(np.unpackbits(np.frombuffer(row["first"], np.uint8), count=size).view(bool))
-    return np.concatenate(counts), np.concatenate(first)
+        first.append(_bits(row["first"], size))
+        opens.append(_bits(row["opens"], size))
+    return np.concatenate(counts), np.concatenate(first), np.concatenate(opens)
 
 
 _SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long,"
            " base_score double, score double, chunk long, range int, keys binary, shares binary,"
-           " lower binary, asked binary, rows binary, times binary")
+           " lower binary, size int, asked binary, rows binary, times binary")
 
 
 def _scorer(ranges: int, total: int, kinds: int, factors: list[np.ndarray]):
@@ -236,7 +266,7 @@ def _scorer(ranges: int, total: int, kinds: int, factors: list[np.ndarray]):
     def score(chunk: _Chunk, *told: list[dict]) -> Iterator[pa.RecordBatch]:
         keys, at, pair = chunk.pairs()
         triple_keys, triple_at, triple, inner = chunk.triples(keys, pair)
-        (count, _), (pair_count, first), (triple_count, triple_first) = (
+        (count, _, opens), (pair_count, first, pair_opens), (triple_count, triple_first, _) = (
             _told(rows, np.diff(_cuts(k, ranges)))
             for rows, k in zip(told, (chunk.vocabulary, keys, triple_keys), strict=True))
         end = int(np.searchsorted(chunk.vocabulary, END))
@@ -259,11 +289,11 @@ def _scorer(ranges: int, total: int, kinds: int, factors: list[np.ndarray]):
             base_score=np.add.reduceat(base[tokens], starts), score=np.add.reduceat(logs, starts))
 
         # Texts with words that never followed those before; unknown ones have weight 1.
-        one = np.flatnonzero(first)
+        one = np.flatnonzero(first & opens[before[at]])
         open_at = np.flatnonzero(~known & (count[before] > 0))
         yield questions(chunk, row, 0, chunk.vocabulary, before[at[one]], share[one],
                         10 ** base[tokens[at[one]]], before[open_at], open_at)
-        one = np.flatnonzero(triple_first)
+        one = np.flatnonzero(triple_first & pair_opens[pair[triple_at - 1]])
         open_at = inner[~triple_known & (pair_count[pair[inner - 1]] > 0)]
         yield questions(chunk, row, ranges, keys, pair[triple_at[one] - 1], triple_share[one],
                         share[pair[triple_at[one]]], pair[open_at - 1], open_at)
@@ -285,14 +315,15 @@ def _scorer(ranges: int, total: int, kinds: int, factors: list[np.ndarray]):
         given, wanted = _cuts(keys[gives], ranges), _cuts(keys[asked], ranges)
         parts = np.flatnonzero(np.diff(given) + np.diff(wanted))
 
-        def cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-            return pa.array([values[cuts[i]:cuts[i + 1]].tobytes() for i in parts], pa.binary())
+        def cut(values: np.ndarray, cuts: np.ndarray, pack=_packed) -> pa.Array:
+            return pa.array([pack(values[cuts[i]:cuts[i + 1]]) for i in parts], pa.binary())
 
         return _batch(
             chunk=np.full(len(parts), chunk.row["chunk"]), range=parts + offset,
-            keys=cut(keys[gives], given), shares=cut(shares[gives], given),
-            lower=cut(lower[gives], given), asked=cut(keys[asked], wanted),
-            rows=cut(row[text], wanted), times=cut(times, wanted))
+            keys=cut(keys[gives], given, _packed_keys), shares=cut(shares[gives], given, np.ndarray.tobytes),
+            lower=cut(lower[gives], given, np.ndarray.tobytes), size=np.diff(wanted)[parts],
+            asked=cut(keys[asked], wanted, _packed_keys), rows=cut(row[text], wanted),
+            times=cut(times, wanted))
     return run
 
 
@@ -312,16 +343,17 @@ def _weigher(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Backoff weights of a range's words or pairs, for the texts of each chunk that asks for them."""
     for _, rows in groupby(_rows(batches), key=lambda r: r["range"]):
         rows = list(rows)
-        keys, shares, lower = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind
-                               in (("keys", np.uint64), ("shares", float), ("lower", float)))
+        shares, lower = (np.frombuffer(b"".join(r[name] for r in rows), float)
+                         for name in ("shares", "lower"))
+        keys = np.concatenate([_unpacked_keys(r["keys"], len(r["shares"]) // 8) for r in rows])
         words, place = np.unique(keys, return_inverse=True)
         weight = np.log10((1 - np.bincount(place, shares)) / (1 - np.bincount(place, lower)))
         answers = []
         for row in rows:
-            if asked := row["asked"]:
-                at = np.searchsorted(words, np.frombuffer(asked, np.uint64))
-                docs, text = np.unique(np.frombuffer(row["rows"], np.int64), return_inverse=True)
-                times = np.frombuffer(row["times"], np.int64)
+            if size := row["size"]:
+                at = np.searchsorted(words, _unpacked_keys(row["asked"], size))
+                docs, text = np.unique(_unpacked(row["rows"], size, np.int64), return_inverse=True)
+                times = _unpacked(row["times"], size, np.int64)
                 answers.append((row["chunk"], docs.tobytes(),
                                 np.bincount(text, times * weight[at]).tobytes()))
         if answers:
@@ -375,12 +407,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
                for counts in told[1:]]
     both = chunks.withColumn("kind", F.lit(0))
     for kind, counts in enumerate(told, 1):
-        both = both.unionByName(counts.select("chunk", "range", "counts", "first",
+        both = both.unionByName(counts.select("chunk", "range", "counts", "first", "opens",
                                               F.lit(kind).alias("kind")), allowMissingColumns=True)
     scored = stored(map_batches(_by(both, "chunk", max(8, number // 2), "kind", "range"),
                                 _scorer(ranges, total, kinds, factors), _SCORED), "lm-scores")
     questions = scored.filter("range is not null").select(
-        "range", "chunk", "keys", "shares", "lower", "asked", "rows", "times")
+        "range", "chunk", "keys", "shares", "lower", "size", "asked", "rows", "times")
     answers = map_batches(_by(questions, "range", 2 * ranges), _weigher,
                           "chunk long, rows binary, weights binary")
     weights = map_batches(_by(answers, "chunk", max(8, number // 2)), _adder,
