@@ -31,19 +31,19 @@ def read_dataset(spark: SparkSession, root: str, name: str,
     return df.select("split", *[c for c in df.columns if c != "split"])
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The file system that Spark reads a path from, and the path in it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    files, place = _file_system(spark, path)
+    files, place = file_system(spark, path)
     return files.exists(place)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    files, place = _file_system(spark, path)
+    files, place = file_system(spark, path)
     return files.exists(place) and files.getFileStatus(place).isDirectory()
 
 
