@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.llm.tables import stored
+from textloom.llm.tables import discard, stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -17,10 +17,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     round reads the last one's stored links, so none repeats earlier work.
     """
     pairs = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("peer"))
-    pairs = stored(pairs.filter("node <> peer").distinct(), "links")
+    held = stored(pairs.filter("node <> peer").distinct(), "links")
     state = None
     while True:
-        both = pairs.union(pairs.select("peer", "node"))
+        both = held.union(held.select("peer", "node"))
         lowest = both.groupBy("node").agg(F.least("node", F.min("peer")).alias("low"))
         pairs = (both.filter("peer > node").join(lowest, "node")
                  .select(F.col("peer").alias("node"), F.col("low").alias("peer")).distinct())
@@ -28,10 +28,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         moved = pairs.join(lowest, "node").select(
             F.when(F.col("peer") == F.col("low"), F.col("node")).otherwise(F.col("peer"))
             .alias("node"), F.col("low").alias("peer"))
-        pairs = stored(moved.distinct(), "links")
-        before, state = state, pairs.agg(
+        last, held = held, stored(moved.distinct(), "links")
+        discard(last)
+        before, state = state, held.agg(
             F.count("*"), F.sum(F.xxhash64("node", "peer").cast("decimal(38,0)"))).first()
         if state == before:
             break
-    whole = pairs.select("node", F.col("peer").alias("component"))
-    return whole.union(pairs.select("peer", "peer").distinct())
+    whole = held.select("node", F.col("peer").alias("component"))
+    return whole.union(held.select("peer", "peer").distinct())

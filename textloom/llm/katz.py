@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.llm.tables import map_batches, stored
+from textloom.llm.tables import discard, map_batches, stored
 from textloom.llm.words import SPACED, mix, words_by_text
 
 #: Tokens of a chunk, and of a hash range, about.
@@ -377,6 +377,26 @@ def _by(df: DataFrame, key: str, parts: int, *order: str) -> DataFrame:
     return df.repartition(parts, key).sortWithinPartitions(key, *order)
 
 
+def _count(chunks: DataFrame, order: int, ranges: int) -> DataFrame:
+    """What each chunk is told of its words (order 1), pairs (2) or triples (3)."""
+    asked = map_batches(chunks, _asker(order, ranges), _ASKED)
+    return stored(map_batches(_by(asked, "range", ranges), _teller, _TOLD), f"lm-counts-{order}")
+
+
+def _score(chunks: DataFrame, told: list[DataFrame], parts: int, ranges: int, total: int,
+           kinds: int) -> DataFrame:
+    """Scores without backoff weights, and the questions for these."""
+    factors = [discounts(list(counts.agg(*[F.coalesce(F.sum(F.col("seen")[r]), F.lit(0))
+                                           for r in range(DISCOUNTED + 1)]).first()))
+               for counts in told[1:]]
+    both = chunks.withColumn("kind", F.lit(0))
+    for kind, counts in enumerate(told, 1):
+        both = both.unionByName(counts.select("chunk", "range", "counts", "first", "opens",
+                                              F.lit(kind).alias("kind")), allowMissingColumns=True)
+    return stored(map_batches(_by(both, "chunk", parts, "kind", "range"),
+                              _scorer(ranges, total, kinds, factors), _SCORED), "lm-scores")
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: how likely the model finds its whole text.
 
@@ -396,21 +416,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     number, tokens = chunks.agg(F.count("*"), F.sum(F.aggregate(
         "lengths", F.lit(0).cast("long"), lambda s, n: s + n))).first()
     ranges = max(8, (tokens or 0) // RANGE)
-    told = []
-    for order, name in enumerate(("lm-words", "lm-pairs", "lm-triples"), 1):
-        asked = map_batches(chunks, _asker(order, ranges), _ASKED)
-        told.append(stored(map_batches(_by(asked, "range", ranges), _teller, _TOLD), name))
+    told = [_count(chunks, order, ranges) for order in (1, 2, 3)]
     total, kinds = told[0].agg(F.coalesce(F.sum("tokens"), F.lit(0)),
                                F.coalesce(F.sum("kinds"), F.lit(0))).first()
-    factors = [discounts(list(counts.agg(*[F.coalesce(F.sum(F.col("seen")[r]), F.lit(0))
-                                           for r in range(DISCOUNTED + 1)]).first()))
-               for counts in told[1:]]
-    both = chunks.withColumn("kind", F.lit(0))
-    for kind, counts in enumerate(told, 1):
-        both = both.unionByName(counts.select("chunk", "range", "counts", "first", "opens",
-                                              F.lit(kind).alias("kind")), allowMissingColumns=True)
-    scored = stored(map_batches(_by(both, "chunk", max(8, number // 2), "kind", "range"),
-                                _scorer(ranges, total, kinds, factors), _SCORED), "lm-scores")
+    scored = _score(chunks, told, max(8, number // 2), ranges, total, kinds)
+    discard(chunks, *told)
     questions = scored.filter("range is not null").select(
         "range", "chunk", "keys", "shares", "lower", "size", "asked", "rows", "times")
     answers = map_batches(_by(questions, "range", 2 * ranges), _weigher,

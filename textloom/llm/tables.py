@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from textloom.functions.tokenizer import ship_package
 from textloom.session import checkpoint_dir
+from textloom.sources.datasets import file_system
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -21,7 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes the files of tables that :func:`stored` returned, once nothing reads them again."""
+    for table in tables:
+        files, place = file_system(table.sparkSession, table.stored_path)
+        files.delete(place, True)
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
