@@ -43,23 +43,29 @@ _TOLD = ("range int, chunk long, counts binary, first binary, opens binary, toke
 
 
 def _packed(array: np.ndarray) -> bytes:
-    return pa.compress(array.tobytes(), "zstd", asbytes=True)
+    """Compressed numbers. All first bytes lie together, then all second ones: that packs best."""
+    planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
-    size = count * np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, count * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).ravel()
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
-    """Sorted hashes as their differences, whose high bytes are mostly zero and lie together."""
-    steps = np.diff(keys, prepend=np.uint64(0))
-    return _packed(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T))
+    """Sorted hashes as their differences, whose high bytes are mostly zero."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpacked_keys(data: bytes, count: int) -> np.ndarray:
-    steps = np.ascontiguousarray(_unpacked(data, 8 * count, np.uint8).reshape(8, -1).T)
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_unpacked(data, count, np.uint64), dtype=np.uint64)
+
+
+def _packed_shares(values: np.ndarray) -> bytes:
+    """Fractions, of which many are equal, so their bytes stay together."""
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
 
 
 def _flags(values: np.ndarray) -> bytes:
@@ -250,8 +256,8 @@ def _told(rows: list[dict], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 _SCORED = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long,"
-           " base_score double, score double, chunk long, range int, keys binary, shares binary,"
-           " lower binary, size int, asked binary, rows binary, times binary")
+           " base_score double, score double, chunk long, range int, given int, keys binary,"
+           " shares binary, lower binary, size int, asked binary, rows binary, times binary")
 
 
 def _scorer(ranges: int, total: int, kinds: int, factors: list[np.ndarray]):
@@ -320,8 +326,9 @@ def _scorer(ranges: int, total: int, kinds: int, factors: list[np.ndarray]):
 
         return _batch(
             chunk=np.full(len(parts), chunk.row["chunk"]), range=parts + offset,
-            keys=cut(keys[gives], given, _packed_keys), shares=cut(shares[gives], given, np.ndarray.tobytes),
-            lower=cut(lower[gives], given, np.ndarray.tobytes), size=np.diff(wanted)[parts],
+            given=np.diff(given)[parts], keys=cut(keys[gives], given, _packed_keys),
+            shares=cut(shares[gives], given, _packed_shares), lower=cut(lower[gives], given, _packed_shares),
+            size=np.diff(wanted)[parts],
             asked=cut(keys[asked], wanted, _packed_keys), rows=cut(row[text], wanted),
             times=cut(times, wanted))
     return run
@@ -343,9 +350,10 @@ def _weigher(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Backoff weights of a range's words or pairs, for the texts of each chunk that asks for them."""
     for _, rows in groupby(_rows(batches), key=lambda r: r["range"]):
         rows = list(rows)
-        shares, lower = (np.frombuffer(b"".join(r[name] for r in rows), float)
-                         for name in ("shares", "lower"))
-        keys = np.concatenate([_unpacked_keys(r["keys"], len(r["shares"]) // 8) for r in rows])
+        shares, lower = (np.concatenate([np.frombuffer(pa.decompress(
+            r[name], 8 * r["given"], "zstd", asbytes=True), float) for r in rows])
+            for name in ("shares", "lower"))
+        keys = np.concatenate([_unpacked_keys(r["keys"], r["given"]) for r in rows])
         words, place = np.unique(keys, return_inverse=True)
         weight = np.log10((1 - np.bincount(place, shares)) / (1 - np.bincount(place, lower)))
         answers = []
@@ -422,7 +430,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     scored = _score(chunks, told, max(8, number // 2), ranges, total, kinds)
     discard(chunks, *told)
     questions = scored.filter("range is not null").select(
-        "range", "chunk", "keys", "shares", "lower", "size", "asked", "rows", "times")
+        "range", "chunk", "given", "keys", "shares", "lower", "size", "asked", "rows", "times")
     answers = map_batches(_by(questions, "range", 2 * ranges), _weigher,
                           "chunk long, rows binary, weights binary")
     weights = map_batches(_by(answers, "chunk", max(8, number // 2)), _adder,
