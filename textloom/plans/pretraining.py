@@ -6,18 +6,25 @@ documents end, so each position is read exactly once an epoch.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.functions.text import normalised_label
 from textloom.operators.batching import assign_batches, shuffle_epochs, stream_windows
 from textloom.operators.ordering import key_range_bucket, prefix_sum
-from textloom.plans.documents import DOC_KEYS, EOS_ID, encoded_documents
+from textloom.operators.packing import cut_pieces, pack_pieces, padded_windows
+from textloom.plans.documents import DOC_KEYS, EOS_ID, PAD_ID, encoded_documents
 from textloom.plans.sequences import CONTEXT_LENGTH, ended_sequences, sequence_offsets
 from textloom.session import job_folder
 from textloom.sources import tables
+from textloom.sources.datasets import path_exists
 
 EPOCHS, SEED, BATCH_SIZE = 2, 42, 8
+#: Tokens in a file of a stream stored by position.
+TOKENS_PER_FILE = 1 << 24
 #: Weight of the single-token share in a pair's probability, in pairs.
 PRIOR_PAIRS = 100
 
@@ -27,15 +34,13 @@ def _window(position: str, length: int) -> Column:
     return ((at - at % length) / length).cast("long")
 
 
-def stored_stream_windows(spark: SparkSession, root: str,
-                          length: int = CONTEXT_LENGTH) -> DataFrame:
-    """Windows of a stored token stream: window_id, input_ids, target_ids.
+def windows_of_stream(tokens: DataFrame, length: int) -> DataFrame:
+    """Windows of stored tokens (global_pos, token_id): window_id, input_ids, target_ids.
 
     Targets are the tokens at the next position, null where none is stored. Only
     positions count, so appending to the stream changes none but its last window.
     A window also gets the first token of the next one, its last target.
     """
-    tokens = tables.read_table(spark, root, "stored_tokens").select("global_pos", "token_id")
     window = _window("global_pos", length)
     readers = F.when((F.col("global_pos") % length == 0) & (window > 0),
                      F.array(window, window - 1)).otherwise(F.array(window))
@@ -54,6 +59,84 @@ def stored_stream_windows(spark: SparkSession, root: str,
         F.transform("own", target).alias("target_ids"))
 
 
+def stored_stream_windows(spark: SparkSession, root: str,
+                          length: int = CONTEXT_LENGTH) -> DataFrame:
+    """Windows of the stored token stream, as by :func:`windows_of_stream`."""
+    tokens = tables.read_table(spark, root, "stored_tokens").select("global_pos", "token_id")
+    return windows_of_stream(tokens, length)
+
+
+def write_stream_by_position(tokens: DataFrame, folder: str) -> None:
+    """Stores global_pos and token_id in files of neighbouring positions.
+
+    ``<folder>/ranges`` lists each file with its first and last position.
+    """
+    spark = tokens.sparkSession
+    tokens = tokens.select("global_pos", "token_id")
+    files = max(1, -(-tokens.count() // TOKENS_PER_FILE))
+    (tokens.repartitionByRange(files, "global_pos").sortWithinPartitions("global_pos")
+     .write.parquet(f"{folder}/tokens"))
+    (spark.read.parquet(f"{folder}/tokens").groupBy(F.col("_metadata.file_name").alias("file"))
+     .agg(F.min("global_pos").alias("first"), F.max("global_pos").alias("last"))
+     .write.parquet(f"{folder}/ranges"))
+
+
+def read_batch(spark: SparkSession, folder: str, epoch: int, batch_id: int,
+               batch_size: int = BATCH_SIZE, seed: int = SEED,
+               length: int = CONTEXT_LENGTH) -> DataFrame:
+    """One shuffled batch of the stream in ``folder``: slot, window_id, input_ids, target_ids.
+
+    Windows are ordered by a hash of their number alone, so the batch is known before any
+    token is read. Only files with one of its positions are opened. The stream has no gaps.
+    """
+    ranges = spark.read.parquet(f"{folder}/ranges")
+    last = ranges.agg(F.max("last")).first()[0]
+    windows = spark.range(0 if last is None else last // length + 1).withColumnRenamed("id", "window_id")
+    order = shuffle_epochs(windows, "window_id", epoch + 1, seed).where(F.col("epoch") == epoch)
+    batch = {r.window_id: r.slot for r in assign_batches(order, batch_size)
+             .where(F.col("batch_id") == batch_id).collect()}
+
+    def in_batch(first: str, last: str) -> Column:
+        """Whether a range of positions meets a window or its last target."""
+        return reduce(or_, [(F.col(first) <= (w + 1) * length) & (F.col(last) >= w * length)
+                            for w in batch], F.lit(False))
+
+    files = [f"{folder}/tokens/{r.file}" for r in ranges.where(in_batch("first", "last")).collect()]
+    tokens = (spark.read.schema("global_pos long, token_id int").parquet(*files) if files
+              else spark.createDataFrame([], "global_pos long, token_id int"))
+    slots = spark.createDataFrame(list(batch.items()), "window_id long, slot int")
+    return (windows_of_stream(tokens.where(in_batch("global_pos", "global_pos")), length)
+            .join(F.broadcast(slots), "window_id").select("slot", "window_id", "input_ids", "target_ids"))
+
+
+def read_stored_batch(spark: SparkSession, root: str, epoch: int = 1, batch_id: int = 0,
+                      folder: str | None = None) -> DataFrame:
+    """A training batch of the stored stream, by its number.
+
+    The stream is first stored by position in ``folder``; later calls with the same folder
+    read it there.
+    """
+    folder = folder or job_folder(spark, "stream-by-position")
+    if not path_exists(spark, f"{folder}/ranges/_SUCCESS"):
+        write_stream_by_position(tables.read_table(spark, root, "stored_tokens"), folder)
+    return read_batch(spark, folder, epoch, batch_id)
+
+
+def pack_training_windows(spark: SparkSession, root: str, folder: str | None = None,
+                          length: int = CONTEXT_LENGTH) -> DataFrame:
+    """Packs whole sequences into training windows; cuts only those longer than a window.
+
+    ``<folder>/windows`` gets the padded windows. One row per piece: seq_id, seq_offset,
+    n_tokens, window_id, window_offset.
+    """
+    folder = folder or job_folder(spark, "packed-windows")
+    cut_pieces(ended_sequences(spark, root), length).write.parquet(f"{folder}/pieces")
+    pack_pieces(spark.read.parquet(f"{folder}/pieces"), length).write.parquet(f"{folder}/packed")
+    packed = spark.read.parquet(f"{folder}/packed")
+    padded_windows(packed, length, PAD_ID).write.parquet(f"{folder}/windows")
+    return packed.select("seq_id", "seq_offset", "n_tokens", "window_id", "window_offset")
+
+
 def window_document_spans(spark: SparkSession, root: str,
                           length: int = CONTEXT_LENGTH) -> DataFrame:
     """Which documents each window holds, and where.
