@@ -13,6 +13,7 @@ little more or less than each other are therefore put together.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby, islice
 
@@ -27,8 +28,8 @@ from textloom.llm.words import ALPHANUMERIC, mix, runs, text_groups, word_hashes
 #: Words in a window. An item with fewer words is one window; one with up to
 #: twice as many is searched by shorter windows, which fit beside an edit.
 WINDOW = 8
-#: Items with fewer words are not looked for, and those with fewer template
-#: words only word for word.
+#: Items with fewer template words are only looked for word for word, and those with
+#: fewer words only where they are all of a sentence.
 SHORTEST = 4
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.5
@@ -50,6 +51,18 @@ _SENTENCE_END = np.zeros(256, np.int32)
 _SENTENCE_END[list(b".!?:\n\r")] = 1
 
 
+#: Characters of scripts without spaces (kana and ideographs, Thai and Lao), and the full
+#: stops, commas and brackets that go with them, in UTF-8.
+_UNSPACED = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}|\xf0[\xa0-\xbf][\x80-\xbf]{2}"
+                       rb"|\xe0[\xb8-\xbb][\x80-\xbf]")
+_STOPS = re.compile(rb"\xe3\x80[\x81\x82\x88-\x91]|\xef\xbc[\x81\x88\x89\x8c\x8e\x9a\x9b\x9f]")
+
+
+def spaced(text: bytes | None) -> bytes:
+    """``text`` with each character of a script without spaces as a word of its own."""
+    return _UNSPACED.sub(rb" \g<0> ", _STOPS.sub(b". ", text or b""))
+
+
 def _byte(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return data[np.minimum(at, len(data) - 1)]
 
@@ -57,7 +70,8 @@ def _byte(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 def template_words(data: np.ndarray) -> tuple[np.ndarray, ...]:
     """Template word, own word and first byte of every template word in a buffer.
 
-    Then follow the hash and the first byte of every single word.
+    Then follow the hash and the first byte of every single word, and whether it
+    opens a sentence.
 
     A number starts with a digit and may have decimals. A name starts with a capital and a small
     letter. Numbers or names in a row are one placeholder.
@@ -75,7 +89,7 @@ def template_words(data: np.ndarray) -> tuple[np.ndarray, ...]:
     folded[points[digit[points - 1] & digit[points + 1]]] = 0x80
     words, firsts, ends = word_hashes(folded, ALPHANUMERIC)
     if not len(words):
-        return words, words, firsts, words, firsts
+        return words, words, firsts, words, firsts, np.empty(0, bool)
     first = data[firsts]
     stops = np.concatenate([[0], np.cumsum(_SENTENCE_END[folded])])
     opens = np.concatenate([[True], stops[firsts[1:]] > stops[ends[:-1]]])
@@ -95,7 +109,7 @@ def template_words(data: np.ndarray) -> tuple[np.ndarray, ...]:
                                        - np.repeat(starts, np.diff(np.append(starts, len(words)))
                                                    ).astype(np.uint64)), starts)
     held = held & ~np.uint64(1) | opens[starts]
-    return template[starts], held, firsts[starts], words, firsts
+    return template[starts], held, firsts[starts], words, firsts, opens
 
 
 def window_hashes(template: np.ndarray, opens: np.ndarray, size: int
@@ -145,10 +159,10 @@ def _windows(sizes: dict[bool, list[int]] | None, wanted):
             np.frombuffer(wanted.value, np.uint8), bitorder="little").view(bool)
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            texts = [spaced(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
             rows = []
             for start, _, data, begins in text_groups(texts):
-                template, held, firsts, words, word_firsts = template_words(data)
+                template, held, firsts, words, word_firsts, starts_sentence = template_words(data)
                 # Mixed once more, a window of own words never equals one of template words.
                 words = mix(words)
                 cuts = [*np.searchsorted(firsts, begins), len(template)]
@@ -156,9 +170,11 @@ def _windows(sizes: dict[bool, list[int]] | None, wanted):
                 for i in range(len(begins)):
                     a, b = cuts[i], cuts[i + 1]
                     own = words[word_cuts[i]:word_cuts[i + 1]]
+                    edges = np.append(starts_sentence[word_cuts[i]:word_cuts[i + 1]], True)
+                    edges[0] = True
                     for exact, text, opens in ((False, template[a:b], held[a:b] & 1 == 1),
                                                (True, own, np.ones(len(own), bool))):
-                        if sizes is None and len(text) < SHORTEST:
+                        if sizes is None and len(text) < (1 if exact else SHORTEST):
                             continue
                         for size in [_search_size(len(text))] if sizes is None else sizes[exact]:
                             hashes, telling = window_hashes(text, opens, size)
@@ -166,6 +182,9 @@ def _windows(sizes: dict[bool, list[int]] | None, wanted):
                                 telling = np.ones(len(hashes), bool)
                             if known is not None:
                                 telling = known[hashes & np.uint64(FILTER_BITS - 1)]
+                            if size < SHORTEST and len(hashes):
+                                # Both ends of so few words must be those of a sentence.
+                                telling = telling & edges[:-size] & edges[size:]
                             places = np.flatnonzero(telling).tolist()
                             span, total = min(WINDOW, len(text)), 0
                             if known is None:
@@ -289,8 +308,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, coverage: float
     least ``coverage`` of the item's windows agree, a few added, dropped or
     changed words aside, and every number, name or unit of the item stands for
     one value in the document. It also holds an item of which it repeats a
-    passage of ``PASSAGE`` words. Null and empty texts hold nothing, and items
-    of fewer than four words are not looked for. Repeated rows count once. An
+    passage of ``PASSAGE`` words. An item of fewer than four words must be a whole
+    sentence or line of the document. In scripts without spaces each character is a
+    word. Null and empty texts hold nothing. Repeated rows count once. An
     empty table on either side gives an empty result.
 
     Columns: doc_id, item_id, coverage (0 to 1), verbatim (whether all numbers,

@@ -106,6 +106,8 @@ def read_blocks(html: str, mark: Callable = _marked) -> Blocks:
     """
     page = Blocks([], [], [], [])
     stack = [("", np.zeros(PATH_SIZE, np.float32), False)]
+    # Where the open elements of each tag stand in the stack.
+    opened: dict[str, list[int]] = {}
     parts: list[str] = []
     linked, in_link = 0, False
 
@@ -120,6 +122,10 @@ def read_blocks(html: str, mark: Callable = _marked) -> Blocks:
         parts.clear()
         linked = 0
 
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            opened[stack.pop()[0]].pop()
+
     def take(text: str) -> None:
         nonlocal linked
         parts.append(text)
@@ -140,15 +146,14 @@ def read_blocks(html: str, mark: Callable = _marked) -> Blocks:
             flush()
             in_link = False
             if token[2]:
-                depth = next((i for i in range(len(stack) - 1, max(0, len(stack) - 200), -1)
-                              if stack[i][0] == tag), 0)
-                if depth:
-                    del stack[depth:]
+                if opened.get(tag):
+                    close(opened[tag][-1])
             elif tag not in VOID:
                 if stack[-1][0] == "p" or stack[-1][0] == tag == "li":
-                    stack.pop()
+                    close(len(stack) - 1)
                 vector, names = _element(tag, token[4])
                 own = mark(names, token[4])
+                opened.setdefault(tag, []).append(len(stack))
                 stack.append((tag, stack[-1][1] + vector, stack[-1][2] if own is None else own))
     take(html[at:])
     flush()

@@ -16,6 +16,7 @@ shingle overlap links them.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,9 @@ from textloom.llm.components import connected_components
 from textloom.llm.tables import map_batches, stored
 from textloom.llm.words import SPACED, mix, shingles, words_by_text
 
-#: With 24 bands of 6 positions, two texts that share 85% of their shingles
-#: miss each other with a chance of about one in 90,000.
-BANDS, ROWS = 24, 6
+#: Chance with which two texts that are just similar enough never meet, and most
+#: positions of a signature.
+MISSED, POSITIONS = 1 / 85_000, 150
 #: Shingles signed at once.
 SIGNED = 1 << 16
 #: Documents and characters of one comparison block.
@@ -67,6 +68,19 @@ def sign(elements: np.ndarray, owners: np.ndarray, count: int, size: int) -> np.
     return table
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and positions in each, for texts that share ``percent`` of their shingles.
+
+    Long bands bring few texts together by chance, so they are as long as fits.
+    """
+    for rows in range(16, 0, -1):
+        agree = (percent / 100) ** rows
+        bands = 1 if agree == 1 else math.ceil(math.log(MISSED) / math.log1p(-agree))
+        if bands * rows <= POSITIONS:
+            break
+    return bands, rows
+
+
 def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One hash for each band of each signature; the band's number is part of it."""
     keys = np.tile(np.arange(bands, dtype=np.uint64), (len(signatures), 1))
@@ -106,24 +120,28 @@ def _signer(words: int, bands: int, rows: int):
     return run
 
 
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the ranges that begin at ``starts``, one range after another."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def link_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Component number of each shingle set under exact overlap.
 
     Two sets are linked if ``100 * shared >= percent * all`` of their distinct
     shingles. A set is compared with those that no component has taken yet, so
-    a large group of copies is used up quickly.
+    a large group of copies is used up quickly. A linked set lacks few of its
+    shingles, so it holds one of its rarest: where these lead to fewer sets, only
+    those are compared, so a long chain is followed quickly, too.
     """
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    shared, rank, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    _, rank, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
-    # Only shingles of two or more sets can overlap.
-    number = np.cumsum(seen > 1) - 1
-    common = seen[rank] > 1
-    bit, owner = number[rank][common], owner[common]
-    width = max(1, -(-int((seen > 1).sum()) // 64))
-    rows = np.zeros((len(sets), width), dtype=np.uint64)
-    np.bitwise_or.at(rows.reshape(-1), owner * width + bit // 64,
-                     np.uint64(1) << (bit % 64).astype(np.uint64))
+    # Shingles of each set, the rarest first, and sets of each shingle.
+    rank = rank[np.lexsort((seen[rank], owner))]
+    starts, holders = np.cumsum(sizes) - sizes, owner[np.argsort(rank, kind="stable")]
+    first_holder, inside = np.cumsum(seen) - seen, np.zeros(len(seen), bool)
     component = np.full(len(sets), -1, dtype=np.int64)
     free = np.arange(len(sets))
     while len(free):
@@ -131,9 +149,20 @@ def link_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
         component[seed], queue = seed, [seed]
         while queue and len(free):
             at = queue.pop()
-            near = free[(sizes[free] * 100 >= percent * sizes[at])
-                        & (sizes[at] * 100 >= percent * sizes[free])]
-            overlap = np.bitwise_count(rows[near] & rows[at]).sum(axis=1, dtype=np.int64)
+            own = rank[starts[at]:starts[at] + sizes[at]]
+            rare = own[:sizes[at] - -(-percent * sizes[at] // 100) + 1]
+            near = free
+            if seen[rare].sum() < len(free):
+                near = np.unique(holders[_spread(first_holder[rare], seen[rare])])
+                near = near[component[near] < 0]
+            near = near[(sizes[near] * 100 >= percent * sizes[at])
+                        & (sizes[at] * 100 >= percent * sizes[near]) & (sizes[near] > 0)]
+            if not len(near):
+                continue
+            inside[own] = True
+            overlap = np.add.reduceat(inside[rank[_spread(starts[near], sizes[near])]].astype(np.int64),
+                                      np.cumsum(sizes[near]) - sizes[near])
+            inside[own] = False
             found = near[100 * overlap >= percent * (sizes[at] + sizes[near] - overlap)]
             component[found] = seed
             queue.extend(found.tolist())
@@ -169,8 +198,7 @@ def _linker(words: int, percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
-                    bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: the group of near copies it belongs to.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. A document's set
@@ -185,7 +213,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     kept (whether the document is that one).
     """
     signed = stored(map_batches(
-        docs.select("doc_id", "text"), _signer(words, bands, rows),
+        docs.select("doc_id", "text"), _signer(words, *banding(percent)),
         "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
     named = signed.filter("n_shingles > 0 and doc_id is not null")
     # Documents with the same set form a class; one of each goes on.
