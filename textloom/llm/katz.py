@@ -42,10 +42,13 @@ _TOLD = ("range int, chunk long, counts binary, first binary, opens binary, toke
          " kinds long, seen array<long>")
 
 
+_ZSTD = pa.Codec("zstd", compression_level=3)
+
+
 def _packed(array: np.ndarray) -> bytes:
     """Compressed numbers. All first bytes lie together, then all second ones: that packs best."""
     planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return _ZSTD.compress(planes.tobytes(), asbytes=True)
 
 
 def _unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
@@ -65,7 +68,7 @@ def _unpacked_keys(data: bytes, count: int) -> np.ndarray:
 
 def _packed_shares(values: np.ndarray) -> bytes:
     """Fractions, of which many are equal, so their bytes stay together."""
-    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+    return _ZSTD.compress(values.tobytes(), asbytes=True)
 
 
 def _flags(values: np.ndarray) -> bytes:

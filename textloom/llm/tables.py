@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from textloom.functions.tokenizer import ship_package
 from textloom.session import checkpoint_dir
-from textloom.sources.datasets import file_system
+from textloom.sources.datasets import delete_path
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -30,8 +30,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Deletes the files of tables that :func:`stored` returned, once nothing reads them again."""
     for table in tables:
-        files, place = file_system(table.sparkSession, table.stored_path)
-        files.delete(place, True)
+        delete_path(table.sparkSession, table.stored_path)
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
