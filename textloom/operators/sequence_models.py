@@ -3,14 +3,15 @@
 Sequences are independent, so inference is narrow: each task reads its
 sequences, looks their ids up in the embedding table and runs the model
 with NumPy, with no shuffle. The embedding table and the model weights are
-broadcast after a size check; vectors of a table beyond the limit are joined
-to the tokens instead (:func:`embed_tokens`).
+broadcast after a size check; of a table beyond the limit, each part of the
+sequences gets the vectors that it needs (:func:`with_own_vectors`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ MAX_BROADCAST_TABLE_BYTES = 512 << 20
 #: Longest sequence a model is run on; attention is quadratic in length.
 MAX_LENGTH = 4096
 
+#: Ids of the sequences that share one lookup of vectors, about.
+PART_TOKENS = 1 << 18
+
 #: Numbers after which an output batch ends; a sequence is never split.
 OUTPUT_VALUES = 1 << 22
 
@@ -172,13 +176,49 @@ def _lookup(ids_arr: np.ndarray, known: np.ndarray, mat: np.ndarray,
     return mat[rows]
 
 
-def with_vectors(seqs: DataFrame, table: DataFrame, vector_col: str = "vector") -> DataFrame:
-    """Adds ``vectors``, those of a sequence's ids in order, by a join; seq_id is unique."""
-    tokens = seqs.select("seq_id", F.posexplode("input_ids").alias("pos", "token_id"))
-    found = embed_tokens(tokens, table, vector_col=vector_col).groupBy("seq_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "token_id", "embedding"))).alias("_rows"))
-    return found.select("seq_id", F.col("_rows.token_id").alias("input_ids"),
-                        F.col("_rows.embedding").alias("vectors"))
+def with_own_vectors(seqs: DataFrame, table: DataFrame, vector_col: str = "vector",
+                     part_tokens: int = PART_TOKENS) -> DataFrame:
+    """Sequences in parts of about ``part_tokens`` ids, each after the vectors it needs.
+
+    A part asks once for each of its distinct ids, so a vector is not sent again for
+    every token. Columns: part, is_sequence, seq_id, input_ids, token_id, vector.
+    """
+    spark = seqs.sparkSession
+    tokens = seqs.agg(F.sum(F.size("input_ids"))).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-tokens // part_tokens))
+    dealt = seqs.select("seq_id", "input_ids",
+                        F.pmod(F.xxhash64("seq_id"), F.lit(parts)).alias("part"))
+    asked = (dealt.select("part", F.explode("input_ids").alias("token_id"))
+             .where(F.col("token_id").isNotNull()).distinct())
+    answers = embed_tokens(asked, table, vector_col=vector_col, out_col="vector").withColumn(
+        "is_sequence", F.lit(False))
+    both = dealt.withColumn("is_sequence", F.lit(True)).unionByName(answers, allowMissingColumns=True)
+    return both.repartition(parts, "part").sortWithinPartitions("part", "is_sequence").select(
+        "part", "is_sequence", "seq_id", "input_ids", "token_id", "vector")
+
+
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Batches of sequences with the ids and vectors of their part."""
+    part, ids, vectors = None, [], []
+    for batch in batches:
+        is_sequence = np.asarray(batch.column("is_sequence"))
+        key = np.asarray(batch.column("part")) * 2 + is_sequence
+        cuts = [0, *(np.flatnonzero(np.diff(key)) + 1).tolist(), len(key)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            rows = batch.slice(start, end - start)
+            if key[start] // 2 != part:
+                part, ids, vectors = key[start] // 2, [], []
+            if is_sequence[start]:
+                known = np.concatenate([*ids, np.empty(0, np.int64)])
+                mat = np.concatenate(vectors) if vectors else np.empty((0, 0))
+                ids, vectors = [known], [mat]
+                yield rows, known, mat, np.argsort(known, kind="stable")
+            else:
+                ids.append(np.asarray(rows.column("token_id"), dtype=np.int64))
+                vectors.append(np.asarray(rows.column("vector").flatten(), dtype=np.float64)
+                               .reshape(len(rows), -1))
 
 
 def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "tokens",
@@ -195,23 +235,25 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
     """
     if table_fits_broadcast(table, vector_col):
         shared = _broadcast_table(table, vector_col)
-        seqs = seqs.select("seq_id", "input_ids", F.lit(None).alias("vectors"))
+        seqs = seqs.select("seq_id", "input_ids")
     else:
         ship_package(table.sparkSession)
         shared = None
-        seqs = with_vectors(seqs, table, vector_col)
+        seqs = with_own_vectors(seqs, table, vector_col)
     schema = {"tokens": _OUT_ROWS, "last": _OUT_LAST, "mean": _OUT_MEAN}[output]
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if shared:
             known, mat = shared.value
-            order = np.argsort(known, kind="stable")
+            found = zip(batches, repeat(known), repeat(mat), repeat(np.argsort(known, kind="stable")))
+        else:
+            found = _by_part(batches)
         dtype = np.float64 if output == "mean" else np.float32
-        for batch in batches:
+        for batch, known, mat, order in found:
             seq_ids = batch.column("seq_id").to_pylist()
             id_lists = batch.column("input_ids").to_pylist()
             out_ids, out_pos, out_vecs = [], [], []
-            for sid, ids, vectors in zip(seq_ids, id_lists, batch.column("vectors")):
+            for sid, ids in zip(seq_ids, id_lists):
                 if ids is None:
                     continue
                 if max_length is not None and len(ids) > max_length:
@@ -222,8 +264,7 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
                 if out_vecs and len(out_vecs) * len(out_vecs[0]) >= output_values:
                     yield _vectors_batch(schema, out_ids, out_pos, out_vecs, dtype)
                     out_ids, out_pos, out_vecs = [], [], []
-                x = (_lookup(np.asarray(ids, dtype=np.int64), known, mat, order) if shared
-                     else np.asarray(vectors.as_py(), dtype=np.float64))
+                x = _lookup(np.asarray(ids, dtype=np.int64), known, mat, order)
                 if output == "mean":
                     out_ids.append(sid)
                     out_pos.append(len(ids))

@@ -18,6 +18,7 @@ sum over the small manifest and shards are written in parallel.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from textloom.operators.ordering import key_range_bucket, prefix_sum
 from textloom.plans.documents import DOC_KEYS, EOS_ID, encoded_documents, pretrained_tokenizer
 from textloom.session import checkpoint_dir, job_folder
 from textloom.sources import tables
-from textloom.sources.datasets import path_exists
+from textloom.sources.datasets import delete_path, path_exists
 
 #: Stream positions per bucket when stored offsets are summed again.
 OFFSET_BUCKET_TOKENS = 1 << 24
@@ -122,10 +123,15 @@ class TokenStreamStore:
                    .select(*DOC_KEYS, "doc_id", eos_terminated("_ids", eos).alias("input_ids"))
                    .dropDuplicates(DOC_KEYS)
                    .withColumn("n_tokens", F.size("input_ids")))
+        # Offsets read their input twice, which must not encode it twice.
+        once = self._path(f"encoded-{uuid.uuid4().hex}")
+        encoded.write.parquet(once)
+        encoded = self.spark.read.parquet(once)
         rel = prefix_sum(encoded, "n_tokens", DOC_KEYS, [key_range_bucket("row_in_shard")],
                          "rel_offset", groups=["shard"])
         (rel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("shard").parquet(self._path("staged")))
+        delete_path(self.spark, once)
         staged = self.spark.read.parquet(self._path("staged")).where(F.col("shard").isin(group))
         totals = staged.groupBy("shard").agg(F.count(F.lit(1)).alias("documents"),
                                              F.sum("n_tokens").cast("long").alias("tokens"))
@@ -337,7 +343,9 @@ def shard_token_offsets(spark: SparkSession, root: str) -> DataFrame:
 
 def document_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Documents with ids after EOS and their stream start_offset, without a store."""
-    docs = encoded_documents(spark, root, ["doc_id"], with_ids=True)
+    once = f"{job_folder(spark, 'encoded')}/documents"
+    encoded_documents(spark, root, ["doc_id"], with_ids=True).write.parquet(once)
+    docs = spark.read.parquet(once)
     return prefix_sum(docs, "n_tokens", DOC_KEYS,
                       [F.col("shard"), key_range_bucket("row_in_shard")], "start_offset")
 

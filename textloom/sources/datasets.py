@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Deletes a file or folder that the caller made."""
+    files, place = file_system(spark, path)
+    files.delete(place, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, place = file_system(spark, path)
     return files.exists(place) and files.getFileStatus(place).isDirectory()
