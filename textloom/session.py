@@ -38,7 +38,7 @@ def build_session(master: str | None = None, app_name: str = "textloom",
     conf = dict(DEFAULT_CONF)
     if master and master.startswith("local"):
         # Local mode runs every task inside the driver's JVM.
-        conf["spark.driver.memory"] = "16g"
+        conf["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
