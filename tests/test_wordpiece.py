@@ -43,7 +43,8 @@ def test_longest_token_first_even_if_the_rest_then_fails():
 @given(st.text(alphabet=st.sampled_from("abcABCÁç.中 \n\t́​ΣσIİ$é"), max_size=30))
 def test_case_and_accents_do_not_matter(text):
     ids = CODEC.encode(text)
-    assert CODEC.encode(text.swapcase() if "İ" not in text else text) == ids
+    # Letter by letter: a whole word's last sigma would turn into another letter.
+    assert CODEC.encode("".join(c.swapcase() for c in text)) == ids
     assert CODEC.encode(unicodedata.normalize("NFC", text)) == ids
     bare = "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
     assert CODEC.encode(bare) == ids and plain_words(bare) == plain_words(text)
