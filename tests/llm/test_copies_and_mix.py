@@ -103,8 +103,25 @@ def test_mix_comes_near_its_targets(spark):
     assert len(mix) == 3002 and (mix.taken <= 3 * mix["size"]).all()
     assert mix["size"].sum() - 30 <= mix.taken.sum() <= mix["size"].sum()
     for (target, _), taken in mix.groupby(["target", "source_size"]).taken.sum().items():
-        assert abs(taken - target) <= 120
+        assert abs(taken - target) <= 60
     again = mix_sources(docs.repartition(7)).toPandas()
     assert mix.sort_values("doc_id").taken.tolist() == again.sort_values("doc_id").taken.tolist()
     assert mixed_documents(docs).count() == mix.copies.sum()
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mix_takes_long_documents_as_often_as_it_leaves_them_out(spark):
+    rows = [(i, "w " * (400 if i % 10 == 0 else 5), f"s{i % 7}") for i in range(1400)]
+    mix = mix_sources(frame(spark, rows)).toPandas()
+    sources = mix.groupby(mix.doc_id % 7)
+    gaps = sources.taken.sum() - sources.target.first()
+    # Half a document at the source's own end, and as much where the budget runs out.
+    assert gaps.abs().max() <= 400
+
+
+def test_mix_keeps_a_column_named_copy(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", "mine"), (2, "c", "t", None)],
+                                 "doc_id long, text string, source string, Copy string")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == ["doc_id", "text", "source", "Copy", "copy_"]
+    assert {r.Copy for r in mixed.filter("doc_id = 1").collect()} <= {"mine"}

@@ -2,9 +2,11 @@
 
 Every source lays its shuffled documents end to end, up to three times over.
 A document copy gets a virtual finish time: the words its source has laid
-down by then, divided by the source's target. Taking copies in the order of
-their finish times serves all sources in proportion to their targets, until
-the total budget is reached. Only DataFrame operations are used.
+down by then, divided by the source's target. A document counts as finished
+once half of it is served, so that a long one is as likely to exceed its
+source's target as to fall short of it. Taking copies in the order of their
+finish times serves all sources in proportion to their targets, until the
+total budget is reached. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from textloom.llm.tables import stored
 WEIGHTS = (1.0, 2.0, 3.0)
 #: A document is used at most this often.
 PASSES = 3
-#: Ranges of the shuffled order and of finish times.
+#: Ranges of the shuffled order and of finish times, at least.
 RANGES = 4096
+#: Documents for each range, about; larger tables get more ranges.
+RANGE_ROWS = 50_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -56,7 +60,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, passes: int = PASSES,
-                seed: int = 17, ranges: int = RANGES) -> DataFrame:
+                seed: int = 17) -> DataFrame:
     """How many words of each document the mix takes.
 
     Reads ``doc_id``, ``source`` and ``text``; other columns are ignored. A
@@ -72,6 +76,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, passes: i
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
         "document-sizes")
     targets = source_targets(sizes, weights, passes)
+    ranges = max(RANGES, 1 << (sizes.count() // RANGE_ROWS).bit_length())
     # A hot source has as many ranges as any other, so no window holds it whole.
     place = F.xxhash64(F.lit(seed), "doc_id")
     rows = sizes.select("*", place.alias("place"), F.shiftrightunsigned(
@@ -99,8 +104,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, passes: i
 
 
 def _finish(number: int) -> Column:
-    """Virtual finish time of a document's copy in one pass over its source."""
-    return F.try_divide(F.col("laid") + number * F.col("source_size"), F.col("target"))
+    """Virtual time at which half of a document's copy is served in one pass over its source."""
+    return F.try_divide(F.col("laid") - F.col("size") / 2 + number * F.col("source_size"),
+                        F.col("target"))
 
 
 def _last_finish(queue: DataFrame, passes: int, ranges: int) -> float:
@@ -131,10 +137,14 @@ def _last_finish(queue: DataFrame, passes: int, ranges: int) -> float:
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as the mix takes it.
 
-    Adds ``copy``, counted from 1, to the columns of ``docs``.
+    Adds the number of the copy, counted from 1, to the columns of ``docs``. Its column is
+    ``copy``, with as many underscores behind it as keep it apart from the others.
     """
+    number = "copy"
+    while number in map(str.lower, docs.columns):
+        number += "_"
     taken = mix_sources(docs, **settings).filter("copies > 0").select(
         F.col("doc_id").alias("taken_id"), F.col("copies").alias("taken_copies"))
-    columns = [docs[c] for c in docs.columns if c != "copy"]
     return docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"])).select(
-        *columns, F.explode(F.sequence(F.lit(1), taken["taken_copies"])).alias("copy"))
+        *[docs[c] for c in docs.columns],
+        F.explode(F.sequence(F.lit(1), taken["taken_copies"])).alias(number))
