@@ -18,15 +18,39 @@ from pyspark.sql import DataFrame
 
 from textloom.llm.tables import map_batches
 
+#: Creative Commons licences: versions, and the words for each element of a name.
+CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
+CC_ELEMENTS = {"by": "attribution", "nc": "non ?commercial", "nd": "no ?deriv(ative)?s( works)?",
+               "sa": "share ?alike"}
+CC_LICENSES = tuple((kind, version) for version in CC_VERSIONS
+                    for kind in ("by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by"))
+
+
+def _cc_notice(kind: str, version: str) -> str:
+    elements = kind.split("-")
+    return (r"((licensed|released|distributed|published|available) under (a |the )?(terms of the )?)?"
+            rf"(cc {' '.join(elements)}|creative commons {' '.join(map(CC_ELEMENTS.get, elements))})"
+            rf" {re.escape(version)}( (international|unported|generic))?( public)?( license)?")
+
+
 #: Identifier and pattern of each known sentence, after normalisation:
 #: lower case, letters, digits and dots only, "license" for "licence", and
 #: without an opening such as "this software is". A space also stands for a line
 #: break.
 SENTENCES = (
+    ("apache-2.0-title", r"apache license version 2\.0( january 2004)?( http .*)?"),
     ("apache-2.0-notice", r"licensed under (the )?apache license( version)? 2\.0( the license)?"),
     ("apache-2.0-use", r"you may not use this file except in compliance with the license"),
     ("apache-2.0-copy", r"you may obtain a copy of the license at.*"),
     ("as-is-basis", r"unless required by applicable law .* as is basis .*"),
+    ("bsl-1.0-title", r"boost software license version 1\.0( august 17th 2003)?"),
+    ("bsl-1.0-notice", r"(licensed|released|distributed) under (the )?boost software license"
+                       r"( version)? 1\.0"),
+    ("bsl-1.0-grant", r"permission is hereby granted free of charge to any person or organization"
+                      r" obtaining a copy .*"),
+    ("zlib-grant", r"permission is granted to anyone to use this software for any purpose .*"),
+    ("unlicense-notice", r"(this is )?free and unencumbered software released into the public"
+                         r" domain"),
     ("mit-notice", r"(licensed|released|distributed|available) under (the )?(terms of the )?"
                    r"mit license"),
     ("mit-title", r"(the )?mit license( mit)?"),
@@ -39,6 +63,13 @@ SENTENCES = (
     ("bsd-names", r"(\d )?neither the name of .* may be used to endorse .*"),
     ("bsd-notice", r"(licensed|released|distributed) under (the )?(\d clause )?bsd license"),
     ("isc-grant", r"permission to use copy modify and or distribute this software .*"),
+    ("agpl-3.0-title", r"gnu affero general public license version 3( 19 november 2007)?"),
+    ("gpl-3.0-title", r"gnu general public license version 3( 29 june 2007)?"),
+    ("gpl-2.0-title", r"gnu general public license version 2( june 1991)?"),
+    ("agpl-3.0-notice", r"(licensed|released|distributed) under (the )?gnu affero general public"
+                        r" license( version)? ?v?3(\.0)?( or later)?"),
+    ("agpl-3.0-grant", r"you can redistribute it and or modify it under .* gnu affero general"
+                       r" public license.*"),
     ("gpl-3.0-notice", r"(licensed|released|distributed) under (the )?gnu general public license"
                        r"( version)? ?v?3(\.0)?( or later)?"),
     ("gpl-2.0-notice", r"(licensed|released|distributed) under (the )?gnu general public license"
@@ -55,13 +86,12 @@ SENTENCES = (
     ("version-2", r"either version 2 of the license.*"),
     ("gpl-warranty", r".*distributed in the hope that it will be useful .*"),
     ("lgpl-notice", r"(licensed|released|distributed) under (the )?gnu lesser general public .*"),
+    ("epl-2.0-notice", r"(.* )?(under|under the|terms of the) eclipse public license( version| v)?"
+                       r" ?2\.0.*"),
+    ("epl-1.0-notice", r"(.* )?(under|under the|terms of the) eclipse public license( version| v)?"
+                       r" ?1\.0.*"),
     ("mpl-2.0-notice", r".*subject to the terms of the mozilla public license v\.? ?2\.0"),
-    ("cc-by-nc-4.0-notice", r"licensed under (a |the )?(cc by nc|creative commons attribution "
-                            r"noncommercial) 4\.0( international)?( license)?"),
-    ("cc-by-sa-4.0-notice", r"licensed under (a |the )?(cc by sa|creative commons attribution "
-                            r"sharealike) 4\.0( international)?( license)?"),
-    ("cc-by-4.0-notice", r"licensed under (a |the )?(cc by|creative commons attribution) 4\.0"
-                         r"( international)?( license)?"),
+    *((f"cc-{kind}-{version}-notice", _cc_notice(kind, version)) for kind, version in CC_LICENSES),
     ("cc0-notice", r".*(cc0 1\.0|dedicated to the public domain).*"),
     ("all-rights", r"(.* )?all rights reserved"),
 )
@@ -71,6 +101,15 @@ SENTENCES = (
 RULES = (
     ("Apache-2.0", ("apache-2.0-notice", "apache-2.0-use", "apache-2.0-copy", "as-is-basis")),
     ("Apache-2.0", ("apache-2.0-notice",)),
+    ("Apache-2.0", ("apache-2.0-title",)),
+    ("BSL-1.0", ("bsl-1.0-title", "bsl-1.0-grant", "as-is")),
+    ("BSL-1.0", ("bsl-1.0-grant",)),
+    ("BSL-1.0", ("bsl-1.0-notice",)),
+    ("BSL-1.0", ("bsl-1.0-title",)),
+    ("Zlib", ("as-is", "zlib-grant")),
+    ("Zlib", ("zlib-grant",)),
+    ("Unlicense", ("unlicense-notice", "as-is")),
+    ("Unlicense", ("unlicense-notice",)),
     ("MIT", ("mit-title", "mit-grant", "mit-condition", "as-is")),
     ("MIT", ("mit-grant", "mit-condition")),
     ("MIT", ("mit-notice",)),
@@ -78,6 +117,12 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD", ("bsd-notice",)),
     ("ISC", ("isc-grant",)),
+    ("AGPL-3.0", ("agpl-3.0-grant", "gpl-warranty")),
+    ("AGPL-3.0", ("agpl-3.0-grant",)),
+    ("AGPL-3.0", ("agpl-3.0-notice",)),
+    ("AGPL-3.0", ("agpl-3.0-title",)),
+    ("GPL-3.0", ("gpl-3.0-title",)),
+    ("GPL-2.0", ("gpl-2.0-title",)),
     ("GPL-3.0", ("gpl-3.0-notice",)),
     ("GPL-2.0", ("gpl-2.0-notice",)),
     ("GPL-3.0", ("gpl-grant", "version-3", "gpl-warranty")),
@@ -93,10 +138,11 @@ RULES = (
     ("LGPL", ("lgpl-grant", "gpl-warranty")),
     ("LGPL", ("lgpl-grant",)),
     ("LGPL", ("lgpl-notice",)),
+    ("EPL-2.0", ("epl-2.0-notice",)),
+    ("EPL-1.0", ("epl-1.0-notice",)),
     ("MPL-2.0", ("mpl-2.0-notice",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4.0-notice",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-4.0-notice",)),
-    ("CC-BY-4.0", ("cc-by-4.0-notice",)),
+    *((f"CC-{kind.upper()}-{version}", (f"cc-{kind}-{version}-notice",))
+      for kind, version in CC_LICENSES),
     ("CC0-1.0", ("cc0-notice",)),
     ("all rights reserved", ("all-rights",)),
 )
@@ -105,7 +151,7 @@ GAP = 3
 
 #: A sentence without one of these cannot be a licence sentence.
 _SIGNS = ("licen", "permission", "redistribut", "copyright", "rights reserved", "endorse",
-          "warrant", "public domain", "cc0", "as is", "as-is")
+          "warrant", "public domain", "cc0", "as is", "as-is", "cc by", "cc-by", "creative commons")
 _LINE = r"(?>\r\n?|\n)"
 #: Sentences end at punctuation, at lines without a word and before list items.
 _BREAK = re.compile(rf"(?<=[.!?;:])(?<! [vV]\.)\s+|{_LINE}(?:[^\w\r\n]*+{_LINE})+"
