@@ -98,3 +98,23 @@ def test_stopped_training_goes_on(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/merges").orderBy("rank").collect()
     assert [(r.lhs, r.rhs, r.freq) for r in stored] == whole.merges
     assert [r["rank"] for r in stored] == list(range(len(whole.merges)))
+
+
+def test_pair_counts_follow_from_changed_words(spark):
+    from pyspark.sql import functions as F
+
+    words = spark.createDataFrame([(3, [1, 2, 1, 2]), (2, [2, 1]), (5, [4, 4, 4]), (1, [1, 2])],
+                                  "freq long, syms array<int>")
+    new = F.array().cast("array<int>")
+
+    def counts(table, before=None):
+        return {(r.pair >> 32, r.pair & 0xFFFFFFFF): r.freq
+                for r in bpe_training._pair_counts(table, before).collect()}
+
+    assert counts(words.withColumn("was", new)) == {(1, 2): 7, (2, 1): 5, (4, 4): 10}
+    merged = bpe_training._merged_words(words, [(1, 2, 9)])
+    assert sorted((r.syms, r.was) for r in merged.collect() if r.was) == [
+        ([9], [1, 2]), ([9, 9], [1, 2, 1, 2])]
+    assert merged.where("was IS NULL").count() == 2
+    before = bpe_training._pair_counts(words.withColumn("was", new), None)
+    assert counts(merged, before) == {(9, 9): 3, (2, 1): 2, (4, 4): 10}

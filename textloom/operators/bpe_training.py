@@ -3,13 +3,15 @@
 A merge depends on the one before it, so merges are chosen one at a time. What
 they depend on is far smaller than the corpus. Each round
 
-1. sums the adjacent symbol pairs of all words and takes the most frequent ones;
+1. brings the stored counts of adjacent symbol pairs up to date, from the words that
+   the last round changed, and takes the most frequent pairs;
 2. cuts every word into its runs of those pairs and adds up equal runs. Only
    these summed pieces reach the driver, and a round takes as many pairs as
    keep them within ``PIECE_SYMBOLS``;
 3. merges pair after pair in the pieces, while the best pair there certainly
    outranks every pair that the pieces do not show;
-4. repeats these merges in the word table, where it lies.
+4. repeats these merges in the word table, where it lies, in the words that hold one
+   of their pairs.
 
 Why this equals merging one pair at a time over all words: each occurrence of a
 chosen pair lies inside a piece, so its count is whole. A pair across the edge
@@ -128,15 +130,21 @@ def train_bpe(counts: DataFrame, vocab_size: int = 30_000, min_frequency: int =
         return (len(model.tokens) >= vocab_size
                 or stop_after is not None and len(model.merges) >= stop_after)
 
-    take = FIRST_PAIRS
+    take, counted = FIRST_PAIRS, None
+    # To the pair counts, all words are new at first.
+    words = _merged_words(words, done).withColumn("was", F.array().cast("array<int>"))
     while not finished():
-        words = _merged_words(words, done).checkpoint()
-        pairs = _top_pairs(words, take + 1)
+        words = words.checkpoint()
+        counted = _pair_counts(words, counted).checkpoint()
+        # Words of one symbol are done.
+        words = words.where(F.size("syms") > 1).select(*_NAMES)
+        pairs = _top_pairs(counted, take + 1)
         pieces, taken = _pieces(words, pairs, take)
         floor = pairs[taken] if taken < len(pairs) else None
         done = _merge_pieces(pieces, floor, model, max(1, min_frequency), finished, save)
         if floor is None or not done:
             break
+        words = _merged_words(words, done)
         take = 2 * taken
         save(all_of_them=True)
     save(all_of_them=True)
@@ -155,6 +163,8 @@ def _stored_merges(spark, folder: str | None) -> list:
 # Words and pieces are tables of freq and syms, the symbol ids in order.
 _WORDS = "freq long, syms array<int>"
 _NAMES = ["freq", "syms"]
+# A word that changed also has its symbols from before; ``was`` is null in all others.
+_CHANGES = f"{_WORDS}, was array<int>"
 
 
 def _spelled(batch: pa.RecordBatch, points: np.ndarray, first_id: int) -> pa.RecordBatch:
@@ -167,35 +177,42 @@ def _spelled(batch: pa.RecordBatch, points: np.ndarray, first_id: int) -> pa.Rec
         [batch.column("freq"), pa.ListArray.from_arrays(offsets, ids)], names=_NAMES)
 
 
-def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+def _symbols(batch: pa.RecordBatch, column: str = "syms") -> tuple[np.ndarray, ...]:
     """freq and length per word; symbols, and the pair each starts (-1 at a word's end)."""
-    syms = batch.column("syms")
+    syms = batch.column(column)
     lengths = np.diff(np.asarray(syms.offsets))
     ids = np.asarray(syms.flatten()).astype(np.int64)
     pairs = np.full(len(ids), -1)
     pairs[:-1] = ids[:-1] << 32 | ids[1:]
-    pairs[np.cumsum(lengths) - 1] = -1
+    pairs[np.cumsum(lengths)[lengths > 0] - 1] = -1
     return np.asarray(batch.column("freq")), lengths, ids, pairs
 
 
-def _top_pairs(words: DataFrame, k: int) -> list[tuple[int, Pair]]:
-    """The ``k`` most frequent pairs with their counts, best first."""
+def _pair_counts(words: DataFrame, before: DataFrame | None) -> DataFrame:
+    """The count of every pair: ``before``, plus what the changed words gained and lost."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            freq, lengths, _, pairs = _symbols(batch)
-            inside = pairs >= 0
-            found, which = np.unique(pairs[inside], return_inverse=True)
-            sums = np.zeros(len(found), np.int64)
-            np.add.at(sums, which, np.repeat(freq, lengths)[inside])
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(sums)],
-                                             names=["pair", "freq"])
-
-    top = (words.mapInArrow(count, "pair long, freq long")
-           .groupBy("pair").agg(F.sum("freq").alias("freq"))
-           .orderBy(F.desc("freq"), "pair").limit(k).toArrow())
+            found, weights = [], []
+            for column, sign in (("syms", 1), ("was", -1)):
+                freq, lengths, _, pairs = _symbols(batch, column)
+                inside = pairs >= 0
+                found.append(pairs[inside])
+                weights.append(sign * np.repeat(freq, lengths)[inside])
+            distinct, which = np.unique(np.concatenate(found), return_inverse=True)
+            sums = np.zeros(len(distinct), np.int64)
+            np.add.at(sums, which, np.concatenate(weights))
+            yield pa.RecordBatch.from_arrays([pa.array(distinct[sums != 0]),
+                                              pa.array(sums[sums != 0])], names=["pair", "freq"])
+
+    changes = words.where("was IS NOT NULL").mapInArrow(count, "pair long, freq long")
+    return ((changes if before is None else before.unionByName(changes))
+            .groupBy("pair").agg(F.sum("freq").alias("freq")).where("freq > 0"))
+
+
+def _top_pairs(counts: DataFrame, k: int) -> list[tuple[int, Pair]]:
+    """The ``k`` most frequent pairs with their counts, best first."""
+    top = counts.orderBy(F.desc("freq"), "pair").limit(k).toArrow()
     return [(n, (p >> 32, p & 0xFFFFFFFF))
             for n, p in zip(top["freq"].to_pylist(), top["pair"].to_pylist())]
 
@@ -346,12 +363,13 @@ def merge_word(syms: list[int], left: int, right: int,
 
 
 def _merged_words(words: DataFrame, merges: list[Merge]) -> DataFrame:
-    """``words`` after ``merges``, made in order; words of one symbol are done and leave."""
+    """``words`` after ``merges``, made in order; ``was`` holds the old symbols of changed ones."""
     if not merges:
         return words
     numbers: dict[Pair, list[int]] = {}
     for number, (left, right, _) in enumerate(merges):
         numbers.setdefault((left, right), []).append(number)
+    merging = np.sort(np.array([a << 32 | b for a, b in numbers], np.int64))
 
     def merged(syms: list[int]) -> list[int]:
         due = [n for pair in set(zip(syms, syms[1:])) for n in numbers.get(pair, ())]
@@ -372,8 +390,17 @@ def _merged_words(words: DataFrame, merges: list[Merge]) -> DataFrame:
         return syms
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [*_NAMES, "was"]
         for batch in batches:
-            syms = pa.array(map(merged, batch.column("syms").to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("freq"), syms], names=_NAMES)
-
-    return words.mapInArrow(run, _WORDS).where(F.size("syms") > 1)
+            _, lengths, _, pairs = _symbols(batch)
+            changes = np.zeros(batch.num_rows, bool)
+            changes[np.repeat(np.arange(batch.num_rows), lengths)[np.isin(pairs, merging)]] = True
+            same, old = batch.filter(pa.array(~changes)), batch.filter(pa.array(changes))
+            symbols = pa.list_(pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*same.columns, pa.nulls(same.num_rows, symbols)], names=names)
+            new = pa.array(map(merged, old.column("syms").to_pylist()), symbols)
+            yield pa.RecordBatch.from_arrays([old.column("freq"), new, old.column("syms")],
+                                             names=names)
+
+    return words.mapInArrow(run, _CHANGES)
