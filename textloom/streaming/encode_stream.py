@@ -21,6 +21,10 @@ from textloom.session import job_folder
 from textloom.sources import tables
 from textloom.sources.datasets import is_folder
 
+#: Stored size of the files that one micro-batch takes. Each batch opens and saves the
+#: whole de-duplication state, so many small files must share one.
+BATCH_BYTES = 1 << 30
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -32,13 +36,14 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """The files of table ``name`` under ``root`` as a stream, with its declared schema.
 
-    The table is one file or a folder to which part files are added.
+    The table is one file or a folder to which part files are added. A micro-batch takes
+    files of about ``bytes_per_batch`` in all, and one at least.
     """
     stream = spark.readStream.schema(tables.SCHEMAS[name]).option(
-        "maxFilesPerTrigger", files_per_batch)
+        "maxBytesPerTrigger", bytes_per_batch)
     path = tables.table_path(root, name)
     if is_folder(spark, path):
         return stream.parquet(path)
@@ -55,16 +60,15 @@ def encode_shard_stream(rows: DataFrame, tokenizer: Tokenizer, folder: str,
     """
     eos = require_eos(eos_id)
     unique = rows.dropDuplicates(DOC_KEYS)
-    shaped = unique.select(*DOC_KEYS, "doc_id", "content",
-                           tokenizer.encode("content").alias("_ids"))
-    shaped = shaped.select(*DOC_KEYS, "doc_id", "content",
-                           eos_terminated("_ids", eos).alias("input_ids"))
+    # Ids are null where the content is, so the text isn't kept beside them.
+    shaped = unique.select(*DOC_KEYS, "doc_id", tokenizer.encode("content").alias("_ids"))
+    shaped = shaped.select(*DOC_KEYS, "doc_id", eos_terminated("_ids", eos).alias("input_ids"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        (batch.where(F.col("content").isNull()).select(*DOC_KEYS, "doc_id")
+        (batch.where(F.col("input_ids").isNull()).select(*DOC_KEYS, "doc_id")
          .write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}"))
-        (batch.where(F.col("content").isNotNull())
+        (batch.where(F.col("input_ids").isNotNull())
          .select("shard", "row_in_shard", "doc_id", "input_ids")
          .write.mode("overwrite").parquet(f"{folder}/encoded/batch={batch_id}"))
         batch.unpersist()
