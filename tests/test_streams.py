@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from textloom.plans import corpus_stats
 from textloom.sources import tables
 from textloom.streaming import encode_stream
 
@@ -27,3 +28,14 @@ def test_small_files_share_a_batch(spark, part_files, tmp_path):
     assert got.count() == source.where(F.col("content").isNotNull()).count()
     rejected = spark.read.parquet(f"{tmp_path}/out/quarantine/*")
     assert rejected.count() == source.where(F.col("content").isNull()).count()
+
+
+def _batches(folder):
+    return [name for name in os.listdir(folder / "checkpoint" / "commits") if name.isdigit()]
+
+
+def test_language_totals_take_one_batch(spark, part_files, tmp_path):
+    got = encode_stream.stream_tokens_per_language(spark, part_files, str(tmp_path / "out"))
+    assert len(_batches(tmp_path / "out")) == 1
+    assert sorted(map(repr, got.collect())) == sorted(
+        map(repr, corpus_stats.tokens_per_language(spark, part_files).collect()))
