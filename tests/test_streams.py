@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from textloom.plans import corpus_stats
+from textloom.plans import corpus_stats, reviews
 from textloom.sources import tables
 from textloom.streaming import encode_stream
 
@@ -39,3 +39,10 @@ def test_language_totals_take_one_batch(spark, part_files, tmp_path):
     assert len(_batches(tmp_path / "out")) == 1
     assert sorted(map(repr, got.collect())) == sorted(
         map(repr, corpus_stats.tokens_per_language(spark, part_files).collect()))
+
+
+def test_reviews_take_one_batch(spark, part_files, tmp_path):
+    got = encode_stream.stream_review_encoding(spark, part_files, str(tmp_path / "out"))
+    assert len(_batches(tmp_path / "out")) == 1
+    assert sorted(map(repr, got.collect())) == sorted(
+        map(repr, reviews.encode_review_examples(spark, part_files).collect()))
