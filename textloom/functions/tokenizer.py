@@ -14,10 +14,12 @@ import os
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import ClassVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,12 @@ from textloom.functions.wordpiece import WordPieceCodec
 MAX_TOKENIZER_ENTRIES = 2_000_000
 
 IDS_TYPE = T.ArrayType(T.IntegerType())
-_PA_IDS = pa.list_(pa.int32())
+
+#: Codecs that a worker keeps; workers outlive the queries whose codecs they built.
+MOST_CODECS = 2
+
+#: Texts that are Python objects at a time.
+_SLICE_ROWS = 256
 
 _CODECS: dict[str, BpeCodec | WordPieceCodec] = {}
 
@@ -183,18 +190,36 @@ def codec_for(shared) -> BpeCodec | WordPieceCodec:
     key, bc = shared
     codec = _CODECS.get(key)
     if codec is None:
+        while len(_CODECS) >= MOST_CODECS:
+            del _CODECS[next(iter(_CODECS))]
         kind, *parts = bc.value
         codec = _CODECS[key] = kind(*parts)
     return codec
 
 
+def _values(column: pa.Array) -> Iterator:
+    """The values of ``column`` as Python objects, a slice at a time."""
+    for start in range(0, len(column), _SLICE_ROWS):
+        yield from column.slice(start, _SLICE_ROWS).to_pylist()
+
+
+def _id_lists(lists: Iterable[list[int] | None]) -> pa.Array:
+    """The lists as one array, holding four bytes for each id while it grows."""
+    ids, offsets = array("i"), []
+    for found in lists:
+        offsets.append(None if found is None else len(ids))
+        if found:
+            ids.extend(found)
+    offsets.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.array(ids, np.int32)))
+
+
 def _encode_udf(bc):
     @F.arrow_udf(IDS_TYPE)
     def encode_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(bc)
         for arr in batches:
-            yield pa.array([None if t is None else codec.encode(t)
-                            for t in arr.to_pylist()], type=_PA_IDS)
+            yield _id_lists(None if t is None else codec.encode(t) for t in _values(arr))
     return encode_text
 
 
@@ -207,18 +232,17 @@ def _encode_drops_udf(bc):
     def encode_text_drops(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(bc)
         for arr in batches:
-            ids, drops = [], []
-            for t in arr.to_pylist():
-                if t is None:
-                    ids.append(None)
-                    drops.append(None)
-                else:
-                    i, d = codec.encode_counting_drops(t)
-                    ids.append(i)
-                    drops.append(d)
-            yield pa.StructArray.from_arrays(
-                [pa.array(ids, type=_PA_IDS), pa.array(drops, type=pa.int32())],
-                names=["input_ids", "n_dropped"])
+            drops = []
+
+            def lists():
+                for t in _values(arr):
+                    ids, dropped = (None, None) if t is None else codec.encode_counting_drops(t)
+                    drops.append(dropped)
+                    yield ids
+
+            ids = _id_lists(lists())
+            yield pa.StructArray.from_arrays([ids, pa.array(drops, type=pa.int32())],
+                                             names=["input_ids", "n_dropped"])
     return encode_text_drops
 
 
@@ -228,7 +252,7 @@ def _decode_udf(bc):
         codec = codec_for(bc)
         for arr in batches:
             yield pa.array([None if ids is None else codec.decode(ids)
-                            for ids in arr.to_pylist()], type=pa.string())
+                            for ids in _values(arr)], type=pa.string())
     return decode_ids
 
 
