@@ -155,3 +155,20 @@ def test_upserted_documents_are_the_latest_versions(spark, sf001):
         if ids is not None and (not ids or ids[-1] != EOS_ID):
             ids = [*ids, EOS_ID]
         assert (r.written_at, r.shard, r.row_in_shard) == key and r.input_ids == ids
+
+
+def test_restart_takes_few_jobs_for_many_shards(spark, sf0001, tmp_path, monkeypatch):
+    for name in ("tok_vocab", "tok_merges"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    docs = tables.read_table(spark, sf0001, "web_docs")
+    (docs.withColumn("shard", (F.col("row_in_shard") % 6).cast("int"))
+     .write.parquet(f"{tmp_path}/web_docs.parquet"))
+    jobs = []
+    for step in ("_stage", "_publish"):
+        def counted(store, *args, step=step, run=getattr(token_store.TokenStreamStore, step)):
+            jobs.append(step)
+            return run(store, *args)
+        monkeypatch.setattr(token_store.TokenStreamStore, step, counted)
+    got = rows(token_store.resume_token_stream_write(spark, str(tmp_path)))
+    assert jobs == ["_stage", "_publish", "_publish"]
+    assert got == rows(token_store.shards_to_token_stream(spark, str(tmp_path)))

@@ -35,8 +35,10 @@ from textloom.sources.datasets import delete_path, path_exists
 #: Stream positions per bucket when stored offsets are summed again.
 OFFSET_BUCKET_TOKENS = 1 << 24
 
-#: Shards staged or published per Spark job.
+#: Shards staged or published per Spark job, at least.
 SHARDS_PER_JOB = 64
+#: Jobs that a run is divided into, at most: staging reads the documents once for each.
+MOST_JOBS = 8
 #: Default rows per file of the offset-ordered document files.
 ROWS_PER_FILE = 100_000
 
@@ -92,26 +94,26 @@ class TokenStreamStore:
             raise ValueError("new shards must come after every stored shard; "
                              f"stored up to {max(committed)}, new from {min(pending)}")
         staged = self.staged()
-        to_stage = [s for s in pending if s not in staged]
-        for i in range(0, len(to_stage), self.shards_per_job):
-            self._stage(docs, to_stage[i:i + self.shards_per_job], eos)
+        for group in self._groups([s for s in pending if s not in staged]):
+            self._stage(docs, group, eos)
         staged = self.staged()
         start = max((st + n for _, n, st in committed.values()), default=0)
         starts = {}
         for s in pending:
             starts[s] = start
             start += staged[s][1]
-        done = 0
-        for i in range(0, len(pending), self.shards_per_job):
-            group = pending[i:i + self.shards_per_job]
-            if stop_after is not None:
-                group = group[:max(stop_after - done, 0)]
-                if not group:
-                    raise JobStopped(f"stopped after {done} shards")
+        due = pending[:stop_after]
+        for group in self._groups(due):
             self._publish(group, {s: starts[s] for s in group}, staged)
-            done += len(group)
+        if len(due) < len(pending):
+            raise JobStopped(f"stopped after {len(due)} shards")
         return self.offsets()
 
+    def _groups(self, shards: list[int]) -> list[list[int]]:
+        """``shards`` in the groups that one job each handles."""
+        size = max(self.shards_per_job, -(-len(shards) // MOST_JOBS))
+        return [shards[i:i + size] for i in range(0, len(shards), size)]
+
     def _stage(self, docs: DataFrame, group: list[int], eos: int) -> None:
         rows = docs.where(F.col("shard").isin(group))
         (rows.where(F.col("content").isNull()).select(*DOC_KEYS, "doc_id")
@@ -193,10 +195,9 @@ class TokenStreamStore:
                 .where(F.col("shard").isin(committed)).drop("shard"))
 
 
-def _store(spark: SparkSession, root: str, name: str, shards_per_job: int = SHARDS_PER_JOB,
-           folder: str | None = None):
+def _store(spark: SparkSession, root: str, name: str, folder: str | None = None):
     return TokenStreamStore(spark, folder or job_folder(spark, name),
-                            pretrained_tokenizer(spark, root), EOS_ID, shards_per_job)
+                            pretrained_tokenizer(spark, root), EOS_ID)
 
 
 def shards_to_token_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -219,7 +220,7 @@ def resume_token_stream_write(spark: SparkSession, root: str) -> DataFrame:
     docs = tables.web_docs(spark, root)
     shards = docs.select("shard").distinct().count()
     try:
-        _store(spark, root, "", shards_per_job=1, folder=folder).run(docs, stop_after=shards // 2)
+        _store(spark, root, "", folder=folder).run(docs, stop_after=shards // 2)
     except JobStopped:
         pass
     return shards_to_token_stream(spark, root, folder)
