@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from textloom.operators.encoding import append_eos
 from textloom.operators.ordering import key_range_bucket, prefix_sum
-from textloom.operators.sequence_models import CausalAttention, run_sequence_model
+from textloom.operators.sequence_models import (QUERY_ROWS, CausalAttention, causal_attention,
+                                                run_sequence_model)
 from textloom.plans import sequences, token_store
 from textloom.plans.documents import pretrained_tokenizer
 from textloom.sources import tables
@@ -22,6 +23,22 @@ def test_attention_worked_example(spark):
         assert np.allclose(row.hidden, want, atol=1e-5)
 
 
+def test_attention_over_several_blocks():
+    q, k, v = np.random.default_rng(1).standard_normal((3, 2 * QUERY_ROWS + 9, 4))
+    scores = np.where(np.tri(len(q), dtype=bool), q @ k.T / 2, -np.inf)
+    weights = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+    assert np.allclose(causal_attention(q, k, v), weights @ v)
+
+
+def test_a_task_takes_a_bounded_number_of_ids(spark):
+    seqs = spark.createDataFrame([(i, [0] * 100) for i in range(50)],
+                                 "seq_id long, input_ids array<int>").coalesce(1)
+    table = spark.createDataFrame([(0, [1.0, 0.0])], "token_id int, vector array<float>")
+    out = run_sequence_model(seqs, table, CausalAttention(), "tokens", part_tokens=100)
+    assert out.rdd.getNumPartitions() == 50
+    assert out.count() == 5000
+
+
 def test_missing_vector_fails(spark):
     seqs = spark.createDataFrame([(1, [0, 9])], "seq_id long, input_ids array<int>")
     table = spark.createDataFrame([(0, [1.0, 0.0])], "token_id int, vector array<float>")

@@ -1,8 +1,8 @@
 """Embedding lookup and batch inference of small sequence models.
 
-Sequences are independent, so inference is narrow: each task reads its
-sequences, looks their ids up in the embedding table and runs the model
-with NumPy, with no shuffle. The embedding table and the model weights are
+Sequences are independent: each task takes sequences of a bounded number of
+ids, looks these up in the embedding table and runs the model with NumPy. Only
+the ids are shuffled. The embedding table and the model weights are
 broadcast after a size check; of a table beyond the limit, each part of the
 sequences gets the vectors that it needs (:func:`with_own_vectors`).
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.functions.tokenizer import ship_package
+from textloom.session import checkpoint_dir
 
 #: Largest embedding table (in bytes of float32) broadcast to executors.
 MAX_BROADCAST_TABLE_BYTES = 512 << 20
@@ -27,9 +28,12 @@ MAX_BROADCAST_TABLE_BYTES = 512 << 20
 #: Longest sequence a model is run on; attention is quadratic in length.
 MAX_LENGTH = 4096
 
-#: Ids of the sequences that share one lookup of vectors, about.
+#: Ids of the sequences that one task takes, about.
 PART_TOKENS = 1 << 18
 
+#: Positions whose attention is computed at a time.
+QUERY_ROWS = 128
+
 #: Numbers after which an output batch ends; a sequence is never split.
 OUTPUT_VALUES = 1 << 22
 
@@ -125,14 +129,17 @@ def rms_norm(x: np.ndarray, gain: np.ndarray, eps: float) -> np.ndarray:
 def causal_attention(q: np.ndarray, k: np.ndarray, v: np.ndarray) -> np.ndarray:
     """softmax(q kᵀ / sqrt(d)) v with position i attending to positions <= i."""
     n, d = q.shape
-    if n == 0:
-        return np.zeros((0, v.shape[1]))
-    scores = (q @ k.T) / np.sqrt(d)
-    scores[np.triu_indices(n, 1)] = -np.inf
-    scores -= scores.max(axis=1, keepdims=True)
-    w = np.exp(scores)
-    w /= w.sum(axis=1, keepdims=True)
-    return w @ v
+    out = np.empty((n, v.shape[1]))
+    scaled, later = q / np.sqrt(d), np.triu(np.ones((QUERY_ROWS, QUERY_ROWS), bool), 1)
+    # Positions after a block are not looked at, so half of all pairs are never computed.
+    for start in range(0, n, QUERY_ROWS):
+        end = min(start + QUERY_ROWS, n)
+        w = scaled[start:end] @ k[:end].T
+        w[:, start:][later[:end - start, :end - start]] = -np.inf
+        w -= w.max(axis=1, keepdims=True)
+        np.exp(w, out=w)
+        out[start:end] = (w @ v[:end]) / w.sum(axis=1, keepdims=True)
+    return out
 
 
 _OUT_ROWS = T.StructType([
@@ -176,6 +183,12 @@ def _lookup(ids_arr: np.ndarray, known: np.ndarray, mat: np.ndarray,
     return mat[rows]
 
 
+def _parts(seqs: DataFrame, part_tokens: int) -> int:
+    """Parts of about ``part_tokens`` ids, and one for each core at least."""
+    tokens = seqs.agg(F.sum(F.size("input_ids"))).first()[0] or 0
+    return max(seqs.sparkSession.sparkContext.defaultParallelism, -(-tokens // part_tokens))
+
+
 def with_own_vectors(seqs: DataFrame, table: DataFrame, vector_col: str = "vector",
                      part_tokens: int = PART_TOKENS) -> DataFrame:
     """Sequences in parts of about ``part_tokens`` ids, each after the vectors it needs.
@@ -183,9 +196,7 @@ def with_own_vectors(seqs: DataFrame, table: DataFrame, vector_col: str = "vecto
     A part asks once for each of its distinct ids, so a vector is not sent again for
     every token. Columns: part, is_sequence, seq_id, input_ids, token_id, vector.
     """
-    spark = seqs.sparkSession
-    tokens = seqs.agg(F.sum(F.size("input_ids"))).first()[0] or 0
-    parts = max(spark.sparkContext.defaultParallelism, -(-tokens // part_tokens))
+    parts = _parts(seqs, part_tokens)
     dealt = seqs.select("seq_id", "input_ids",
                         F.pmod(F.xxhash64("seq_id"), F.lit(parts)).alias("part"))
     asked = (dealt.select("part", F.explode("input_ids").alias("token_id"))
@@ -224,22 +235,27 @@ def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "tokens",
                        vector_col: str = "vector",
                        max_length: int | None = MAX_LENGTH,
-                       output_values: int = OUTPUT_VALUES) -> DataFrame:
+                       output_values: int = OUTPUT_VALUES,
+                       part_tokens: int = PART_TOKENS) -> DataFrame:
     """Runs ``model.hidden`` over every sequence of ``seqs`` (seq_id, input_ids).
 
     ``output``: ``"tokens"`` gives seq_id, pos, hidden for every position;
     ``"last"`` gives seq_id, length, hidden at the last position (empty
     sequences give no row); ``"mean"`` gives seq_id, length and the mean
     input embedding (no model). A sequence longer than ``max_length`` fails
-    the job. Results leave a task in batches of about ``output_values`` numbers.
+    the job. Results leave a task in batches of about ``output_values`` numbers; a task
+    takes sequences of about ``part_tokens`` ids.
     """
+    # Stored once, since the ids are counted before they are dealt out.
+    checkpoint_dir(table.sparkSession)
+    seqs = seqs.select("seq_id", "input_ids").checkpoint()
     if table_fits_broadcast(table, vector_col):
         shared = _broadcast_table(table, vector_col)
-        seqs = seqs.select("seq_id", "input_ids")
+        seqs = seqs.repartition(_parts(seqs, part_tokens), "seq_id")
     else:
         ship_package(table.sparkSession)
         shared = None
-        seqs = with_own_vectors(seqs, table, vector_col)
+        seqs = with_own_vectors(seqs, table, vector_col, part_tokens)
     schema = {"tokens": _OUT_ROWS, "last": _OUT_LAST, "mean": _OUT_MEAN}[output]
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +268,7 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
         for batch, known, mat, order in found:
             seq_ids = batch.column("seq_id").to_pylist()
             id_lists = batch.column("input_ids").to_pylist()
-            out_ids, out_pos, out_vecs = [], [], []
+            out_ids, out_pos, out_vecs, held = [], [], [], 0
             for sid, ids in zip(seq_ids, id_lists):
                 if ids is None:
                     continue
@@ -261,36 +277,31 @@ def run_sequence_model(seqs: DataFrame, table: DataFrame, model, output: str = "
                                      f"max_length {max_length}")
                 if not ids:
                     continue
-                if out_vecs and len(out_vecs) * len(out_vecs[0]) >= output_values:
-                    yield _vectors_batch(schema, out_ids, out_pos, out_vecs, dtype)
-                    out_ids, out_pos, out_vecs = [], [], []
+                if held >= output_values:
+                    yield _vectors_batch(schema, out_ids, out_pos, out_vecs)
+                    out_ids, out_pos, out_vecs, held = [], [], [], 0
                 x = _lookup(np.asarray(ids, dtype=np.int64), known, mat, order)
                 if output == "mean":
-                    out_ids.append(sid)
-                    out_pos.append(len(ids))
-                    out_vecs.append(x.mean(axis=0))
-                    continue
-                h = model.hidden(x)
-                if output == "last":
-                    out_ids.append(sid)
-                    out_pos.append(len(ids))
-                    out_vecs.append(h[-1])
+                    h = x.mean(axis=0, keepdims=True)
                 else:
-                    out_ids.extend([sid] * len(ids))
-                    out_pos.extend(range(len(ids)))
-                    out_vecs.extend(h)
-            yield _vectors_batch(schema, out_ids, out_pos, out_vecs, dtype)
+                    h = model.hidden(x)
+                    if output == "last":
+                        h = h[-1:]
+                out_ids += [sid] * len(h)
+                out_pos.append(np.arange(len(h)) if output == "tokens" else [len(ids)])
+                out_vecs.append(h.astype(dtype))
+                held += h.size
+            if out_ids:
+                yield _vectors_batch(schema, out_ids, out_pos, out_vecs)
 
     return seqs.mapInArrow(infer, schema)
 
 
-def _vectors_batch(schema: T.StructType, ids, pos, vecs, dtype) -> pa.RecordBatch:
-    width = len(vecs[0]) if vecs else 0
-    flat = (np.asarray(vecs, dtype=dtype).reshape(-1) if vecs
-            else np.zeros(0, dtype=dtype))
-    offsets = np.arange(0, (len(vecs) + 1) * width, width, dtype=np.int32) if vecs \
-        else np.zeros(1, dtype=np.int32)
-    values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
-    names = [f.name for f in schema.fields]
+def _vectors_batch(schema: T.StructType, ids: list, pos: list, vecs: list) -> pa.RecordBatch:
+    """One row per id; ``pos`` and ``vecs`` hold the numbers and vectors of a sequence each."""
+    vectors = np.concatenate(vecs)
+    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids, type=pa.int64()), pa.array(pos, type=pa.int32()), values], names=names)
+        [pa.array(ids, type=pa.int64()), pa.array(np.concatenate(pos).astype(np.int32)),
+         pa.ListArray.from_arrays(pa.array(offsets), pa.array(vectors.reshape(-1)))],
+        names=schema.names)
