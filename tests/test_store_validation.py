@@ -86,3 +86,19 @@ def test_real_store_passes(spark, sf0001):
                                       "eos_at_document_end", "tokens_in_place",
                                       "manifest_totals"}
     assert all(r.failures == 0 and r.checked > 0 for r in got)
+
+
+def test_whole_ranges_are_compared_by_checksum(spark):
+    """A stream over several ranges of positions, one token of which is wrong."""
+    ids = [[i % 7 + 1] * 999 + [EOS] for i in range(100)]
+    docs = [(0, i, i, 1000 * i, 1000, x) for i, x in enumerate(ids)]
+    source, docs, tokens, manifest = store_tables(spark, docs)
+    moved = []
+    for wrong in (-1, 70_000):
+        found = tokens.withColumn("token_id", F.when(F.col("global_pos") == wrong, 99)
+                                  .otherwise(F.col("token_id")))
+        got = token_store.validate_token_stream(source, docs, found, manifest, EOS)
+        row = got.where("check = 'tokens_in_place'").first()
+        assert (row.checked, row.failures) == (100_000, int(wrong >= 0))
+        moved.append("global_pos" in got._jdf.queryExecution().optimizedPlan().toString())
+    assert moved == [False, True]

@@ -258,7 +258,7 @@ def validate_token_stream(source_keys: DataFrame, docs: DataFrame, tokens: DataF
       not match the stored documents.
 
     Every check is an aggregation on a key spread evenly over the stream
-    (document key, position, shard), with map-side partial aggregation.
+    (document key, range of positions, shard), with map-side partial aggregation.
     """
     keyed = (source_keys.select(*DOC_KEYS, F.lit(1).alias("_src"), F.lit(0).alias("_dst"))
              .unionByName(docs.select(*DOC_KEYS, F.lit(0).alias("_src"), F.lit(1).alias("_dst"))))
@@ -282,25 +282,7 @@ def validate_token_stream(source_keys: DataFrame, docs: DataFrame, tokens: DataF
                          | (F.size("input_ids") != F.col("n_tokens")), F.lit(True)))
                      .alias("failures"))
 
-    expected = docs.select("doc_id", "start_offset",
-                           F.posexplode("input_ids").alias("pos", "token_id")).select(
-        (F.col("start_offset") + F.col("pos")).alias("global_pos"), "doc_id",
-        F.col("pos").cast("long").alias("pos"), F.col("token_id").cast("long").alias("token_id"),
-        F.lit(1).alias("_e"), F.lit(0).alias("_s"))
-    stored = tokens.select("global_pos", "doc_id", F.col("pos").cast("long").alias("pos"),
-                           F.col("token_id").cast("long").alias("token_id"),
-                           F.lit(0).alias("_e"), F.lit(1).alias("_s"))
-    fields = ["doc_id", "pos", "token_id"]
-    per_pos = expected.unionByName(stored).groupBy("global_pos").agg(
-        F.sum("_e").alias("e"), F.sum("_s").alias("s"),
-        *[F.min(c).alias(f"lo_{c}") for c in fields], *[F.max(c).alias(f"hi_{c}") for c in fields])
-    differs = F.lit(False)
-    for c in fields:
-        differs = differs | (F.col(f"lo_{c}") != F.col(f"hi_{c}"))
-    in_place = per_pos.agg(F.lit("tokens_in_place").alias("check"),
-                           F.count(F.lit(1)).alias("checked"),
-                           F.count_if((F.col("e") != 1) | (F.col("s") != 1) | differs)
-                           .alias("failures"))
+    in_place = _tokens_in_place(docs, tokens)
 
     shard_totals = docs.groupBy("shard").agg(
         F.count(F.lit(1)).alias("_documents"), F.sum("n_tokens").cast("long").alias("_tokens"),
@@ -323,6 +305,56 @@ def validate_token_stream(source_keys: DataFrame, docs: DataFrame, tokens: DataF
                       F.col("failures").cast("long").alias("failures"))
 
 
+def _tokens_in_place(docs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The check of every stream position.
+
+    Ranges of positions are compared first, by a checksum of their tokens and by the number
+    of distinct positions, so that no single token is shuffled. Only the positions of ranges
+    that differ are then compared one by one.
+    """
+    fields = ["doc_id", "pos", "token_id"]
+    expected = docs.select("doc_id", "start_offset",
+                           F.posexplode("input_ids").alias("pos", "token_id")).select(
+        (F.col("start_offset") + F.col("pos")).alias("global_pos"), *fields)
+
+    def placed(rows: DataFrame, is_stored: int) -> DataFrame:
+        return rows.select(F.col("global_pos").cast("long").alias("global_pos"),
+                           F.coalesce(F.bitmap_bucket_number("global_pos"), F.lit(-1)).alias("range"),
+                           *[F.col(c).cast("long").alias(c) for c in fields],
+                           F.lit(1 - is_stored).alias("_e"), F.lit(is_stored).alias("_s"))
+
+    def ranges(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.groupBy("range").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"),
+            F.bit_xor(F.xxhash64("global_pos", *fields)).alias(f"{prefix}_sum"),
+            F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("global_pos")))
+            .alias(f"{prefix}_positions"))
+
+    expected, stored = placed(expected, 0), placed(tokens, 1)
+    same = ((F.col("e_sum") == F.col("s_sum")) & (F.col("e_rows") == F.col("s_rows"))
+            & (F.col("e_rows") == F.col("e_positions")) & (F.col("s_rows") == F.col("s_positions")))
+    checkpoint_dir(docs.sparkSession)
+    compared = (ranges(expected, "e").join(ranges(stored, "s"), "range", "full_outer")
+                .select("range", "e_rows", F.coalesce(same, F.lit(False)).alias("same")).checkpoint())
+    counts = compared.where("same").select(F.col("e_rows").alias("checked"),
+                                           F.lit(0).cast("long").alias("failures"))
+    differing = compared.where("NOT same").select("range")
+    if not differing.isEmpty():
+        per_pos = expected.unionByName(stored).join(differing, "range", "left_semi").groupBy(
+            "global_pos").agg(
+            F.sum("_e").alias("e"), F.sum("_s").alias("s"),
+            *[F.min(c).alias(f"lo_{c}") for c in fields],
+            *[F.max(c).alias(f"hi_{c}") for c in fields])
+        differs = F.lit(False)
+        for c in fields:
+            differs = differs | (F.col(f"lo_{c}") != F.col(f"hi_{c}"))
+        counts = counts.unionByName(per_pos.agg(
+            F.count(F.lit(1)).alias("checked"),
+            F.count_if((F.col("e") != 1) | (F.col("s") != 1) | differs).alias("failures")))
+    return counts.agg(F.lit("tokens_in_place").alias("check"), F.sum("checked").alias("checked"),
+                      F.coalesce(F.sum("failures"), F.lit(0)).alias("failures"))
+
+
 def encoded_store_validation(spark: SparkSession, root: str) -> DataFrame:
     """Builds the stored token stream of web_docs and checks it end to end."""
     store = _store(spark, root, "token-stream")
