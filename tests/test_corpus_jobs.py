@@ -3,6 +3,7 @@
 import collections
 
 import duckdb
+from pyspark.sql import functions as F
 
 from textloom.functions.bpe import BpeCodec
 from textloom.plans import corpus, corpus_stats, reviews
@@ -107,3 +108,14 @@ def test_length_bands_add_up_to_evaluation(spark, sf0001):
     ce = sum(b.rows * b.mean_cross_entropy for b in bands) / whole.rows
     acc = sum(b.rows * b.accuracy for b in bands) / whole.rows
     assert abs(ce - whole.mean_cross_entropy) < 1e-9 and abs(acc - whole.accuracy) < 1e-9
+
+
+def test_first_difference_looks_at_characters_of_unequal_texts_only(spark, monkeypatch):
+    texts = spark.createDataFrame([("ab", "ab"), ("ab", "ac"), ("ab", "abc"), (None, "a")],
+                                  "a string, b string")
+    found = [r[0] for r in texts.select(corpus_stats.first_difference(F.col("a"), F.col("b"))).collect()]
+    assert found == [None, 2, 3, None]
+    monkeypatch.setattr(corpus_stats, "characters", lambda text: F.split(
+        F.raise_error(F.concat(F.lit("looked at "), text)).cast("string"), ""))
+    equal = texts.where("a = b").select(corpus_stats.first_difference(F.col("a"), F.col("b")))
+    assert [r[0] for r in equal.collect()] == [None]

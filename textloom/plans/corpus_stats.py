@@ -254,7 +254,8 @@ def first_difference(left: Column, right: Column) -> Column:
     """1-based index of the first code point where two texts differ; null if equal."""
     pairs = F.arrays_zip(characters(left).alias("a"), characters(right).alias("b"))
     marks = F.transform(pairs, lambda p, i: F.when(~p["a"].eqNullSafe(p["b"]), i + 1))
-    return F.array_min(marks)
+    # Most texts are equal, which needs no look at their characters.
+    return F.when(left == right, F.lit(None)).otherwise(F.array_min(marks))
 
 
 def tokenizer_round_trip(spark: SparkSession, root: str) -> DataFrame:
