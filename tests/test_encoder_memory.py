@@ -1,5 +1,8 @@
 """What an encoding worker keeps in memory, whatever the texts."""
 
+from types import SimpleNamespace
+
+from textloom.functions import tokenizer
 from textloom.functions.bpe import BpeCodec
 
 TOKENS = [(0, "a", False), (1, "b", False), (2, "ab", False)]
@@ -9,3 +12,11 @@ def test_long_words_are_not_kept():
     codec = BpeCodec(TOKENS, [("a", "b")])
     assert codec.encode("ab " + "ab" * 5_000) == [2] * 5_001
     assert max(map(len, codec._cache)) < 100
+
+
+def test_a_worker_keeps_few_codecs(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_CODECS", {})
+    for key in range(5):
+        shared = SimpleNamespace(value=(BpeCodec, TOKENS, []))
+        assert tokenizer.codec_for((key, shared)) is tokenizer.codec_for((key, shared))
+    assert list(tokenizer._CODECS) == [3, 4]
