@@ -20,3 +20,10 @@ def test_a_worker_keeps_few_codecs(monkeypatch):
         shared = SimpleNamespace(value=(BpeCodec, TOKENS, []))
         assert tokenizer.codec_for((key, shared)) is tokenizer.codec_for((key, shared))
     assert list(tokenizer._CODECS) == [3, 4]
+
+
+def test_ids_become_one_array():
+    lists = [[1, 2], None, [], [3]]
+    found = tokenizer._id_lists(iter(lists))
+    assert found.to_pylist() == lists
+    assert found.values.nbytes == 4 * 3
