@@ -2,6 +2,8 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+
 from textloom.functions import tokenizer
 from textloom.functions.bpe import BpeCodec
 
@@ -27,3 +29,9 @@ def test_ids_become_one_array():
     found = tokenizer._id_lists(iter(lists))
     assert found.to_pylist() == lists
     assert found.values.nbytes == 4 * 3
+
+
+def test_texts_are_taken_a_slice_at_a_time(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_SLICE_ROWS", 2)
+    texts = ["a", None, "", "b", "c"]
+    assert list(tokenizer._values(pa.array(texts))) == texts
