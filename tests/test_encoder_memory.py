@@ -6,6 +6,7 @@ import pyarrow as pa
 
 from textloom.functions import tokenizer
 from textloom.functions.bpe import BpeCodec
+from textloom.plans import corpus_stats
 
 TOKENS = [(0, "a", False), (1, "b", False), (2, "ab", False)]
 
@@ -35,3 +36,17 @@ def test_texts_are_taken_a_slice_at_a_time(monkeypatch):
     monkeypatch.setattr(tokenizer, "_SLICE_ROWS", 2)
     texts = ["a", None, "", "b", "c"]
     assert list(tokenizer._values(pa.array(texts))) == texts
+
+
+def test_lengths_need_no_ids_outside_the_worker(spark, sf0001):
+    plan = corpus_stats.doc_token_lengths(spark, sf0001)._jdf.queryExecution().toString()
+    assert "encoded_length" in plan and "encode_text" not in plan
+
+
+def test_lengths_count_the_end_once(spark):
+    vocab = spark.createDataFrame([*TOKENS, (3, "<end>", True)], "token_id int, token string, is_special boolean")
+    merges = spark.createDataFrame([(0, "a", "b")], "rank int, lhs string, rhs string")
+    texts = [("ab a",), ("ab<end>",), ("<end>a",), ("",), (None,)]
+    length = tokenizer.Tokenizer.from_tables(vocab, merges).encoded_length("text", 3)
+    rows = spark.createDataFrame(texts, "text string").select("text", length.alias("n")).collect()
+    assert {r.text: r.n for r in rows} == {"ab a": 3, "ab<end>": 2, "<end>a": 3, "": 1, None: None}

@@ -118,6 +118,13 @@ class Tokenizer:
         """array<int> ids of ``text``; null for null text."""
         return _encode_udf(self.broadcast())(_col(text))
 
+    def encoded_length(self, text: Column | str, end_id: int) -> Column:
+        """Number of ids of ``text`` once they end in ``end_id``; null for null text.
+
+        The ids themselves stay in the worker, one text's at a time.
+        """
+        return _length_udf(self.broadcast(), end_id)(_col(text))
+
     def encode_counting_drops(self, text: Column | str) -> Column:
         """struct<input_ids: array<int>, n_dropped: int> of ``text``."""
         return _encode_drops_udf(self.broadcast())(_col(text))
@@ -223,6 +230,19 @@ def _encode_udf(bc):
     return encode_text
 
 
+def _length_udf(bc, end_id: int):
+    def length(ids: list[int]) -> int:
+        return len(ids) + (ids[-1:] != [end_id])
+
+    @F.arrow_udf(T.IntegerType())
+    def encoded_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_for(bc)
+        for arr in batches:
+            yield pa.array([None if t is None else length(codec.encode(t)) for t in _values(arr)],
+                           pa.int32())
+    return encoded_length
+
+
 _DROPS_TYPE = T.StructType([T.StructField("input_ids", IDS_TYPE),
                             T.StructField("n_dropped", T.IntegerType())])
 

@@ -53,10 +53,10 @@ def encoded_documents(spark: SparkSession, root: str, columns: Sequence[str] = (
     eos = require_eos(eos_id)
     tok = tokenizer or pretrained_tokenizer(spark, root)
     docs = tables.web_docs(spark, root).where(F.col("content").isNotNull())
+    if not with_ids:
+        return docs.select(*DOC_KEYS, *columns, tok.encoded_length("content", eos).alias("n_tokens")
+                           ).dropDuplicates(DOC_KEYS)
     raw = docs.select(*DOC_KEYS, *columns, tok.encode("content").alias("_ids"))
     kept = [c for c in raw.columns if c != "_ids"]
     ids = raw.select(*kept, eos_terminated("_ids", eos).alias("input_ids"))
-    ids = ids.withColumn("n_tokens", F.size("input_ids"))
-    if not with_ids:
-        ids = ids.drop("input_ids")
-    return ids.dropDuplicates(DOC_KEYS)
+    return ids.withColumn("n_tokens", F.size("input_ids")).dropDuplicates(DOC_KEYS)
