@@ -109,8 +109,7 @@ def stream_tokens_per_language(spark: SparkSession, root: str,
     rows = read_table_stream(spark, root, "web_docs").where(F.col("content").isNotNull())
     unique = rows.dropDuplicates(DOC_KEYS)
     sized = unique.select(normalised_label("lang").alias("lang"),
-                          tok.encode("content").alias("_ids"))
-    sized = sized.select("lang", F.size(eos_terminated("_ids", EOS_ID)).alias("n_tokens"))
+                          tok.encoded_length("content", EOS_ID).alias("n_tokens"))
     totals = sized.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"),
                                        F.sum("n_tokens").cast("long").alias("tokens"))
 
