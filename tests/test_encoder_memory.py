@@ -38,6 +38,12 @@ def test_texts_are_taken_a_slice_at_a_time(monkeypatch):
     assert list(tokenizer._values(pa.array(texts))) == texts
 
 
+def test_results_are_handed_over_a_slice_at_a_time(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_SLICE_ROWS", 2)
+    batches = [pa.array(["a", None, "b"]), pa.array([], pa.string()), pa.array(["c"])]
+    assert [part.to_pylist() for part in tokenizer._slices(batches)] == [["a", None], ["b"], ["c"]]
+
+
 def test_lengths_need_no_ids_outside_the_worker(spark, sf0001):
     plan = corpus_stats.doc_token_lengths(spark, sf0001)._jdf.queryExecution().toString()
     assert "encoded_length" in plan and "encode_text" not in plan

@@ -204,6 +204,13 @@ def codec_for(shared) -> BpeCodec | WordPieceCodec:
     return codec
 
 
+def _slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in slices, so that the results of a whole batch are never held at once."""
+    for batch in batches:
+        for start in range(0, len(batch), _SLICE_ROWS):
+            yield batch.slice(start, _SLICE_ROWS)
+
+
 def _values(column: pa.Array) -> Iterator:
     """The values of ``column`` as Python objects, a slice at a time."""
     for start in range(0, len(column), _SLICE_ROWS):
@@ -225,7 +232,7 @@ def _encode_udf(bc):
     @F.arrow_udf(IDS_TYPE)
     def encode_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(bc)
-        for arr in batches:
+        for arr in _slices(batches):
             yield _id_lists(None if t is None else codec.encode(t) for t in _values(arr))
     return encode_text
 
@@ -251,7 +258,7 @@ def _encode_drops_udf(bc):
     @F.arrow_udf(_DROPS_TYPE)
     def encode_text_drops(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(bc)
-        for arr in batches:
+        for arr in _slices(batches):
             drops = []
 
             def lists():
