@@ -118,3 +118,22 @@ def test_pair_counts_follow_from_changed_words(spark):
     assert merged.where("was IS NULL").count() == 2
     before = bpe_training._pair_counts(words.withColumn("was", new), None)
     assert counts(merged, before) == {(9, 9): 3, (2, 1): 2, (4, 4): 10}
+
+
+def test_merged_pieces_replace_the_runs_of_words(spark, monkeypatch):
+    """Words get the symbols that merging each of them on its own would give."""
+    rng = random.Random(5)
+    rows = [(n, [rng.randrange(5) for _ in range(rng.randint(2, 12))]) for n in range(1, 400)]
+    words = spark.createDataFrame(rows, "freq long, syms array<int>")
+    pairs = [(1, pair) for pair in ((0, 1), (1, 2), (2, 2), (3, 0))]
+    merges = [(0, 1, 9), (9, 2, 10), (2, 2, 11), (3, 0, 12), (11, 2, 13)]
+    before = [syms for _, syms in bpe_training._pieces(words, pairs, len(pairs))[0]]
+    after = []
+    for syms in before:
+        for merge in merges:
+            syms = bpe_training.merge_word(syms, *merge)[0]
+        after.append(syms)
+    expected = sorted(map(repr, bpe_training._merged_words(words, merges).collect()))
+    monkeypatch.setattr(bpe_training, "merge_word", None)
+    got = bpe_training._replaced(words, pairs, before, after)
+    assert sorted(map(repr, got.collect())) == expected

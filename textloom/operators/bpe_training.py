@@ -10,8 +10,8 @@ they depend on is far smaller than the corpus. Each round
    keep them within ``PIECE_SYMBOLS``;
 3. merges pair after pair in the pieces, while the best pair there certainly
    outranks every pair that the pieces do not show;
-4. repeats these merges in the word table, where it lies, in the words that hold one
-   of their pairs.
+4. puts the merged pieces in place of the old ones in the word table, where it lies, so
+   that no word is merged on its own.
 
 Why this equals merging one pair at a time over all words: each occurrence of a
 chosen pair lies inside a piece, so its count is whole. A pair across the edge
@@ -30,6 +30,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +39,14 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import DEFAULT_SPECIAL_TOKENS
 from textloom.functions.tokenizer import ship_package
-from textloom.operators.vocabulary import alphabet
 from textloom.session import checkpoint_dir
 
 #: Symbols in all pieces that the driver merges in one round, at most.
 PIECE_SYMBOLS = 500_000
 #: Pairs that the first round tries to take.
 FIRST_PAIRS = 1 << 17
+#: How many times the pairs of a round the next one tries to take: merging shortens the pieces.
+GROWTH = 4
 #: Merges after which they are stored, when training keeps a folder.
 STORE_EVERY = 10_000
 
@@ -107,10 +109,12 @@ def train_bpe(counts: DataFrame, vocab_size: int = 30_000, min_frequency: int =
     spark = counts.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    chars = characters or [r.ch for r in alphabet(counts).orderBy("ch").collect()]
+    # The words are read twice, which should not count them in the texts again.
+    counts = counts.select("freq", "word").checkpoint()
+    chars = characters or _alphabet(counts)
     model = BpeModel([*special_tokens, *chars], len(special_tokens))
     points, first_id = np.array([ord(c) for c in chars], np.int64), len(special_tokens)
-    words = counts.select("freq", "word").where(F.char_length("word") > 1).mapInArrow(
+    words = counts.where(F.char_length("word") > 1).mapInArrow(
         lambda batches: (_spelled(b, points, first_id) for b in batches), _WORDS)
 
     stored = _stored_merges(spark, folder)
@@ -140,12 +144,13 @@ def train_bpe(counts: DataFrame, vocab_size: int = 30_000, min_frequency: int =
         words = words.where(F.size("syms") > 1).select(*_NAMES)
         pairs = _top_pairs(counted, take + 1)
         pieces, taken = _pieces(words, pairs, take)
+        before = [syms for _, syms in pieces]
         floor = pairs[taken] if taken < len(pairs) else None
         done = _merge_pieces(pieces, floor, model, max(1, min_frequency), finished, save)
         if floor is None or not done:
             break
-        words = _merged_words(words, done)
-        take = 2 * taken
+        words = _replaced(words, pairs[:taken], before, [syms for _, syms in pieces])
+        take = GROWTH * taken
         save(all_of_them=True)
     save(all_of_them=True)
     return model
@@ -167,6 +172,19 @@ _NAMES = ["freq", "syms"]
 _CHANGES = f"{_WORDS}, was array<int>"
 
 
+def _alphabet(counts: DataFrame) -> list[str]:
+    """The distinct characters of the words, in code-point order."""
+
+    def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = "".join(batch.column("word").to_pylist())
+            found = np.unique(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32())], names=["point"])
+
+    rows = counts.mapInArrow(points, "point int").distinct().collect()
+    return [chr(point) for point in sorted(r.point for r in rows)]
+
+
 def _spelled(batch: pa.RecordBatch, points: np.ndarray, first_id: int) -> pa.RecordBatch:
     """Words as the ids of their characters; ``points`` are the alphabet's code points."""
     words = batch.column("word").to_pylist()
@@ -222,7 +240,7 @@ def _pieces(words: DataFrame, pairs: list[tuple[int, Pair]],
     """Summed runs of the first pairs, and how many pairs were taken."""
     taken = min(take, len(pairs))
     while True:
-        chosen = np.sort(np.array([a << 32 | b for _, (a, b) in pairs[:taken]], np.int64))
+        chosen = _keys(pairs[:taken])
         runs = (words.mapInArrow(lambda batches: (_runs(b, chosen) for b in batches
                                                   if b.num_rows), _WORDS)
                 .groupBy("syms").agg(F.sum("freq").alias("freq")).persist())
@@ -236,18 +254,119 @@ def _pieces(words: DataFrame, pairs: list[tuple[int, Pair]],
         taken = max(1, min(taken // 2, taken * PIECE_SYMBOLS // size))
 
 
+def _keys(pairs: list[tuple[int, Pair]]) -> np.ndarray:
+    """The pairs as sorted single numbers, as :func:`_symbols` gives them."""
+    return np.sort(np.array([a << 32 | b for _, (a, b) in pairs], np.int64))
+
+
+def _run_places(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of the longest runs in which every adjacent pair is one of ``chosen``."""
+    edges = np.diff(np.concatenate([[0], np.isin(pairs, chosen).astype(np.int8), [0]]))
+    starts = np.flatnonzero(edges == 1)
+    return starts, np.flatnonzero(edges == -1) + 1 - starts
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indexes of all spans, one after another."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def _runs(batch: pa.RecordBatch, chosen: np.ndarray) -> pa.RecordBatch:
-    """The longest runs of symbols in which every adjacent pair is one of ``chosen``."""
+    """The symbols of the runs of ``chosen`` pairs, with the frequency of their word."""
     freq, lengths, ids, pairs = _symbols(batch)
-    edges = np.diff(np.concatenate([[0], np.isin(pairs, chosen).astype(np.int8), [0]]))
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + 1
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    index = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
-    syms = pa.ListArray.from_arrays(offsets.astype(np.int32), ids[index].astype(np.int32))
+    starts, sizes = _run_places(pairs, chosen)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    syms = pa.ListArray.from_arrays(offsets.astype(np.int32),
+                                    ids[_spans(starts, sizes)].astype(np.int32))
     return pa.RecordBatch.from_arrays([pa.array(np.repeat(freq, lengths)[starts]), syms],
                                       names=_NAMES)
 
 
+class _Pieces:
+    """Symbol sequences one after another, found again by a hash of their symbols."""
+
+    def __init__(self, before: list[list[int]], after: list[list[int]]):
+        self.sizes, self.ids = _flat(before)
+        self.new_sizes, self.new_ids = _flat(after)
+        self.base = 0x9E3779B97F4A7C15
+        while True:
+            hashes = self.hashes(self.ids, self.sizes)
+            order = np.argsort(hashes)
+            if not (np.diff(hashes[order]) == 0).any():
+                break
+            self.base += 2
+        self.order, self.sorted = order, hashes[order]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.new_starts = np.cumsum(self.new_sizes) - self.new_sizes
+
+    def hashes(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        powers = np.cumprod(np.full(sizes.max(), self.base, np.uint64))
+        starts = np.cumsum(sizes) - sizes
+        return np.add.reduceat((ids + 1).astype(np.uint64) * powers[_spans(0 * starts, sizes)], starts)
+
+    def find(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The number of each sequence of ``ids``, -1 if it is none of the pieces."""
+        hashes = self.hashes(ids, sizes)
+        found = self.order[np.minimum(np.searchsorted(self.sorted, hashes), len(self.order) - 1)]
+        maybe = np.flatnonzero(self.sizes[found] == sizes)
+        out = np.full(len(sizes), -1)
+        if len(maybe):
+            known = self.ids[_spans(self.starts[found[maybe]], sizes[maybe])]
+            given = ids[_spans((np.cumsum(sizes) - sizes)[maybe], sizes[maybe])]
+            begins = np.cumsum(sizes[maybe]) - sizes[maybe]
+            equal = maybe[np.logical_and.reduceat(known == given, begins)]
+            out[equal] = found[equal]
+        return out
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return sizes, np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum())
+
+
+def _replaced(words: DataFrame, pairs: list[tuple[int, Pair]], before: list[list[int]],
+              after: list[list[int]]) -> DataFrame:
+    """``words`` with their runs of ``pairs`` as in ``after`` where they were as in ``before``.
+
+    ``was`` holds the old symbols of changed words.
+    """
+    changed = [i for i, (old, new) in enumerate(zip(before, after)) if len(old) != len(new)]
+    chosen = _keys(pairs)
+    pieces = _Pieces([before[i] for i in changed], [after[i] for i in changed])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, lengths, ids, pairs = _symbols(batch)
+            starts, sizes = _run_places(pairs, chosen)
+            found = pieces.find(ids[_spans(starts, sizes)], sizes) if len(starts) else starts
+            starts, sizes, found = (x[found >= 0] for x in (starts, sizes, found))
+            # How many symbols come in the place of each.
+            room = np.ones(len(ids), np.int64)
+            room[_spans(starts, sizes)] = 0
+            kept = room > 0
+            room[starts] = pieces.new_sizes[found]
+            ends = np.concatenate([[0], np.cumsum(room)])
+            out = np.empty(ends[-1], np.int32)
+            out[ends[:-1][kept]] = ids[kept]
+            out[_spans(ends[starts], room[starts])] = pieces.new_ids[
+                _spans(pieces.new_starts[found], room[starts])]
+            offsets = ends[np.concatenate([[0], np.cumsum(lengths)])]
+            syms = pa.ListArray.from_arrays(offsets.astype(np.int32), out)
+            yield from _changes(batch, syms, np.diff(offsets) != lengths)
+
+    return words.mapInArrow(run, _CHANGES)
+
+
+def _changes(batch: pa.RecordBatch, syms: pa.Array, changed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``batch`` with the new symbols ``syms``; ``was`` holds the old ones of ``changed`` words."""
+    same, old = batch.filter(pa.array(~changed)), batch.filter(pa.array(changed))
+    names = [*_NAMES, "was"]
+    yield pa.RecordBatch.from_arrays(
+        [*same.columns, pa.nulls(same.num_rows, pa.list_(pa.int32()))], names=names)
+    yield pa.RecordBatch.from_arrays(
+        [old.column("freq"), syms.filter(pa.array(changed)), old.column("syms")], names=names)
+
+
 def _merge_pieces(rows: list[tuple[int, list[int]]], floor: tuple[int, Pair] | None,
                   model: BpeModel, min_frequency: int, finished: Callable[[], bool],
                   save: Callable[[], None]) -> list[Merge]:
