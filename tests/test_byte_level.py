@@ -4,6 +4,7 @@ import random
 
 import regex
 
+from textloom.functions import bpe
 from textloom.functions.bpe import ByteBpeCodec
 from textloom.functions.text import RUN_PATTERN
 from textloom.plans import token_store
@@ -41,6 +42,27 @@ def test_merges_apply_within_runs_and_bytes_come_back():
     assert codec.decode(codec.encode(text)) == text
 
 
+def test_many_texts_are_merged_side_by_side(monkeypatch):
+    """The same ids as text by text, although only runs too long for it are merged alone."""
+    # "abc" comes about in two ways, and merging it can make an earlier pair possible.
+    merges = [("b", "c"), ("a", "b"), ("ab", "c"), ("abc", "a"), ("a", "bc"), ("a", "a"), ("Ã", "©"),
+              ("©", "Ã"), ("aa", "a"), (" ", " ")]
+    tokens = [(0, END_OF_TEXT, True)] + [(b + 1, chr(b), False) for b in range(256) if chr(b) != "!"]
+    tokens += [(300 + i, t, False) for i, t in enumerate(sorted({a + b for a, b in merges}))]
+    draw = random.Random(5)
+    pool = ["a", "a", "b", "c", "é", "  ", "!", "你", END_OF_TEXT]
+    texts = ["".join(draw.choice(pool) for _ in range(draw.randint(0, 60))) for _ in range(300)]
+    texts += [None, "", "!", "ab" * 500]
+    alone = ByteBpeCodec(tokens, merges)
+    expected = [None if t is None else alone.encode(t) for t in texts]
+    monkeypatch.setattr(bpe, "_GROUP_LENGTH", 1_000)
+    codec, merged = ByteBpeCodec(tokens, merges), []
+    monkeypatch.setattr(codec, "_merge", lambda word: merged.append(word) or alone._merge(word))
+    assert list(codec.encode_all(texts)) == expected
+    assert merged == ["ab" * 500]
+    assert max(map(len, codec._cache)) <= bpe._CACHED_LENGTH
+
+
 def test_documents_come_back_exactly(spark, folder, tmp_path):
     rows = byte_level_token_stream(spark, folder, str(tmp_path)).collect()
     docs = {(r.shard, r.row_in_shard): r for r in tables.web_docs(spark, folder).collect()

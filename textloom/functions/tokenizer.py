@@ -233,7 +233,7 @@ def _encode_udf(bc):
     def encode_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(bc)
         for arr in _slices(batches):
-            yield _id_lists(None if t is None else codec.encode(t) for t in _values(arr))
+            yield _id_lists(codec.encode_all(_values(arr)))
     return encode_text
 
 
@@ -245,8 +245,8 @@ def _length_udf(bc, end_id: int):
     def encoded_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(bc)
         for arr in batches:
-            yield pa.array([None if t is None else length(codec.encode(t)) for t in _values(arr)],
-                           pa.int32())
+            yield pa.array([None if ids is None else length(ids)
+                            for ids in codec.encode_all(_values(arr))], pa.int32())
     return encoded_length
 
 
