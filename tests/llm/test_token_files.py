@@ -74,6 +74,20 @@ def test_files_hold_the_ids_of_whole_texts(spark, monkeypatch):
     assert [r.start for r in got] == [0, *np.cumsum([r.n_tokens for r in got])[:-1].tolist()]
 
 
+def test_new_words_share_one_text(monkeypatch):
+    """Also when a word holds the character that stands between them."""
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read(), 1)
+    asked, ids_of = [], encoder.ids_of
+    monkeypatch.setattr(encoder, "ids_of", lambda texts: asked.append(len(texts)) or ids_of(texts))
+    texts = ["Some new Words, İ ΟΔΟΣ", None, "It's NEW: e\u0301E\u0301", "<|ENDOFTEXT|> and <|endoftext|>"]
+    marked = ["one\x01two \x01 three", "\x01\x01"]
+    for some in (texts, marked, texts):
+        assert [ids.tolist() for ids in encoder.encode(some)] == [
+            [*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in some]
+    assert asked[0] == 1 and len(asked) == 3
+
+
 def test_no_documents(spark):
     folder = f"{checkpoint_dir(spark)}/files-{uuid.uuid4().hex}"
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), folder, TOKENIZER, 1)

@@ -38,21 +38,15 @@ LONGEST = 16
 REMEMBERED = 500_000
 #: Shows whether a tokenizer treats words as :class:`WordEncoder` does.
 PROBE = "One day, Ann's café:\n\"Two  of 12!\" (Élan)."
-
-
-def pieces(word: str) -> tuple[str, ...]:
-    """The word in lower case at its start and, apart from it, a mark that follows its letters."""
-    if word[:1].isupper() and word[1:2].isalpha() and len(word[0].lower()) == 1:
-        word = word[0].lower() + word[1:]
-    if word[-1:] in (".", ",", "?", "!", ":", ";") and word[-2:-1].isalpha():
-        return word[:-1], word[-1]
-    return (word,)
+#: A control character that texts hardly ever hold, as a word between two others.
+BETWEEN = " \x01 "
 
 
 class WordEncoder:
-    """Ids of texts, for a tokenizer that folds case and joins no letter with a space or mark.
+    """Ids of texts, for a tokenizer that folds case and looks at each word between spaces alone.
 
-    Only words not met before go through the tokenizer. ``end_id`` follows each text.
+    Only words not met before go through the tokenizer, many in one text, since it takes
+    twice as long for each word alone. ``end_id`` follows each text.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -61,6 +55,8 @@ class WordEncoder:
         self.places: dict[str | None, int] = {None: 0}
         self.ids = np.array([end_id], np.uint32)
         self.ends, self.used = np.array([0, 1]), np.array([2])
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        self.exact = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         expected = self.tokenizer.encode(PROBE, add_special_tokens=False).ids
         if self.encode([PROBE])[0].tolist() != [*expected, end_id]:
             raise ValueError("the tokenizer doesn't look at each word alone")
@@ -78,16 +74,20 @@ class WordEncoder:
         self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
         self.used = np.concatenate([self.used, np.zeros(len(words), np.int64)])
 
-    def learn(self, words: set[str]) -> None:
-        cut = {w: p for w in words if (p := pieces(w)) != (w,)}
-        whole = list(words.difference(cut).union(*cut.values()).difference(self.places))
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
-        self.add(whole, np.fromiter(chain.from_iterable(found), np.uint32),
+    def learn(self, words: list[str]) -> None:
+        """Adds new words."""
+        ids = np.array(self.ids_of([BETWEEN.join(words)])[0], np.uint32)
+        gaps = np.flatnonzero(ids == self.between[0]) if len(self.between) == 1 else ids[:0]
+        if len(gaps) == len(words) - 1:
+            self.add(words, np.delete(ids, gaps), np.append(gaps, len(ids)) - np.arange(len(words)))
+            return
+        # A word holds the character itself.
+        found = self.ids_of(words)
+        self.add(words, np.fromiter(chain.from_iterable(found), np.uint32),
                  np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
-        sizes = np.cumsum(np.fromiter(map(len, cut.values()), np.int64, len(cut)))
-        ids, ends = self.gather(np.fromiter(
-            map(self.places.__getitem__, chain.from_iterable(cut.values())), np.int64))
-        self.add(list(cut), ids, ends[sizes - 1])
+
+    def ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def forget(self) -> None:
         """Keeps only the words that were used more than once."""
@@ -98,12 +98,18 @@ class WordEncoder:
         self.ids, self.ends = ids, np.concatenate([[0], ends])
         self.used = np.where(kept == 0, 2, 0)
 
+    def folded(self, text: str) -> str:
+        """``text`` with A-Z in lower case, unless that could spell a special token."""
+        lower = text.encode().lower().decode()
+        return text if any(token in lower for token in self.exact) else lower
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
         if len(self.places) > REMEMBERED:
             self.forget()
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*split).difference(self.places))
+        split = [self.folded(t or "").replace("\n", " ").split(" ") for t in texts]
+        if new := set().union(*split).difference(self.places):
+            self.learn(list(new))
         for words in split:
             words.append(None)
         places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64)
