shards_to_token_stream: read texts once and deal out tokens by position

Symptom: Storing 60,000 documents read 732,903 rows. Each text was read twice, and the stored ids were read and shuffled again for every table of the store.
Evidence: Stage metrics show a scan of all texts for the quarantine alone, two sampling scans for range partitioning, one shuffle only to order the document table, and one job per shard to look for empty shards.
Fix: Missing texts go through the encoding pass and are set apart there. The document table is written from the staged rows without a shuffle. Token positions have no gaps, so tasks get equal ranges of them without sampling. Shard totals are collected once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1461 -> 1272 s, shuffle 2.76 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.95 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 705 -> 201 MB; at 6 GB of input CPU 6623 -> 6592 s, shuffle 16.61 -> 12.46 GB, spill 14.78 -> 0.00 GB, read 20.84 -> 11.75 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 872 -> 201 MB; with hot keys, at 1 GB of input CPU 1251 -> 1260 s, shuffle 2.76 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.95 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 705 -> 201 MB.

@@ -39,6 +39,8 @@ OFFSET_BUCKET_TOKENS = 1 << 24
 SHARDS_PER_JOB = 64
 #: Jobs that a run is divided into, at most: staging reads the documents once for each.
 MOST_JOBS = 8
+#: Stream positions that one task sorts and writes, at most, besides its last document's.
+TOKENS_PER_TASK = 1 << 21
 #: Default rows per file of the offset-ordered document files.
 ROWS_PER_FILE = 100_000
 
@@ -115,33 +117,31 @@ class TokenStreamStore:
         return [shards[i:i + size] for i in range(0, len(shards), size)]
 
     def _stage(self, docs: DataFrame, group: list[int], eos: int) -> None:
-        rows = docs.where(F.col("shard").isin(group))
-        (rows.where(F.col("content").isNull()).select(*DOC_KEYS, "doc_id")
-         .dropDuplicates(DOC_KEYS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("shard").parquet(self._path("quarantine")))
-        encoded = (rows.where(F.col("content").isNotNull())
-                   .select(*DOC_KEYS, "doc_id", self.tokenizer.encode("content").alias("_ids"))
-                   .select(*DOC_KEYS, "doc_id", eos_terminated("_ids", eos).alias("input_ids"))
-                   .dropDuplicates(DOC_KEYS)
+        keys = [*DOC_KEYS, "doc_id"]
+        encoded = (docs.where(F.col("shard").isin(group))
+                   .select(F.col("content").isNull().alias("missing"), *keys,
+                           self.tokenizer.encode("content").alias("_ids"))
+                   .select("missing", *keys, eos_terminated("_ids", eos).alias("input_ids"))
+                   .dropDuplicates(["missing", *DOC_KEYS])
                    .withColumn("n_tokens", F.size("input_ids")))
-        # Offsets read their input twice, which must not encode it twice.
+        # Stored once: the quarantine and the offsets (twice) read it without encoding again.
         once = self._path(f"encoded-{uuid.uuid4().hex}")
-        encoded.write.parquet(once)
-        encoded = self.spark.read.parquet(once)
-        rel = prefix_sum(encoded, "n_tokens", DOC_KEYS, [key_range_bucket("row_in_shard")],
-                         "rel_offset", groups=["shard"])
+        encoded.write.partitionBy("missing").parquet(once)
+        encoded = self.spark.read.schema(encoded.schema).parquet(once)
+        (encoded.where("missing").select(*keys).hint("rebalance", "shard")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("shard").parquet(self._path("quarantine")))
+        rel = prefix_sum(encoded.where("NOT missing").drop("missing"), "n_tokens", DOC_KEYS,
+                         [key_range_bucket("row_in_shard")], "rel_offset", groups=["shard"])
         (rel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("shard").parquet(self._path("staged")))
         delete_path(self.spark, once)
         staged = self.spark.read.parquet(self._path("staged")).where(F.col("shard").isin(group))
-        totals = staged.groupBy("shard").agg(F.count(F.lit(1)).alias("documents"),
-                                             F.sum("n_tokens").cast("long").alias("tokens"))
-        empty = [s for s in group if s not in {r.shard for r in totals.collect()}]
-        if empty:
-            totals = totals.unionByName(self.spark.createDataFrame(
-                [(s, 0, 0) for s in empty], "shard int, documents long, tokens long"))
-        totals.coalesce(1).write.mode("append").parquet(self._path("staged_totals"))
+        totals = {s: (s, 0, 0) for s in group}
+        totals |= {r.shard: tuple(r) for r in staged.groupBy("shard").agg(
+            F.count(F.lit(1)), F.sum("n_tokens")).collect()}
+        (self.spark.createDataFrame(list(totals.values()), "shard int, documents long, tokens long")
+         .coalesce(1).write.mode("append").parquet(self._path("staged_totals")))
 
     def _publish(self, group: list[int], starts: dict[int, int],
                  staged: dict[int, tuple[int, int]]) -> None:
@@ -152,12 +152,17 @@ class TokenStreamStore:
                 .select("shard", "doc_id", "row_in_shard", "start_offset", "n_tokens",
                         "input_ids"))
         # Writing by shard needs the shard first in the order; any other order is lost.
-        (docs.repartitionByRange("start_offset").sortWithinPartitions("shard", "start_offset")
+        (docs.sortWithinPartitions("shard", "start_offset")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("shard").parquet(self._path("docs")))
         stored = self.spark.read.parquet(self._path("docs")).where(F.col("shard").isin(group))
-        # Whole documents are dealt out by position, so no single token is shuffled.
-        tokens = stored.repartitionByRange("start_offset").select(
+        # Whole documents are dealt out by position, so no single token is shuffled. Positions
+        # have no gaps: equal ranges of them are equal parts, without a look at the documents.
+        first, total = min(starts.values()), sum(staged[s][1] for s in group)
+        cores = self.spark.sparkContext.defaultParallelism
+        width = min(TOKENS_PER_TASK, total // cores + 1)
+        part = key_range_bucket(F.col("start_offset") - first, width).cast("int")
+        tokens = stored.repartitionById(total // width + 1, part).select(
             "shard", "doc_id", "start_offset", F.posexplode("input_ids").alias("pos", "token_id"))
         (tokens.select("shard", (F.col("start_offset") + F.col("pos")).alias("global_pos"),
                        "doc_id", F.col("pos").cast("int").alias("pos"), "token_id")
