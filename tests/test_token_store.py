@@ -55,3 +55,18 @@ def test_token_files_hold_ranges_of_bounded_length(spark, sf0001, store, monkeyp
         assert places == list(range(*ranges[-1])) and len(places) < 5_000 + longest
     ranges.sort()
     assert len(ranges) > 4 and all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_a_restart_lists_the_shards_once(spark, sf0001, monkeypatch):
+    expected = sorted(token_store.shards_to_token_stream(spark, sf0001).collect())
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def seen(shard):
+        read.add(1)
+        return shard
+
+    docs = tables.read_table(spark, sf0001, "web_docs")
+    monkeypatch.setattr(tables, "web_docs", lambda *_: docs.withColumn("shard", seen.asNondeterministic()("shard")))
+    assert sorted(token_store.resume_token_stream_write(spark, sf0001).collect()) == expected
+    assert read.value == 2 * docs.count()  # once for the list, once to encode

resume_token_stream_write: list the shards once for both runs

Symptom: Storing a stream with a stop and a restart scanned the whole document table three times only for its shard numbers.
Evidence: Spark's event log over 60,000 documents shows three scans of 60,000 rows that read nothing but the shard column: a count, a list for the first run and the same list for the restart.
Fix: The numbers are listed once and given to both runs; shards_to_token_stream takes them as an optional argument.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1230 -> 1073 s, shuffle 2.76 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.95 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 705 -> 201 MB; at 6 GB of input CPU 5943 -> 5633 s, shuffle 16.61 -> 12.46 GB, spill 0.00 -> 0.00 GB, read 20.92 -> 11.75 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 705 -> 201 MB; with hot keys, at 1 GB of input CPU 1367 -> 1217 s, shuffle 2.76 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.95 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 705 -> 201 MB.

@@ -205,14 +205,16 @@ def _store(spark: SparkSession, root: str, name: str, folder: str | None = None)
                             pretrained_tokenizer(spark, root), EOS_ID)
 
 
-def shards_to_token_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def shards_to_token_stream(spark: SparkSession, root: str, folder: str | None = None,
+                           shards: Sequence[int] | None = None) -> DataFrame:
     """Encodes every shard into a stored token stream; returns per-document offsets.
 
     With the ``folder`` of an earlier call, only shards not yet stored there
-    are encoded: the rest of a stopped run, or new ones.
+    are encoded: the rest of a stopped run, or new ones. A caller that knows the
+    shard numbers gives them as ``shards``, which saves a scan for them.
     """
     store = _store(spark, root, "token-stream", folder=folder)
-    return store.run(tables.web_docs(spark, root))
+    return store.run(tables.web_docs(spark, root), shards)
 
 
 def resume_token_stream_write(spark: SparkSession, root: str) -> DataFrame:
@@ -223,12 +225,12 @@ def resume_token_stream_write(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = job_folder(spark, "token-stream-resume")
     docs = tables.web_docs(spark, root)
-    shards = docs.select("shard").distinct().count()
+    shards = [r.shard for r in docs.select("shard").distinct().collect()]
     try:
-        _store(spark, root, "", folder=folder).run(docs, stop_after=shards // 2)
+        _store(spark, root, "", folder=folder).run(docs, shards, stop_after=len(shards) // 2)
     except JobStopped:
         pass
-    return shards_to_token_stream(spark, root, folder)
+    return shards_to_token_stream(spark, root, folder, shards)
 
 
 def append_new_shards(spark: SparkSession, root: str) -> DataFrame:
